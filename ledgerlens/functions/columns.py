@@ -75,8 +75,7 @@ def rule_score(terms: list[tuple[Column, float]], bias: float = 0.0, link: str |
     """Weighted sum of conditions (true counts 1) and numbers, optionally through a sigmoid."""
     z = F.lit(float(bias))
     for term, weight in terms:
-        value = term.cast("double") if not isinstance(term, Column) else term
-        z = z + value.cast("double") * F.lit(float(weight))
+        z = z + term.cast("double") * F.lit(float(weight))
     return sigmoid(z) if link == "sigmoid" else z
 
 
