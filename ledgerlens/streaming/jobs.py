@@ -97,14 +97,20 @@ def run_daily_sales_increment(feed: DataFrame, state_root: str, upto=None) -> bo
     mark = state.high_water()
     new = feed
     if mark is not None:
-        new = new.where(F.col("ingested_at") > F.lit(mark).cast("timestamp_ntz"))
+        new = new.where(F.col("ingested_at") > _ntz(mark))
     if upto is not None:
-        new = new.where(F.col("ingested_at") <= F.lit(upto).cast("timestamp_ntz"))
-    top = new.agg(F.max("ingested_at").alias("m")).first()["m"]
+        new = new.where(F.col("ingested_at") <= _ntz(upto))
+    top = new.agg(F.max("ingested_at").cast("string").alias("m")).first()["m"]
     if top is None:
         return False
-    batch = new.where(F.col("ingested_at") <= F.lit(top))
-    return state.apply(batch, state.last_batch() + 1, top.isoformat(sep=" "))
+    batch = new.where(F.col("ingested_at") <= _ntz(top))
+    return state.apply(batch, state.last_batch() + 1, top)
+
+
+def _ntz(value) -> F.Column:
+    """A timestamp-without-time-zone literal from text or a naive datetime (read as wall-clock time)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def daily_sales_table(spark: SparkSession, state_root: str) -> DataFrame:
