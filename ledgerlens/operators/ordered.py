@@ -10,8 +10,13 @@ These operators compute the same results without that bottleneck:
    the number of partitions times the groups that span them — are turned into
    offsets with a small window and joined back.
 
-The locally summed rows are written to the session's checkpoint folder before
-the offsets are derived, so the partition numbers used by steps 2 and 3 are the
+The input is first written once as a table in the session's checkpoint
+folder, which cuts the lineage (range sampling, the Arrow pass and the offsets
+all read that table instead of recomputing the input) and gives an exact row
+count from the file footers. Inputs of at most ``SINGLE_TASK_ROWS`` rows — a
+checked bound — use an ordinary window instead, which needs no Python pass.
+The locally summed rows of the distributed path are also written before the
+offsets are derived, so the partition numbers used by steps 2 and 3 are the
 same physical partitions even if an executor is lost and work is recomputed.
 """
 
@@ -24,9 +29,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.session import checkpoint_dir
+from ledgerlens.session import work_dir
 
 _PID = "_part_id"
+# Largest input ranked with a plain window (one task per group); larger inputs are range-partitioned.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back."""
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _sort_columns(order_by: Sequence[Column | str]) -> list[Column]:
@@ -58,8 +72,19 @@ def running_sums(
         tmp = f"_v_{name}"
         value_cols[name] = tmp
         base = base.withColumn(tmp, F.col(expr) if isinstance(expr, str) else expr)
-    n = num_partitions or _default_partitions(df)
+    base = materialize(base, "ranked-input")
     sort_cols = [F.col(g).asc_nulls_last() for g in group_by] + _sort_columns(order_by)
+    if num_partitions is None and base.count() <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*group_by).orderBy(*_sort_columns(order_by)).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        out = base
+        for name, tmp in value_cols.items():
+            dtype = base.schema[tmp].dataType
+            integral = isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType))
+            total = F.coalesce(F.sum(F.col(tmp).cast("bigint" if integral else "double")).over(w), F.lit(0))
+            out = out.withColumn(name, total.cast("bigint" if integral else "double"))
+        return out.drop(*value_cols.values())
+    n = num_partitions or _default_partitions(df)
     ranged = base.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
     ranged = ranged.withColumn(_PID, F.spark_partition_id())
 
@@ -108,9 +133,7 @@ def running_sums(
                 result[local] = sums[tmp].astype("int64" if integral else "float64").values
             yield result
 
-    local = ranged.mapInPandas(local_sums, out_schema)
-    checkpoint_dir(df.sparkSession)
-    local = local.checkpoint(eager=True)
+    local = materialize(ranged.mapInPandas(local_sums, out_schema), "ranked-local")
 
     totals = local.groupBy(_PID, *group_by).agg(
         *[F.max(F.col(loc)).alias(f"_tot_{name}") for name, (_, loc, _) in local_names.items()]
@@ -160,11 +183,16 @@ def moving_average_rows(
     depend on the order of the additions.
     """
     group_by = list(group_by)
-    numbered = row_numbers(df, [order_col], "_rn", group_by)
+    base = materialize(df, "moving-average-input")
+    value = F.col(value_col).cast("decimal(38,6)")
+    if base.count() <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*group_by).orderBy(F.col(order_col).asc_nulls_last()).rowsBetween(-(rows - 1), 0)
+        return base.withColumn(name, F.sum(value).over(w).cast("double") / F.count(value).over(w))
+    numbered = row_numbers(base, [order_col], "_rn", group_by, num_partitions=_default_partitions(base))
     contributions = numbered.select(
         *group_by,
         F.explode(F.sequence(F.col("_rn"), F.col("_rn") + F.lit(rows - 1))).alias("_target"),
-        F.col(value_col).cast("decimal(38,6)").alias("_v"),
+        value.alias("_v"),
     )
     means = contributions.groupBy(*group_by, "_target").agg(
         (F.sum("_v").cast("double") / F.count("_v")).alias(name)

@@ -34,3 +34,30 @@ CASES = [
 def test_view_matches_sql(spark, request, which, query, sql):
     folder = request.getfixturevalue(which)
     assert_same(query(spark, folder), folder, sql)
+
+
+def test_distributed_ranking_matches_window(spark):
+    """The range-partitioned path gives the same running sums and moving means as a plain window."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import ordered as O
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % 5000).alias("k"),
+        (F.col("id") % 11).cast("bigint").alias("v"), (F.col("id") % 13 / 4).alias("x"))
+    forced = O.running_sums(df, [F.col("k").desc()], {"s": F.col("v"), "t": F.col("x")}, ["g"], num_partitions=7)
+    w = Window.partitionBy("g").orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    exp = df.withColumn("s", F.sum("v").over(w)).withColumn("t", F.sum("x").over(w))
+    got = {(r["g"], r["k"]): (r["s"], round(r["t"], 9)) for r in forced.collect()}
+    want = {(r["g"], r["k"]): (r["s"], round(r["t"], 9)) for r in exp.collect()}
+    assert got == want
+    old = O.SINGLE_TASK_ROWS
+    O.SINGLE_TASK_ROWS = 10
+    try:
+        dist = O.moving_average_rows(df, "k", "x", 7, "ma", ["g"])
+        got = {(r["g"], r["k"]): round(r["ma"], 9) for r in dist.collect()}
+    finally:
+        O.SINGLE_TASK_ROWS = old
+    small = O.moving_average_rows(df, "k", "x", 7, "ma", ["g"])
+    assert got == {(r["g"], r["k"]): round(r["ma"], 9) for r in small.collect()}
