@@ -234,18 +234,18 @@ def rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     share of the lines does not overload a task.
     """
     group_by = list(group_by)
-    per_customer = (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy(*group_by, "customer_id")
-        .agg(
-            F.max("order_date").alias("last_order"),
-            F.count_distinct("order_id").alias("frequency"),
-            money_sum("revenue").alias("monetary"),
-            F.mode("segment", True).alias("segment"),
-        )
+    per_customer = lines.groupBy(*group_by, "customer_id").agg(
+        F.max("order_date").alias("last_order"),
+        F.count_distinct("order_id").alias("frequency"),
+        money_sum("revenue").alias("monetary"),
+        F.mode("segment", True).alias("segment"),
     )
-    anchors = lines.groupBy(*group_by).agg((F.max("order_date") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
-    joined = per_customer.join(anchors, on=group_by, how="left") if group_by else per_customer.crossJoin(anchors)
+    # The anchor comes from the same aggregate (lines without a customer are kept in it
+    # until here), so the lines are scanned and shuffled once.
+    anchors = per_customer.groupBy(*group_by).agg(
+        (F.max("last_order") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
+    customers = per_customer.where(F.col("customer_id").isNotNull())
+    joined = customers.join(anchors, on=group_by, how="left") if group_by else customers.crossJoin(anchors)
     return joined.select(
         *group_by, "customer_id", "last_order",
         days_between("_anchor", "last_order").alias("recency"),

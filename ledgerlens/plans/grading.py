@@ -21,6 +21,13 @@ def grade_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return G.grade_distribution(grade_marks(spark, folder), "subject")
 
 
+def grade_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every typed mark with its status, grade and the message the grade calculator shows."""
+    graded = grade_marks(spark, folder)
+    return graded.select("entry_id", "status", "grade",
+                         G.grade_message(graded["grade"], graded["status"]).alias("message"))
+
+
 def _digit_translation() -> tuple[str, str]:
     src, dst = [], []
     for code in range(0x80, 0x110000):
