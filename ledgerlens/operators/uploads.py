@@ -71,8 +71,11 @@ PARSERS = {"order_date": parse_order_date, "quantity": parse_quantity, "unit_pri
 
 def headers(uploads: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """One row per upload: its header names, field count, missing required names and status."""
-    files = uploads.groupBy("upload_id").agg(F.first("file_name").alias("file_name"),
-                                            F.first("uploaded_at").alias("uploaded_at"))
+    # File name and upload time repeat on every line of a file: grouping by all three keeps the
+    # map-side aggregation hash-based and leaves one row per file before the shuffle.
+    per_file = uploads.select("upload_id", "file_name", "uploaded_at").distinct()
+    files = per_file.groupBy("upload_id").agg(F.min("file_name").alias("file_name"),
+                                             F.min("uploaded_at").alias("uploaded_at"))
     head = uploads.where(F.col("line_no") == 0).select("upload_id", "line")
     fields, _ = split_fields(F.col("line"))
     head = head.select("upload_id", F.transform(fields, unquote).alias("names"))
