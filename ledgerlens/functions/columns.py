@@ -111,3 +111,33 @@ def ascii_digits(c: ColumnOrName) -> Column:
 def strip_whitespace(c: ColumnOrName) -> Column:
     """Remove surrounding white space, Unicode spaces included."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
+def round_money(c: ColumnOrName) -> Column:
+    """Two decimals, half to even on the scaled double (1.015 gives 1.01, as the binary value is below)."""
+    return F.rint(col(c).cast("double") * 100.0) / 100.0
+
+
+def zero_padded_id(prefix: str, number: ColumnOrName, width: int) -> Column:
+    """Identifier such as ``CUST_0007``: a prefix and a zero-padded number."""
+    return F.concat(F.lit(prefix), F.lpad(col(number).cast("string"), width, "0"))
+
+
+def to_order_date(c: ColumnOrName) -> Column:
+    """ISO date or timestamp text, or epoch seconds, to a calendar date (UTC); anything else NULL."""
+    x = col(c)
+    as_text = x.cast("string")
+    from_seconds = F.to_date(F.timestamp_seconds(as_text.try_cast("bigint")))
+    iso = F.trim(as_text).rlike(ISO_DATETIME)
+    from_text = F.when(iso, F.to_date(F.try_to_timestamp(F.trim(as_text))))
+    return F.when(F.trim(as_text).rlike(r"^-?\d+$"), from_seconds).otherwise(from_text)
+
+
+# ISO date, optionally with a time; Spark's parser alone would also accept words such as "yesterday".
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+
+
+def parse_iso_timestamp(c: ColumnOrName) -> Column:
+    """ISO date or date-time text to a timestamp without time zone; anything else NULL."""
+    text = F.trim(col(c))
+    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(text)).cast("timestamp_ntz")

@@ -53,6 +53,11 @@ def column_roles(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_name string, position int, role string")
 
 
+def drop_id_columns(df: DataFrame, target: str) -> DataFrame:
+    """Drop the target and every identifier column (see :func:`is_identifier`)."""
+    return df.drop(*[c for c in df.columns if c == target or is_identifier(c)])
+
+
 def columns_by_role(df: DataFrame, target: str, role: str) -> list[str]:
     return [f.name for f in df.schema.fields if column_role(f.name, f.dataType, target) == role]
 

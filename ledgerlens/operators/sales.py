@@ -103,6 +103,11 @@ def sales_trend(lines: DataFrame, group_by: Sequence[str] = (), window_rows: int
     )
 
 
+def total_sales(lines: DataFrame) -> DataFrame:
+    """Grand total of revenue; 0 over no rows."""
+    return lines.agg(money_sum("revenue").alias("total_sales"))
+
+
 def sales_kpis(lines: DataFrame) -> DataFrame:
     """One row: total revenue (0 if none), distinct orders, and revenue per order (0 without orders)."""
     agg = lines.agg(money_sum("revenue").alias("total_revenue"), F.count_distinct("order_id").alias("orders"))
