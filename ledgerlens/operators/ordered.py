@@ -39,7 +39,7 @@ SINGLE_TASK_ROWS = 2_000_000
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a fresh folder under the checkpoint folder and read it back."""
     path = work_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -151,11 +151,12 @@ def cost_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_contact_flags(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
-    """Write every scored row with its contact flag at the break-even threshold; return the table."""
+    """Write every scored row with its contact flag at the break-even threshold to a new folder
+    ``out_path`` (an existing folder is an error, never overwritten); return the table."""
     t = E.cost_threshold(CONTACT_COST, RETENTION_GAIN)
     rows = E.scored_rows(_scores(spark, folder))
     E.contact_flags(rows, t).select("score_id", "model_version", "customerID", "p", "label", "contact") \
-        .write.mode("overwrite").parquet(out_path)
+        .write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

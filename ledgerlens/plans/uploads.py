@@ -3,12 +3,15 @@ per-file reports and replacement of the active sales data set."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import sales as S
 from ledgerlens.operators import uploads as U
 from ledgerlens.session import work_dir
+from ledgerlens.streaming.commits import CommitLog
 from ledgerlens.sources.tables import read_table
 
 TYPED_COLUMNS = ["upload_id", "line_no", *U.REQUIRED_COLUMNS, "revenue"]
@@ -23,22 +26,23 @@ def _parsed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def ingest_uploads(uploads: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted lines as a typed table and quarantined lines with their reason.
 
-    Both tables are partitioned by ``upload_id`` and written with dynamic
-    partition overwrite, so rerunning after a stop rewrites the same partitions
-    instead of adding duplicate files.
+    Each run writes fresh folders under ``out_dir`` and then commits them in a
+    log there; readers take the latest committed run. A run that stops before
+    its commit is simply run again: nothing it wrote is read, and nothing
+    already written is overwritten or duplicated.
     """
     spark = uploads.sparkSession
+    log = CommitLog(spark, out_dir)
+    last = log.latest()
+    version = 1 if last is None else last.version + 1
     heads = U.headers(uploads)
     classified = U.data_lines(uploads, heads)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        U.typed_lines(classified).write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/lines")
-        U.quarantined_lines(classified).write.mode("overwrite").partitionBy("upload_id").parquet(f"{out_dir}/quarantine")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    lines = spark.read.parquet(f"{out_dir}/lines").select(*TYPED_COLUMNS)
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine").select("upload_id", "line_no", "reason")
+    paths = {"lines": log.version_path(version, "lines"), "quarantine": log.version_path(version, "quarantine")}
+    U.typed_lines(classified).write.partitionBy("upload_id").parquet(paths["lines"])
+    U.quarantined_lines(classified).write.partitionBy("upload_id").parquet(paths["quarantine"])
+    log.commit(version, version, None, paths)
+    lines = spark.read.parquet(paths["lines"]).select(*TYPED_COLUMNS)
+    quarantine = spark.read.parquet(paths["quarantine"]).select("upload_id", "line_no", "reason")
     return lines, quarantine
 
 
@@ -73,8 +77,7 @@ def _latest_pointer(spark: SparkSession, store: str) -> DataFrame | None:
         pointers = spark.read.json(f"{store}/_pointers")
     except Exception:
         return None
-    w = Window.orderBy(F.col("version").desc())
-    return pointers.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    return pointers.orderBy(F.col("version").desc()).limit(1)
 
 
 def apply_uploads(uploads: DataFrame, store: str) -> DataFrame:
@@ -103,11 +106,11 @@ def apply_uploads(uploads: DataFrame, store: str) -> DataFrame:
     row = chosen[0]
     previous_version = current.first()["version"] if current is not None and current.first() is not None else 0
     version = int(previous_version) + 1
-    data_path = f"{store}/versions/v{version:08d}"
+    data_path = f"{store}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
     typed = U.typed_lines(classified.where(F.col("upload_id") == row["upload_id"]))
-    typed.write.mode("overwrite").parquet(data_path)
-    active = spark.read.parquet(data_path)
-    S.filter_options(active).write.mode("overwrite").parquet(f"{data_path}_choices")
+    typed.write.parquet(f"{data_path}/lines")
+    active = spark.read.parquet(f"{data_path}/lines")
+    S.filter_options(active).write.parquet(f"{data_path}/choices")
     pointer = spark.createDataFrame(
         [(version, row["upload_id"], row["file_name"], row["uploaded_at"], int(row["row_count"]), data_path)],
         "version bigint, upload_id bigint, file_name string, uploaded_at timestamp_ntz, row_count bigint, path string",

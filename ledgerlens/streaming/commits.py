@@ -1,6 +1,7 @@
 """Exactly-once bookkeeping for jobs that rewrite a table per batch.
 
-A job writes each new version of its tables into a fresh folder and only then
+A job writes each new version of its tables into a fresh folder (never reused,
+so nothing is overwritten) and only then
 appends one commit row (version, batch id, high-water mark, paths) to a JSON
 commit log. Readers take the highest committed version, so a job that stops
 before its commit leaves the previous version in force, and a rerun of the
@@ -12,6 +13,7 @@ session's checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +53,19 @@ class CommitLog:
         return Commit(int(r["version"]), int(r["batch_id"]), r["high_water"], dict(r["paths"] or {}))
 
     def version_path(self, version: int, name: str) -> str:
-        return f"{self.root}/v{version:010d}/{name}"
+        """A folder that no earlier attempt used: a retried version never overwrites older files."""
+        return f"{self.root}/v{version:010d}-{uuid.uuid4().hex[:12]}/{name}"
+
+    def committed_paths(self, prefix: str) -> list[str]:
+        """Every committed path whose name starts with ``prefix``, oldest first."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self.log_path)
+            rows = log.select("version", F.explode("paths").alias("k", "v")).where(F.col("k").startswith(prefix))
+            return [r["v"] for r in rows.orderBy("version").collect()]
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
 
     def commit(self, version: int, batch_id: int, high_water: str | None, paths: dict[str, str]) -> None:
         row = self.spark.createDataFrame([(version, batch_id, high_water, paths)], _COMMIT_SCHEMA)

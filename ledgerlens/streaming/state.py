@@ -35,6 +35,7 @@ class _Merged:
         self.log = CommitLog(spark, root)
 
     def _begin(self, batch_id: int) -> tuple[Commit | None, int] | None:
+        """(last commit, next version), or None when the batch was already committed."""
         last = self.log.latest()
         if last is not None and batch_id <= last.batch_id:
             return None
@@ -60,7 +61,7 @@ class LineUpsert(_Merged):
         current = self.log.read(last, "lines", LINE_SCHEMA)
         merged = current_lines(current.unionByName(batch.select(*LINE_COLUMNS)), LINE_COLUMNS)
         path = self.log.version_path(version, "lines")
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         self.log.commit(version, batch_id, high_water, {"lines": path})
         return True
 
@@ -104,8 +105,8 @@ class DailySales(_Merged):
         old_daily = self.log.read(last, "daily", _DAILY)
         daily = old_daily.join(touched, "order_day", "left_anti").unionByName(recomputed)
         paths = {"lines": self.log.version_path(version, "lines"), "daily": self.log.version_path(version, "daily")}
-        merged.write.mode("overwrite").parquet(paths["lines"])
-        daily.write.mode("overwrite").parquet(paths["daily"])
+        merged.write.parquet(paths["lines"])
+        daily.write.parquet(paths["daily"])
         self.log.commit(version, batch_id, high_water, paths)
         return True
 
@@ -144,8 +145,8 @@ class CustomerRfm(_Merged):
         customers = old.join(touched, "customer_id", "left_anti").unionByName(recomputed)
         paths = {"lines": self.log.version_path(version, "lines"),
                  "customers": self.log.version_path(version, "customers")}
-        merged.write.mode("overwrite").parquet(paths["lines"])
-        customers.write.mode("overwrite").parquet(paths["customers"])
+        merged.write.parquet(paths["lines"])
+        customers.write.parquet(paths["customers"])
         self.log.commit(version, batch_id, high_water, paths)
         return True
 
@@ -178,25 +179,22 @@ class UploadIngest(_Merged):
         known = waiting.join(headers.select("upload_id"), "upload_id", "left_semi")
         still_waiting = waiting.join(headers.select("upload_id"), "upload_id", "left_anti")
         classified = U.data_lines(known, U.headers(headers))
-        root = self.log.root
-        U.typed_lines(classified).write.mode("overwrite").parquet(f"{root}/typed/batch={batch_id}")
-        U.quarantined_lines(classified).write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         paths = {"headers": self.log.version_path(version, "headers"),
-                 "pending": self.log.version_path(version, "pending")}
-        headers.write.mode("overwrite").parquet(paths["headers"])
-        still_waiting.write.mode("overwrite").parquet(paths["pending"])
+                 "pending": self.log.version_path(version, "pending"),
+                 f"typed/{batch_id}": self.log.version_path(version, "typed"),
+                 f"quarantine/{batch_id}": self.log.version_path(version, "quarantine")}
+        U.typed_lines(classified).write.parquet(paths[f"typed/{batch_id}"])
+        U.quarantined_lines(classified).write.parquet(paths[f"quarantine/{batch_id}"])
+        headers.write.parquet(paths["headers"])
+        still_waiting.write.parquet(paths["pending"])
         self.log.commit(version, batch_id, high_water, paths)
         return True
 
     def _committed(self, name: str, schema: str) -> DataFrame:
-        last = self.log.latest()
-        if last is None:
-            return self.spark.createDataFrame([], schema)
-        try:
-            out = self.spark.read.parquet(f"{self.log.root}/{name}")
-        except Exception:
+        paths = self.log.committed_paths(f"{name}/")
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return out.where(F.col("batch") <= last.batch_id).drop("batch")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def typed(self) -> DataFrame:
         schema = ("upload_id bigint, line_no bigint, order_id string, order_date timestamp_ntz, customer_id string, "
