@@ -50,23 +50,79 @@ class _Merged:
         return None if last is None else last.high_water
 
 
+def _parts(commit: Commit | None, table: str) -> dict[str, str]:
+    """Partition key → folder of the committed partitions of ``table``."""
+    prefix = f"{table}@"
+    return {k[len(prefix):]: v for k, v in (commit.paths if commit else {}).items() if k.startswith(prefix)}
+
+
+def _read_paths(spark: SparkSession, paths, schema: str) -> DataFrame:
+    paths = list(paths)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def _rewrite_parts(log: CommitLog, version: int, table: str, old: dict[str, str], touched: set[str],
+                   rows: DataFrame, key: F.Column) -> dict[str, str]:
+    """Write ``rows`` (the new contents of the ``touched`` partitions) partitioned by ``key`` into a
+    fresh folder; untouched partitions keep their folders. Returns the new key → folder map."""
+    path = log.version_path(version, table)
+    rows.withColumn("pkey", key).write.partitionBy("pkey").parquet(path)
+    try:
+        written = {str(r["pkey"]) for r in log.spark.read.parquet(path).select("pkey").distinct().collect()}
+    except Exception as err:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        written = set()
+    parts = {k: v for k, v in old.items() if k not in touched}
+    parts.update({k: f"{path}/pkey={k}" for k in written})
+    return parts
+
+
+def _keys(df: DataFrame, key: F.Column) -> set[str]:
+    """Distinct partition keys a batch touches (bounded by the number of partitions)."""
+    return {str(r["k"]) for r in df.select(key.alias("k")).distinct().collect()}
+
+
+# Lines are stored in ranges of 2^24 consecutive line ids: a batch of new lines touches the newest
+# ranges, and a correction only the range of its own id.
+LINE_RANGE = 1 << 24
+
+
+def _line_range(c: str = "line_id") -> F.Column:
+    return F.floor(F.col(c) / LINE_RANGE).cast("bigint")
+
+
+def _day_key(c: str) -> F.Column:
+    """Partition key of an order day: yyyymmdd, or -1 without a date."""
+    return F.coalesce(F.date_format(F.col(c), "yyyyMMdd").cast("bigint"), F.lit(-1).cast("bigint"))
+
+
 class LineUpsert(_Merged):
-    """Current-state order-line table keyed by ``line_id``: the newest version of each line wins."""
+    """Current-state order-line table keyed by ``line_id``: the newest version of each line wins.
+
+    The table is stored in line-id ranges, and a batch rewrites only the ranges
+    its lines fall in; every other range keeps its committed folder.
+    """
 
     def apply(self, batch: DataFrame, batch_id: int, high_water: str | None = None) -> bool:
         begun = self._begin(batch_id)
         if begun is None:
             return False
         last, version = begun
-        current = self.log.read(last, "lines", LINE_SCHEMA)
-        merged = current_lines(current.unionByName(batch.select(*LINE_COLUMNS)), LINE_COLUMNS)
-        path = self.log.version_path(version, "lines")
-        merged.write.parquet(path)
-        self.log.commit(version, batch_id, high_water, {"lines": path})
+        rows = batch.select(*LINE_COLUMNS).persist()
+        old = _parts(last, "lines")
+        touched = _keys(rows, _line_range())
+        current = _read_paths(self.spark, [old[k] for k in touched if k in old], LINE_SCHEMA)
+        merged = current_lines(current.unionByName(rows), LINE_COLUMNS)
+        parts = _rewrite_parts(self.log, version, "lines", old, touched, merged, _line_range())
+        self.log.commit(version, batch_id, high_water, {f"lines@{k}": v for k, v in parts.items()})
+        rows.unpersist()
         return True
 
     def table(self) -> DataFrame:
-        return self.log.read(self.log.latest(), "lines", LINE_SCHEMA)
+        return _read_paths(self.spark, _parts(self.log.latest(), "lines").values(), LINE_SCHEMA)
 
 
 _DAILY_LINES = "line_id bigint, ingested_at timestamp_ntz, order_id string, order_day date, revenue double"
@@ -88,26 +144,49 @@ def _aggregate_days(lines: DataFrame) -> DataFrame:
     )
 
 
+def _merge_day_partitions(state: _Merged, last: Commit | None, version: int, new: DataFrame,
+                          cols: list[str], schema: str) -> tuple[DataFrame, DataFrame, set[str], dict[str, str]]:
+    """Merge the latest line versions ``new`` into lines stored by order day.
+
+    The older versions of the batch's lines are found with a narrow scan (line id
+    and day only) of the stored lines; the days of both are the touched
+    partitions, which are rewritten, while other days keep their folders.
+    Returns (replaced old versions, lines of the touched days, touched keys, new partition map).
+    """
+    old = _parts(last, "lines")
+    stored = _read_paths(state.spark, old.values(), schema)
+    replaced = stored.join(new.select("line_id"), "line_id", "left_semi").persist()
+    touched = _keys(new.select("order_day"), _day_key("order_day")) | _keys(replaced.select("order_day"), _day_key("order_day"))
+    previous = _read_paths(state.spark, [old[k] for k in touched if k in old], schema)
+    merged = current_lines(previous.unionByName(new.select(*cols)), cols).persist()
+    parts = _rewrite_parts(state.log, version, "lines", old, touched, merged, _day_key("order_day"))
+    return replaced, merged, touched, parts
+
+
 class DailySales(_Merged):
-    """Daily revenue, distinct orders and line counts, revised when late or corrected lines arrive."""
+    """Daily revenue, distinct orders and line counts, revised when late or corrected lines arrive.
+
+    Lines are stored by order day; a batch rewrites the days its lines (and the
+    older versions they replace) belong to, and recomputes only those days.
+    """
+
+    _COLS = ["line_id", "ingested_at", "order_id", "order_day", "revenue"]
 
     def apply(self, batch: DataFrame, batch_id: int, high_water: str | None = None) -> bool:
         begun = self._begin(batch_id)
         if begun is None:
             return False
         last, version = begun
-        old_lines = self.log.read(last, "lines", _DAILY_LINES)
-        new = current_lines(_daily_lines(batch), ["line_id", "ingested_at", "order_id", "order_day", "revenue"])
-        merged = current_lines(old_lines.unionByName(new), ["line_id", "ingested_at", "order_id", "order_day", "revenue"])
-        replaced = old_lines.join(new.select("line_id"), "line_id", "left_semi").select("order_day")
-        touched = new.select("order_day").union(replaced).where(F.col("order_day").isNotNull()).distinct()
-        recomputed = _aggregate_days(merged.join(touched, "order_day", "left_semi"))
+        new = current_lines(_daily_lines(batch), self._COLS).persist()
+        replaced, merged, touched, parts = _merge_day_partitions(self, last, version, new, self._COLS, _DAILY_LINES)
+        recomputed = _aggregate_days(merged)
         old_daily = self.log.read(last, "daily", _DAILY)
-        daily = old_daily.join(touched, "order_day", "left_anti").unionByName(recomputed)
-        paths = {"lines": self.log.version_path(version, "lines"), "daily": self.log.version_path(version, "daily")}
-        merged.write.parquet(paths["lines"])
-        daily.write.parquet(paths["daily"])
-        self.log.commit(version, batch_id, high_water, paths)
+        keep = old_daily.where(~_day_key("order_day").cast("string").isin(sorted(touched)))
+        daily_path = self.log.version_path(version, "daily")
+        keep.unionByName(recomputed).write.parquet(daily_path)
+        self.log.commit(version, batch_id, high_water, {"daily": daily_path, **{f"lines@{k}": v for k, v in parts.items()}})
+        for df in (new, replaced, merged):
+            df.unpersist()
         return True
 
     def table(self) -> DataFrame:
@@ -116,45 +195,60 @@ class DailySales(_Merged):
 
 _RFM_LINES = (
     "line_id bigint, ingested_at timestamp_ntz, customer_id string, order_id string, "
-    "order_date timestamp_ntz, revenue double"
+    "order_date timestamp_ntz, revenue double, order_day date"
 )
 _RFM = "customer_id string, last_order timestamp_ntz, frequency bigint, monetary double"
 _RFM_COLS = ["line_id", "ingested_at", "customer_id", "order_id", "order_date", "revenue"]
 
 
 class CustomerRfm(_Merged):
-    """Per-customer last order, distinct orders and revenue; a corrected line replaces its old contribution."""
+    """Per-customer last order, distinct orders and revenue; a corrected line replaces its old contribution.
+
+    Lines are stored by order day as in :class:`DailySales`. The customers of the
+    batch's lines and of the versions they replace are recomputed from all their
+    current lines (a narrow scan joined to those customers); other customers'
+    rows are carried over.
+    """
 
     def apply(self, batch: DataFrame, batch_id: int, high_water: str | None = None) -> bool:
         begun = self._begin(batch_id)
         if begun is None:
             return False
         last, version = begun
-        old_lines = self.log.read(last, "lines", _RFM_LINES)
         rows = batch.select(*[c for c in _RFM_COLS if c != "revenue"], revenue("quantity", "unit_price").alias("revenue"))
-        new = current_lines(rows, _RFM_COLS)
-        merged = current_lines(old_lines.unionByName(new), _RFM_COLS)
-        replaced = old_lines.join(new.select("line_id"), "line_id", "left_semi").select("customer_id")
-        touched = new.select("customer_id").union(replaced).where(F.col("customer_id").isNotNull()).distinct()
-        recomputed = merged.join(touched, "customer_id", "left_semi").groupBy("customer_id").agg(
+        new = current_lines(rows, _RFM_COLS).withColumn("order_day", F.to_date("order_date")).persist()
+        cols = [*_RFM_COLS, "order_day"]
+        replaced, merged, touched, parts = _merge_day_partitions(self, last, version, new, cols, _RFM_LINES)
+        old = _parts(last, "lines")
+        untouched = _read_paths(self.spark, [v for k, v in old.items() if k not in touched], _RFM_LINES)
+        current = untouched.unionByName(merged)
+        customers_hit = new.select("customer_id").union(replaced.select("customer_id")).where(
+            F.col("customer_id").isNotNull()).distinct()
+        recomputed = current.join(customers_hit, "customer_id", "left_semi").groupBy("customer_id").agg(
             F.max("order_date").alias("last_order"),
             F.count_distinct("order_id").alias("frequency"),
             money_sum("revenue").alias("monetary"),
         )
-        old = self.log.read(last, "customers", _RFM)
-        customers = old.join(touched, "customer_id", "left_anti").unionByName(recomputed)
-        paths = {"lines": self.log.version_path(version, "lines"),
-                 "customers": self.log.version_path(version, "customers")}
-        merged.write.parquet(paths["lines"])
-        customers.write.parquet(paths["customers"])
-        self.log.commit(version, batch_id, high_water, paths)
+        kept = self.log.read(last, "customers", _RFM).join(customers_hit, "customer_id", "left_anti")
+        customers_path = self.log.version_path(version, "customers")
+        kept.unionByName(recomputed).write.parquet(customers_path)
+        self.log.commit(version, batch_id, high_water,
+                        {"customers": customers_path, **{f"lines@{k}": v for k, v in parts.items()}})
+        for df in (new, replaced, merged):
+            df.unpersist()
         return True
 
     def table(self) -> DataFrame:
-        """Current state with recency against the latest order date of all lines plus one day."""
+        """Current state with recency against the latest order date of all lines plus one day.
+
+        The latest date is the highest day partition's maximum, so only that partition is read.
+        """
         last = self.log.latest()
         customers = self.log.read(last, "customers", _RFM)
-        anchor = self.log.read(last, "lines", _RFM_LINES).agg(
+        parts = _parts(last, "lines")
+        dated = sorted((int(k) for k in parts if int(k) >= 0), reverse=True)
+        top = [parts[str(dated[0])]] if dated else []
+        anchor = _read_paths(self.spark, top, _RFM_LINES).agg(
             (F.max("order_date") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
         return customers.crossJoin(F.broadcast(anchor)).select(
             "customer_id", "last_order", days_between("_anchor", "last_order").alias("recency"),

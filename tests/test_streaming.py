@@ -130,3 +130,20 @@ def test_stream_jobs_on_tables(spark, sf_small):
     assert _rows(upsert.select(*LINE_COLUMNS)) == _rows(D.order_lines_upsert(spark, sf_small))
     ingest = J.streaming_upload_ingest(spark, sf_small)
     assert _rows(ingest) == _rows(PU.order_lines_ingest(spark, sf_small))
+
+
+def test_only_touched_days_are_rewritten(spark, scratch):
+    schema = _write_batches(spark, os.path.join(scratch, "feed"))
+    state = DailySales(spark, f"{scratch}/state")
+    first = spark.createDataFrame(pd.DataFrame(FEED[0] + FEED[1]), schema)
+    state.apply(first, 0)
+    before = {k: v for k, v in state.log.latest().paths.items() if k.startswith("lines@")}
+    # Made-up correction of line 3 (day 1) only.
+    fix = spark.createDataFrame(pd.DataFrame([_line(3, "O2", 1, "C2", 5, 2.25, 90)]), schema)
+    state.apply(fix, 1)
+    after = {k: v for k, v in state.log.latest().paths.items() if k.startswith("lines@")}
+    assert after.keys() == before.keys()
+    changed = {k for k in after if after[k] != before[k]}
+    assert changed == {"lines@20240102"}
+    day2 = [r for r in state.table().collect() if r["order_day"] == dt.date(2024, 1, 2)][0]
+    assert (day2["lines"], day2["orders"]) == (2, 2)
