@@ -57,24 +57,42 @@ def _parts(commit: Commit | None, table: str) -> dict[str, str]:
 
 
 def _read_paths(spark: SparkSession, paths, schema: str) -> DataFrame:
+    """Read committed folders. Partition folders are read through the version folder that holds
+    them, with a filter on the partition key, so the file listing is one per version folder."""
     paths = list(paths)
+    empty = spark.createDataFrame([], schema)
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return empty
+    columns = empty.columns
+    by_folder: dict[str, list[int]] = {}
+    plain = []
+    for path in paths:
+        folder, sep, key = path.rpartition("/pkey=")
+        if sep:
+            by_folder.setdefault(folder, []).append(int(key))
+        else:
+            plain.append(path)
+    parts = [spark.read.schema(schema).parquet(*plain)] if plain else []
+    for folder, keys in by_folder.items():
+        parts.append(spark.read.parquet(folder).where(F.col("pkey").isin(keys)).select(*columns))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def _rewrite_parts(log: CommitLog, version: int, table: str, old: dict[str, str], touched: set[str],
                    rows: DataFrame, key: F.Column) -> dict[str, str]:
     """Write ``rows`` (the new contents of the ``touched`` partitions) partitioned by ``key`` into a
-    fresh folder; untouched partitions keep their folders. Returns the new key → folder map."""
+    fresh folder; untouched partitions keep their folders. Returns the new key → folder map.
+    ``rows`` should be persisted: its keys are listed before it is written."""
     path = log.version_path(version, table)
-    rows.withColumn("pkey", key).write.partitionBy("pkey").parquet(path)
-    try:
-        written = {str(r["pkey"]) for r in log.spark.read.parquet(path).select("pkey").distinct().collect()}
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        written = set()
+    # One task per partition key writes that partition, so each partition folder gets one file.
+    # A fixed task count keeps adaptive execution from folding the writers into one task.
+    keyed = rows.withColumn("pkey", key)
+    tasks = int(log.spark.conf.get("spark.sql.shuffle.partitions"))
+    written = _keys(rows, key)
+    keyed.repartition(tasks, "pkey").write.partitionBy("pkey").parquet(path)
     parts = {k: v for k, v in old.items() if k not in touched}
     parts.update({k: f"{path}/pkey={k}" for k in written})
     return parts
@@ -115,10 +133,11 @@ class LineUpsert(_Merged):
         old = _parts(last, "lines")
         touched = _keys(rows, _line_range())
         current = _read_paths(self.spark, [old[k] for k in touched if k in old], LINE_SCHEMA)
-        merged = current_lines(current.unionByName(rows), LINE_COLUMNS)
+        merged = current_lines(current.unionByName(rows), LINE_COLUMNS).persist()
         parts = _rewrite_parts(self.log, version, "lines", old, touched, merged, _line_range())
         self.log.commit(version, batch_id, high_water, {f"lines@{k}": v for k, v in parts.items()})
         rows.unpersist()
+        merged.unpersist()
         return True
 
     def table(self) -> DataFrame:
