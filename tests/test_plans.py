@@ -25,8 +25,16 @@ def unpartitioned_windows(text: str) -> list[str]:
     for node in text.split("\n("):
         if node.split("\n", 1)[0].split(") ", 1)[-1].strip() == "Window":
             args = node.split("Arguments: ", 1)[1].split("\n", 1)[0]
-            partition_spec = args.split("], [", 1)[1].split("]", 1)[0] if "], [" in args else ""
-            if not partition_spec and not bounded:
+            # Arguments list [window expressions], [partition keys], [ordering]; without
+            # partition keys there are only two top-level lists.
+            depth, groups = 0, 0
+            for ch in args:
+                if ch == "[":
+                    groups += depth == 0
+                    depth += 1
+                elif ch == "]":
+                    depth -= 1
+            if groups < 3 and not bounded:
                 found.append(args)
     return found
 
