@@ -147,3 +147,25 @@ def test_only_touched_days_are_rewritten(spark, scratch):
     assert changed == {"lines@20240102"}
     day2 = [r for r in state.table().collect() if r["order_day"] == dt.date(2024, 1, 2)][0]
     assert (day2["lines"], day2["orders"]) == (2, 2)
+
+
+def test_upload_lines_wait_for_their_header(spark, scratch):
+    from ledgerlens.streaming.state import UploadIngest
+
+    schema = "upload_id bigint, file_name string, uploaded_at timestamp_ntz, line_no bigint, line string"
+    when = dt.datetime(2025, 1, 2, 3, 4, 5)
+    header = "region,order_id,order_date,customer_id,product_id,product_name,quantity,unit_price,segment"
+    # Made-up upload whose data lines arrive one batch before its header.
+    first = [(7, "made_up.csv", when, 1, 'North,O1,2024-05-06,C1,P1,"Kettle, red",2,3.50,Consumer'),
+             (7, "made_up.csv", when, 2, "North,O2,2024-05-07,C1,P1,Kettle,x,3.50"),
+             (7, "made_up.csv", when, 3, "   ")]
+    second = [(7, "made_up.csv", when, 0, header), (7, "made_up.csv", when, 4, "South,O3,bad,C2,P2,Mug,1,2,Corporate")]
+    state = UploadIngest(spark, f"{scratch}/ingest")
+    state.apply(spark.createDataFrame(first, schema), 0)
+    assert state.typed().count() == 0
+    state.apply(spark.createDataFrame(second, schema), 1)
+    rows = {r["line_no"]: r for r in state.typed().collect()}
+    assert sorted(rows) == [1, 4]
+    assert rows[1]["product_name"] == "Kettle, red" and rows[1]["revenue"] == 7.0
+    assert rows[4]["order_date"] is None and rows[4]["region"] == "South"
+    assert [(r["line_no"], r["reason"]) for r in state.quarantine().collect()] == [(2, "field count differs from header")]
