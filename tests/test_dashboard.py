@@ -61,3 +61,14 @@ def test_distributed_ranking_matches_window(spark):
         O.SINGLE_TASK_ROWS = old
     small = O.moving_average_rows(df, "k", "x", 7, "ma", ["g"])
     assert got == {(r["g"], r["k"]): round(r["ma"], 9) for r in small.collect()}
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_kpi_text_matches_python_formatting(spark, request, which):
+    from tests.oracle import duckdb_rows
+
+    folder = request.getfixturevalue(which)
+    _, rows = duckdb_rows(folder, D.SALES_KPIS_SQL)
+    total, orders, avg = rows[0]
+    expected = f"Total Revenue: ₹{total:,.2f}  |  Orders: {orders}  |  Avg Order Value: ₹{avg:,.2f}"
+    assert D.kpi_text(spark, folder).first()["text"] == expected
