@@ -210,6 +210,21 @@ def customer_revenue_ranking(lines: DataFrame) -> DataFrame:
     return ranked.select("customer_name", "revenue", F.col("rank").cast("int").alias("rank"))
 
 
+def modal_value(lines: DataFrame, key: str, column: str, name: str | None = None) -> DataFrame:
+    """Most frequent non-null ``column`` value per ``key`` by row count, ties to the smallest value."""
+    return lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.mode(column, True).alias(name or column))
+
+
+def segment_breakdown(lines: DataFrame) -> DataFrame:
+    """Revenue and distinct customers per (region, segment, category) leaf."""
+    return segment_hierarchy(lines).where(F.col("level") == 3).drop("level")
+
+
+def top_customers(lines: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` customer names with the most revenue (ties by name)."""
+    return customer_revenue_ranking(lines).where(F.col("rank") <= n)
+
+
 def segment_hierarchy(lines: DataFrame) -> DataFrame:
     """Revenue and distinct customers for region → segment → category, every level and the total.
 
@@ -290,6 +305,24 @@ def filter_options(lines: DataFrame) -> DataFrame:
     return out
 
 
+def distinct_values(lines: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct non-null values of ``column`` with their 1-based position."""
+    values = lines.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
+    return row_numbers(values, ["value"], "position")
+
+
+def product_options(lines: DataFrame) -> DataFrame:
+    """Distinct (product_id, product_name) pairs labelled ``name (id)``."""
+    return filter_options(lines).where(F.col("kind") == "product").select("value", "label")
+
+
+def best_line(lines: DataFrame, value: str, label: str, order_col: str) -> DataFrame:
+    """``label`` of the single row with the highest ``value`` (NULL values ignored), ties to the smallest
+    ``order_col`` — the best line, not the label with the largest total."""
+    top = lines.where(F.col(value).isNotNull()).orderBy(F.col(value).desc(), F.col(order_col).asc()).limit(1)
+    return top.select(label, value, order_col)
+
+
 def first_rows(lines: DataFrame, n: int = 5, order_col: str = "line_id") -> DataFrame:
     """The ``n`` lines with the smallest ``order_col``, numbered 1..n (a distributed top-k)."""
     top = lines.orderBy(F.col(order_col).asc()).limit(n)

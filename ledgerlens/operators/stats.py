@@ -153,3 +153,15 @@ def equal_width_histogram(df: DataFrame, column: str, bins: int = 6) -> DataFram
         (F.col("lo") + F.col("bin") * width).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def ols_fit(df: DataFrame, x: str, y: str) -> DataFrame:
+    """One row with the least-squares slope and intercept of ``y`` on ``x``."""
+    slope, intercept = ols(F.col(y).cast("double"), F.col(x).cast("double"))
+    return df.agg(slope.alias("slope"), intercept.alias("intercept"))
+
+
+def ols_predict(df: DataFrame, fit: DataFrame, x: str, name: str = "fitted") -> DataFrame:
+    """intercept + slope × x for every row, with the one-row fit broadcast."""
+    return df.crossJoin(F.broadcast(fit.select("slope", "intercept"))).withColumn(
+        name, F.col("intercept") + F.col("slope") * F.col(x).cast("double")).drop("slope", "intercept")
