@@ -410,9 +410,18 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return table_info(_feed(spark, folder))
 
 
-def order_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The current-state order-line table: the latest version of each line_id."""
-    return current_lines(_feed(spark, folder), LINE_COLUMNS)
+def order_lines_upsert(spark: SparkSession, folder: str, state_root: str | None = None) -> DataFrame:
+    """Merge the feed into the current-state order-line table kept under ``state_root`` and return it.
+
+    The table holds the latest version of each line_id; merging the same feed again leaves it
+    unchanged, because a version only replaces an older one.
+    """
+    from ledgerlens.session import work_dir
+    from ledgerlens.streaming.state import LineUpsert
+
+    state = LineUpsert(spark, state_root or work_dir(spark, "line-upsert"))
+    state.apply(_feed(spark, folder), state.last_batch() + 1)
+    return state.table()
 
 
 ORDER_LINES_UPSERT_SQL = "WITH " + CURRENT_SALES_SQL + """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as E
+from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table
 
 VERSION = ["model_version"]
@@ -144,10 +145,15 @@ SELECT model_version, CAST(row_number() OVER (PARTITION BY model_version ORDER B
 """
 
 
-def cost_threshold_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Contact decisions at p ≥ cost ÷ gain (0.1): confusion counts and quality per version."""
+def cost_threshold_report(spark: SparkSession, folder: str, flags_path: str | None = None) -> DataFrame:
+    """Contact decisions at p ≥ cost ÷ gain (0.1): confusion counts and quality per version.
+
+    The contact flag of every scored row is written first (to ``flags_path``, or a new folder
+    under the checkpoint folder); the report is aggregated from that table.
+    """
     t = E.cost_threshold(CONTACT_COST, RETENTION_GAIN)
-    return E.contact_report(_scores(spark, folder), VERSION, t)
+    flags = write_contact_flags(spark, folder, flags_path or work_dir(spark, "contact-flags"))
+    return E.contact_report(flags, VERSION, t)
 
 
 def write_contact_flags(spark: SparkSession, folder: str, out_path: str) -> DataFrame:

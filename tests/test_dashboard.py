@@ -72,3 +72,11 @@ def test_kpi_text_matches_python_formatting(spark, request, which):
     total, orders, avg = rows[0]
     expected = f"Total Revenue: ₹{total:,.2f}  |  Orders: {orders}  |  Avg Order Value: ₹{avg:,.2f}"
     assert D.kpi_text(spark, folder).first()["text"] == expected
+
+
+def test_upsert_twice_leaves_the_table_unchanged(spark, odd_dir, scratch):
+    first = D.order_lines_upsert(spark, odd_dir, f"{scratch}/upsert")
+    rows = sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in first.collect()), key=str)
+    second = D.order_lines_upsert(spark, odd_dir, f"{scratch}/upsert")
+    again = sorted((tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in second.collect()), key=str)
+    assert rows == again and len(rows) == len({r[0] for r in rows})

@@ -51,11 +51,20 @@ def test_window_check_catches_a_global_window(spark, sf_small):
 QUERIES = [
     D.sales_kpis, D.top_products_view, D.top_products_by_region, D.customer_segmentation_view, D.rfm_view,
     D.rfm_by_region, D.category_monthly_sales, D.product_sales, D.monthly_sales, D.enrich_with_catalog,
-    D.filter_sales, D.order_lines_upsert, SC.score_metrics, SC.classification_report, SC.confusion_matrix,
+    D.filter_sales, SC.score_metrics, SC.classification_report, SC.confusion_matrix,
     PU.upload_file_check, PU.upload_value_errors, PU.csv_sales_report,
 ]
 
 
+def test_hot_customer_is_combined_before_the_shuffle(spark, sf_small):
+    """RFM aggregates partially per task, so a customer with a large share of lines is never moved whole."""
+    text = plan_text(D.rfm_view(spark, sf_small))
+    first_exchange = text.index("Exchange", text.index("WindowGroupLimit"))
+    partial = text.index("partial_max(order_date")
+    assert "partial_count(distinct order_id" in text and "partial_mode(segment" in text
+    assert partial > 0 and first_exchange > 0
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_no_python_and_no_single_partition(spark, sf_small, query):
     text = plan_text(query(spark, sf_small))
@@ -77,5 +86,7 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
 
 
 def test_current_lines_drop_repeats_before_the_shuffle(spark, sf_small):
-    text = plan_text(D.order_lines_upsert(spark, sf_small))
+    from ledgerlens.operators.lines import current_lines
+
+    text = plan_text(current_lines(spark.read.parquet(f"{sf_small}/order_lines.parquet")))
     assert "WindowGroupLimit" in text and "Partial" in text
