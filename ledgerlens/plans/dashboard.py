@@ -105,6 +105,17 @@ def kpi_text(spark: SparkSession, folder: str) -> DataFrame:
     return S.kpi_text(sales_kpis(spark, folder))
 
 
+KPI_TEXT_SQL = "WITH " + CURRENT_SALES_SQL + f""",
+k AS (
+    SELECT {MONEY_SQL} AS total_revenue, count(DISTINCT order_id) AS orders FROM sales
+)
+SELECT 'Total Revenue: ₹' || format('{{:,.2f}}', total_revenue) || '  |  Orders: ' || CAST(orders AS VARCHAR)
+       || '  |  Avg Order Value: ₹'
+       || format('{{:,.2f}}', CASE WHEN orders = 0 THEN 0.0 ELSE total_revenue / orders END) AS text
+FROM k
+"""
+
+
 def filter_sales(spark: SparkSession, folder: str, start="2024-03-01", end="2024-06-30",
                  products=("P00001", "P00002", "P00003", "P00004", "P00005"),
                  region="North", segment="ALL") -> DataFrame:

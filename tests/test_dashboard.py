@@ -9,6 +9,7 @@ CASES = [
     (D.sales_trend_view, D.SALES_TREND_VIEW_SQL),
     (D.dashboard_trend_cube, D.DASHBOARD_TREND_CUBE_SQL),
     (D.sales_kpis, D.SALES_KPIS_SQL),
+    (D.kpi_text, D.KPI_TEXT_SQL),
     (D.filter_sales, D.FILTER_SALES_SQL),
     (D.monthly_sales, D.MONTHLY_SALES_SQL),
     (D.product_sales, D.PRODUCT_SALES_SQL),
