@@ -440,3 +440,19 @@ SELECT line_id, order_id, order_date, customer_id, customer_name, product_id, pr
        unit_price, region, segment, ingested_at FROM current_lines
 """
 
+
+
+# Profile of the raw feed: one row per column with its Spark type name.
+_FEED_TYPES = [
+    ("line_id", "bigint"), ("order_id", "string"), ("order_date", "timestamp_ntz"), ("customer_id", "string"),
+    ("customer_name", "string"), ("product_id", "string"), ("product_name", "string"), ("quantity", "bigint"),
+    ("unit_price", "double"), ("region", "string"), ("segment", "string"), ("ingested_at", "timestamp_ntz"),
+]
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, '{dtype}' AS data_type, "
+    f"count(*) AS row_count, count({name}) "
+    + (f"FILTER (WHERE NOT isnan({name})) " if dtype == "double" else "")
+    + "AS non_missing FROM order_lines"
+    for i, (name, dtype) in enumerate(_FEED_TYPES)
+)

@@ -75,3 +75,19 @@ o AS (
 )
 SELECT subject, outcome, count(*) AS count FROM o GROUP BY ALL
 """
+
+_MESSAGES_CASE = " ".join(
+    f"WHEN grade = '{k}' THEN '{v.replace(chr(39), chr(39) * 2)}'" for k, v in G.GRADE_MESSAGES.items()
+) + " " + " ".join(
+    f"WHEN status = '{k}' THEN '{v.replace(chr(39), chr(39) * 2)}'" for k, v in G.STATUS_MESSAGES.items()
+)
+
+GRADE_MESSAGES_SQL = "WITH " + GRADED_MARKS_SQL_BODY + f""",
+r AS (
+    SELECT entry_id, status,
+           CASE WHEN status <> 'ok' THEN NULL WHEN v >= 90 THEN 'A+' WHEN v >= 80 THEN 'A' WHEN v >= 70 THEN 'B'
+                WHEN v >= 60 THEN 'C' WHEN v >= 50 THEN 'D' ELSE 'F' END AS grade
+    FROM g
+)
+SELECT entry_id, status, grade, CASE {_MESSAGES_CASE} END AS message FROM r
+"""

@@ -122,3 +122,32 @@ def daily_sales_incremental(spark: SparkSession, folder: str, state_root: str |
     root = state_root or work_dir(spark, "daily-sales")
     run_daily_sales_increment(read_table(spark, folder, "order_lines"), root)
     return daily_sales_table(spark, root)
+
+
+# DuckDB statements of the final tables: the one-pass results the merges must reproduce.
+_CURRENT_SQL = """
+current_lines AS (
+    SELECT * FROM order_lines
+    QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY ingested_at DESC) = 1
+),
+sales AS (
+    SELECT *, CASE WHEN quantity IS NULL OR unit_price IS NULL OR isnan(unit_price) THEN NULL
+                   ELSE quantity * unit_price END AS revenue
+    FROM current_lines
+)"""
+
+DAILY_SALES_SQL = "WITH " + _CURRENT_SQL + """
+SELECT CAST(order_date AS DATE) AS order_day,
+       CAST(coalesce(sum(CAST(revenue AS DECIMAL(38, 6))), 0) AS DOUBLE) AS revenue,
+       count(DISTINCT order_id) AS orders, count(*) AS lines
+FROM sales WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+RFM_STATE_SQL = "WITH " + _CURRENT_SQL + """,
+anchor AS (SELECT max(order_date) + INTERVAL 1 DAY AS a FROM sales)
+SELECT customer_id, max(order_date) AS last_order,
+       CAST(floor((epoch_us(max(anchor.a)) - epoch_us(max(order_date))) / 86400000000.0) AS BIGINT) AS recency,
+       count(DISTINCT order_id) AS frequency,
+       CAST(coalesce(sum(CAST(revenue AS DECIMAL(38, 6))), 0) AS DOUBLE) AS monetary
+FROM sales, anchor WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""

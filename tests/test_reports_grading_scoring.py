@@ -124,3 +124,12 @@ def test_calibrated_scores_shape(spark, sf_small):
     assert all(0 <= r["p_cal"] <= 1 and r["contact"] == (r["p_cal"] >= 0.1) for r in rows)
     n = spark.read.parquet(f"{sf_small}/model_scores.parquet").where("p IS NOT NULL").count()
     assert len(rows) == n
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_profile_and_messages_match_sql(spark, request, which):
+    from ledgerlens.plans import dashboard as D
+
+    folder = request.getfixturevalue(which)
+    assert_same(D.table_profile(spark, folder), folder, D.TABLE_PROFILE_SQL)
+    assert_same(PG.grade_messages(spark, folder), folder, PG.GRADE_MESSAGES_SQL)

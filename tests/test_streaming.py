@@ -169,3 +169,13 @@ def test_upload_lines_wait_for_their_header(spark, scratch):
     assert rows[1]["product_name"] == "Kettle, red" and rows[1]["revenue"] == 7.0
     assert rows[4]["order_date"] is None and rows[4]["region"] == "South"
     assert [(r["line_no"], r["reason"]) for r in state.quarantine().collect()] == [(2, "field count differs from header")]
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_stream_results_match_sql(spark, request, which):
+    from tests.oracle import assert_same
+
+    folder = request.getfixturevalue(which)
+    assert_same(J.streaming_daily_sales(spark, folder), folder, J.DAILY_SALES_SQL)
+    assert_same(J.streaming_rfm_state(spark, folder), folder, J.RFM_STATE_SQL)
+    assert_same(J.daily_sales_incremental(spark, folder), folder, J.DAILY_SALES_SQL)
