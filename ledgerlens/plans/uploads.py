@@ -125,3 +125,120 @@ def dataset_replace(spark: SparkSession, folder: str) -> DataFrame:
     pointer = apply_uploads(read_table(spark, folder, "upload_lines"), store)
     return pointer.select("upload_id", "file_name", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"),
                           "row_count")
+
+
+# DuckDB statements of the ingest results: the same field rules written with DuckDB's regular expressions.
+_PARSED_SQL = r"""
+fields AS (
+    SELECT upload_id, file_name, uploaded_at, line_no, line,
+           regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 1) AS raw,
+           list_sum(list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"][^,]*|),', 0),
+                                   lambda x: length(x))) = length(line) + 1 AS well_formed
+    FROM upload_lines
+),
+unq AS (
+    SELECT *, list_transform(raw, lambda f: nullif(CASE WHEN starts_with(f, '"')
+                                                   THEN replace(substr(f, 2, length(f) - 2), '""', '"')
+                                                   ELSE f END, '')) AS vals
+    FROM fields
+),
+files AS (SELECT upload_id, min(file_name) AS file_name, min(uploaded_at) AS uploaded_at FROM upload_lines GROUP BY 1),
+heads AS (
+    SELECT files.*, h.vals AS names, coalesce(len(h.vals), 0) AS n_fields,
+           list_sort(list_filter(['order_id', 'order_date', 'customer_id', 'product_id', 'product_name',
+                                  'quantity', 'unit_price', 'region', 'segment'],
+                                 lambda c: NOT coalesce(list_contains(h.vals, c), false))) AS missing_columns
+    FROM files LEFT JOIN unq h ON h.upload_id = files.upload_id AND h.line_no = 0
+),
+data AS (
+    SELECT d.upload_id, d.line_no, d.vals, h.names,
+           CASE WHEN len(h.missing_columns) > 0 THEN 'rejected'
+                WHEN d.well_formed AND len(d.raw) = h.n_fields THEN 'kept' ELSE 'quarantined' END AS kind
+    FROM unq d JOIN heads h USING (upload_id)
+    WHERE d.line_no > 0 AND NOT regexp_full_match(d.line, '\s*')
+),
+kept AS (
+    SELECT upload_id, line_no,
+           vals[list_position(names, 'order_id')] AS order_id,
+           vals[list_position(names, 'order_date')] AS order_date_text,
+           vals[list_position(names, 'customer_id')] AS customer_id,
+           vals[list_position(names, 'product_id')] AS product_id,
+           vals[list_position(names, 'product_name')] AS product_name,
+           vals[list_position(names, 'quantity')] AS quantity_text,
+           vals[list_position(names, 'unit_price')] AS unit_price_text,
+           vals[list_position(names, 'region')] AS region,
+           vals[list_position(names, 'segment')] AS segment
+    FROM data WHERE kind = 'kept'
+),
+typed AS (
+    SELECT upload_id, line_no, order_id,
+           CASE WHEN regexp_full_match(order_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN CAST(try_strptime(order_date_text, '%Y-%m-%d') AS TIMESTAMP)
+                WHEN regexp_full_match(order_date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN CAST(try_strptime(order_date_text, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS order_date,
+           customer_id, product_id, product_name,
+           CASE WHEN regexp_full_match(quantity_text, '[+-]?[0-9]+') THEN TRY_CAST(quantity_text AS BIGINT) END
+               AS quantity,
+           CASE WHEN regexp_full_match(unit_price_text, '[+-]?[0-9]+(\.[0-9]+)?')
+                THEN TRY_CAST(unit_price_text AS DOUBLE) END AS unit_price,
+           region, segment, order_date_text, quantity_text, unit_price_text
+    FROM kept
+)"""
+
+ORDER_LINES_INGEST_SQL = "WITH " + _PARSED_SQL + """
+SELECT upload_id, line_no, order_id, order_date, customer_id, product_id, product_name, quantity, unit_price,
+       region, segment, quantity * unit_price AS revenue
+FROM typed
+"""
+
+UPLOAD_FILE_CHECK_SQL = "WITH " + _PARSED_SQL + """
+SELECT h.upload_id, h.file_name, h.uploaded_at,
+       CASE WHEN len(h.missing_columns) = 0 THEN 'accepted' ELSE 'rejected' END AS status, h.missing_columns,
+       count(d.line_no) AS data_lines, count(d.line_no) FILTER (WHERE d.kind = 'kept') AS kept_lines,
+       count(d.line_no) FILTER (WHERE d.kind = 'quarantined') AS quarantined_lines
+FROM heads h LEFT JOIN data d USING (upload_id)
+GROUP BY h.upload_id, h.file_name, h.uploaded_at, h.missing_columns
+"""
+
+UPLOAD_VALUE_ERRORS_SQL = "WITH " + _PARSED_SQL + """,
+accepted AS (SELECT upload_id FROM heads WHERE len(missing_columns) = 0),
+bad AS (
+    SELECT upload_id,
+           count(*) FILTER (WHERE order_date_text IS NOT NULL AND order_date IS NULL) AS order_date,
+           count(*) FILTER (WHERE quantity_text IS NOT NULL AND quantity IS NULL) AS quantity,
+           count(*) FILTER (WHERE unit_price_text IS NOT NULL AND unit_price IS NULL) AS unit_price
+    FROM typed GROUP BY 1
+)
+SELECT a.upload_id, c.column_name,
+       coalesce(CASE c.column_name WHEN 'order_date' THEN b.order_date WHEN 'quantity' THEN b.quantity
+                ELSE b.unit_price END, 0) AS bad_values
+FROM accepted a CROSS JOIN (SELECT unnest(['order_date', 'quantity', 'unit_price']) AS column_name) c
+LEFT JOIN bad b USING (upload_id)
+"""
+
+CSV_SALES_REPORT_SQL = "WITH " + _PARSED_SQL + """,
+accepted AS (SELECT upload_id FROM heads WHERE len(missing_columns) = 0),
+rev AS (SELECT upload_id, line_no, product_name, quantity * unit_price AS revenue FROM typed),
+best AS (
+    SELECT upload_id, product_name AS best_product FROM rev WHERE revenue IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY upload_id ORDER BY revenue DESC, line_no) = 1
+),
+agg AS (
+    SELECT upload_id, count(*) AS line_count,
+           CAST(coalesce(sum(CAST(revenue AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_sales
+    FROM rev GROUP BY 1
+)
+SELECT a.upload_id, coalesce(agg.line_count, 0) AS line_count, coalesce(agg.total_sales, 0.0) AS total_sales,
+       best.best_product
+FROM accepted a LEFT JOIN agg USING (upload_id) LEFT JOIN best USING (upload_id)
+"""
+
+DATASET_REPLACE_SQL = "WITH " + _PARSED_SQL + """,
+checked AS (
+    SELECT h.upload_id, h.file_name, h.uploaded_at, count(d.line_no) FILTER (WHERE d.kind = 'kept') AS row_count
+    FROM heads h LEFT JOIN data d USING (upload_id)
+    WHERE len(h.missing_columns) = 0 GROUP BY h.upload_id, h.file_name, h.uploaded_at
+)
+SELECT upload_id, file_name, uploaded_at, row_count FROM checked
+ORDER BY uploaded_at DESC, upload_id DESC LIMIT 1
+"""

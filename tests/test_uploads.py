@@ -162,3 +162,21 @@ def test_split_fields_examples(spark):
     assert got[3][0] is False
     assert got[4] == (True, ["a", "b", None])
     assert got[5] == (True, [None, "x"])
+
+
+CASES = [
+    (PU.order_lines_ingest, PU.ORDER_LINES_INGEST_SQL),
+    (PU.upload_file_check, PU.UPLOAD_FILE_CHECK_SQL),
+    (PU.upload_value_errors, PU.UPLOAD_VALUE_ERRORS_SQL),
+    (PU.csv_sales_report, PU.CSV_SALES_REPORT_SQL),
+    (PU.dataset_replace, PU.DATASET_REPLACE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_matches_sql(spark, request, which, query, sql):
+    from tests.oracle import assert_same
+
+    folder = request.getfixturevalue(which)
+    assert_same(query(spark, folder), folder, sql)
