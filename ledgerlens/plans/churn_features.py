@@ -169,3 +169,66 @@ SELECT customerID, CASE WHEN MonthlyCharges IS NULL OR isnan(MonthlyCharges) THE
                         ELSE MonthlyCharges END AS monthly_charges
 FROM subscribers
 """
+
+CHURN_COLUMN_ROLES_SQL = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE WHEN column_name = 'Churn' THEN 'target'
+            WHEN lower(column_name) LIKE 'customerid%' OR lower(column_name) LIKE '%id' THEN 'dropped'
+            WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE')
+                 OR data_type LIKE 'DECIMAL%' THEN 'numeric'
+            WHEN data_type IN ('VARCHAR', 'BOOLEAN') THEN 'categorical' ELSE 'other' END AS role
+FROM information_schema.columns WHERE table_name = 'subscribers'
+"""
+
+_NUMERIC_FEATURES = ["SeniorCitizen", "tenure_months", "MonthlyCharges", "TotalCharges",
+                     "charge_per_month_of_tenure", "has_internet"]
+_CATEGORICAL_FEATURES = ["gender", "Partner", "Dependents", "PhoneService", "MultipleLines", "InternetService",
+                         "OnlineSecurity", "OnlineBackup", "DeviceProtection", "TechSupport", "StreamingTV",
+                         "StreamingMovies", "Contract", "PaperlessBilling", "PaymentMethod"]
+
+FEATURE_NAMES_SQL = "WITH levels AS (\n" + "\nUNION ALL\n".join(
+    f"SELECT DISTINCT {k} AS k, '{c}' AS col, coalesce(\"{c}\", 'Missing') AS v FROM subscribers"
+    for k, c in enumerate(_CATEGORICAL_FEATURES)
+) + f""")
+SELECT CAST(p AS INTEGER) AS position, f AS feature
+FROM (SELECT unnest(range({len(_NUMERIC_FEATURES)})) AS p,
+             unnest({_NUMERIC_FEATURES!r}) AS f)
+UNION ALL
+SELECT CAST({len(_NUMERIC_FEATURES) - 1} + row_number() OVER (ORDER BY k, v) AS INTEGER), col || '_' || v FROM levels
+"""
+
+_ASSEMBLED_BODY = "WITH " + _MEDIANS_SQL.replace(
+    "imp AS (\n    SELECT customerID,",
+    "imp0 AS (\n    SELECT customerID,",
+) + ",\n" + f"""
+imp AS (
+    SELECT s.customerID, CAST(coalesce(CAST(s.SeniorCitizen AS DOUBLE), med.sc) AS DOUBLE) AS f0,
+           coalesce(CAST(s.tenure_months AS DOUBLE), med.tm) AS f1, i.MonthlyCharges AS f2, i.TotalCharges AS f3,
+           i.MonthlyCharges / CASE WHEN i.tenure = 0 THEN 1.0 ELSE i.tenure END AS f4,
+           CASE WHEN i.internet = 'No' THEN 0.0 ELSE 1.0 END AS f5,
+           {", ".join(f'coalesce(s."{c}", \'Missing\') AS "{c}"' for c in _CATEGORICAL_FEATURES)}
+    FROM subscribers s JOIN imp0 i USING (customerID), med
+),
+levels AS (
+    SELECT k, col, v, CAST({len(_NUMERIC_FEATURES) - 1} + row_number() OVER (ORDER BY k, v) AS INTEGER) AS position
+    FROM ({" UNION ALL ".join(f"SELECT DISTINCT {k} AS k, '{c}' AS col, coalesce(\"{c}\", 'Missing') AS v FROM subscribers"
+                               for k, c in enumerate(_CATEGORICAL_FEATURES))})
+),
+cells AS (
+    SELECT customerID, unnest(range(6)) AS p, unnest([f0, f1, f2, f3, f4, f5]) AS x FROM imp
+    UNION ALL
+    SELECT i.customerID, l.position,
+           CASE WHEN (CASE l.col {" ".join(f"WHEN '{c}' THEN i.\"{c}\"" for c in _CATEGORICAL_FEATURES)} END) = l.v
+                THEN 1.0 ELSE 0.0 END
+    FROM imp i, levels l
+)"""
+
+ASSEMBLED_FEATURES_SQL = _ASSEMBLED_BODY + """
+SELECT customerID, list(x ORDER BY p) AS features FROM cells GROUP BY customerID
+"""
+
+SCALED_FEATURES_SQL = _ASSEMBLED_BODY + """,
+m AS (SELECT p, avg(x) AS mu, stddev_pop(x) AS sd FROM cells GROUP BY p)
+SELECT customerID, list(CASE WHEN m.sd = 0 THEN 0.0 ELSE (x - m.mu) / m.sd END ORDER BY cells.p) AS scaled
+FROM cells JOIN m USING (p) GROUP BY customerID
+"""

@@ -74,3 +74,17 @@ def test_vectors_and_names(spark, sf_small):
     for s in stats:
         assert abs(s["m"]) < 1e-9
         assert abs(s["s"] - 1) < 1e-9 or s["s"] == 0
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_roles_and_names_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(CF.churn_column_roles(spark, folder), folder, CF.CHURN_COLUMN_ROLES_SQL)
+    assert_same(CF.feature_names(spark, folder), folder, CF.FEATURE_NAMES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_vectors_match_sql(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same(CF.assembled_features(spark, folder), folder, CF.ASSEMBLED_FEATURES_SQL)
+    assert_same(CF.scaled_features(spark, folder), folder, CF.SCALED_FEATURES_SQL, rel=1e-9, abs_=1e-9)
