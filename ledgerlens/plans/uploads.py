@@ -52,6 +52,17 @@ def order_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return lines
 
 
+def upload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined lines of accepted uploads with the reason, written and read back from the ingest.
+
+    A quarantined line is one whose quoting is broken or whose field count differs
+    from its file's header; the table lets an operator see exactly which lines of
+    which file were held back instead of silently losing them.
+    """
+    _, quarantine = ingest_uploads(read_table(spark, folder, "upload_lines"), work_dir(spark, "upload-ingest"))
+    return quarantine
+
+
 def upload_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per upload: accepted or rejected, missing columns, data/kept/quarantined line counts."""
     heads, classified = _parsed(spark, folder)
@@ -191,6 +202,13 @@ SELECT upload_id, line_no, order_id, order_date, customer_id, product_id, produc
 FROM typed
 """
 
+UPLOAD_QUARANTINE_SQL = "WITH " + _PARSED_SQL + """
+SELECT upload_id, line_no,
+       CASE WHEN NOT f.well_formed THEN 'malformed quoting' ELSE 'field count differs from header' END AS reason
+FROM data JOIN fields f USING (upload_id, line_no)
+WHERE kind = 'quarantined'
+"""
+
 UPLOAD_FILE_CHECK_SQL = "WITH " + _PARSED_SQL + """
 SELECT h.upload_id, h.file_name, h.uploaded_at,
        CASE WHEN len(h.missing_columns) = 0 THEN 'accepted' ELSE 'rejected' END AS status, h.missing_columns,

@@ -76,7 +76,7 @@ def brute_force(rows):
     files = {}
     for r in rows:
         files.setdefault(r["upload_id"], []).append(r)
-    check, typed, errors = {}, {}, {}
+    check, typed, errors, held = {}, {}, {}, {}
     for uid, lines in files.items():
         head = [l for l in lines if l["line_no"] == 0]
         names = [value(f) for f in (split_line(head[0]["line"]) or [])] if head else []
@@ -91,6 +91,7 @@ def brute_force(rows):
             fields = split_line(l["line"])
             if fields is None or len(fields) != len(names):
                 quarantined += 1
+                held[(uid, l["line_no"])] = "malformed quoting" if fields is None else "field count differs from header"
                 continue
             kept += 1
             get = {c: value(fields[names.index(c)]) for c in REQUIRED}
@@ -104,14 +105,14 @@ def brute_force(rows):
         check[uid] = (status, missing, len(data), kept, quarantined)
         if status == "accepted":
             errors[uid] = bad
-    return check, typed, errors
+    return check, typed, errors, held
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
 def test_uploads_match_brute_force(spark, request, which):
     folder = request.getfixturevalue(which)
     rows = [r.asDict() for r in spark.read.parquet(f"{folder}/upload_lines.parquet").collect()]
-    check, typed, errors = brute_force(rows)
+    check, typed, errors, held = brute_force(rows)
     got = {r["upload_id"]: (r["status"], list(r["missing_columns"]), r["data_lines"], r["kept_lines"],
                             r["quarantined_lines"]) for r in PU.upload_file_check(spark, folder).collect()}
     assert got == check
@@ -125,11 +126,13 @@ def test_uploads_match_brute_force(spark, request, which):
     for r in PU.upload_value_errors(spark, folder).collect():
         errs.setdefault(r["upload_id"], {})[r["column_name"]] = r["bad_values"]
     assert errs == errors
+    got_held = {(r["upload_id"], r["line_no"]): r["reason"] for r in PU.upload_quarantine(spark, folder).collect()}
+    assert got_held == held
 
 
 def test_sales_report_and_replace(spark, sf_small):
     rows = [r.asDict() for r in spark.read.parquet(f"{sf_small}/upload_lines.parquet").collect()]
-    check, typed, _ = brute_force(rows)
+    check, typed, _, _ = brute_force(rows)
     report = {r["upload_id"]: r for r in PU.csv_sales_report(spark, sf_small).collect()}
     for uid, (status, *_rest) in check.items():
         if status != "accepted":
@@ -167,6 +170,7 @@ def test_split_fields_examples(spark):
 CASES = [
     (PU.order_lines_ingest, PU.ORDER_LINES_INGEST_SQL),
     (PU.upload_file_check, PU.UPLOAD_FILE_CHECK_SQL),
+    (PU.upload_quarantine, PU.UPLOAD_QUARANTINE_SQL),
     (PU.upload_value_errors, PU.UPLOAD_VALUE_ERRORS_SQL),
     (PU.csv_sales_report, PU.CSV_SALES_REPORT_SQL),
     (PU.dataset_replace, PU.DATASET_REPLACE_SQL),
