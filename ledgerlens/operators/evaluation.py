@@ -276,3 +276,27 @@ def apply_calibration(df: DataFrame, fit: DataFrame, group_by: Sequence[str], sc
     """σ(a·p + b) with each row's group parameters (a broadcast of one row per group)."""
     joined = df.join(F.broadcast(fit.select(*group_by, "a", "b")), list(group_by), "left")
     return joined.withColumn(name, sigmoid(F.col("a") * F.col(score) + F.col("b"))).drop("a", "b")
+
+
+def calibration_curve(df: DataFrame, group_by: Sequence[str], score: str = "p", label: str = "label",
+                      bins: int = 10) -> DataFrame:
+    """Reliability table: per group and equal-width score bin, rows, mean score and churn share.
+
+    Bin k holds scores in [k/bins, (k+1)/bins); a score of exactly 1 falls in the
+    last bin. ``gap`` is the observed share minus the mean score, so a
+    well-calibrated model has gaps near zero in every populated bin. One
+    aggregation with map-side partial sums; the output has at most ``bins`` rows
+    per group whatever the input size.
+    """
+    rows = scored_rows(df, score, label)
+    k = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    out = rows.groupBy(*group_by, k.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.col(score).cast("double")).alias("mean_score"),
+        F.avg((F.col(label) == 1).cast("double")).alias("churn_share"),
+    )
+    return out.select(
+        *group_by, "bin", (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"), "n", "mean_score", "churn_share",
+        (F.col("churn_share") - F.col("mean_score")).alias("gap"),
+    )

@@ -196,3 +196,18 @@ def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
     cal = E.apply_calibration(scores.where(F.col("p").isNotNull()), fit, VERSION)
     t = E.cost_threshold(CONTACT_COST, RETENTION_GAIN)
     return cal.select("score_id", "model_version", "p_cal", (F.col("p_cal") >= F.lit(t)).alias("contact"))
+
+
+def calibration_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibration check of every model version: per tenth of the calibrated probability, the
+    rows, their mean calibrated probability and the observed churn share.
+
+    Scores are calibrated by their version's sigmoid fit (as ``calibrated_scores``)
+    and only rows with a known label are counted. A version whose bins show churn
+    shares far from the mean probability needs refitting before its contact flags
+    are trusted.
+    """
+    scores = _scores(spark, folder)
+    fit = E.platt_fit(scores, VERSION)
+    cal = E.apply_calibration(E.scored_rows(scores), fit, VERSION)
+    return E.calibration_curve(cal, VERSION, score="p_cal").withColumnRenamed("mean_score", "mean_p_cal")

@@ -133,3 +133,42 @@ def test_profile_and_messages_match_sql(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same(D.table_profile(spark, folder), folder, D.TABLE_PROFILE_SQL)
     assert_same(PG.grade_messages(spark, folder), folder, PG.GRADE_MESSAGES_SQL)
+
+
+def test_calibration_curve_known_answer(spark):
+    # made-up scores: odd rows with a null score, a null label and a score of exactly 1
+    df = spark.createDataFrame(
+        [("v", 0.05, 0), ("v", 0.07, 1), ("v", 0.55, 1), ("v", 1.0, 1), ("v", 0.95, 0), ("v", None, 1), ("v", 0.3, None)],
+        "model_version string, p double, label int",
+    )
+    got = {r["bin"]: (r["n"], r["mean_score"], r["churn_share"], r["bin_low"], r["bin_high"])
+           for r in E.calibration_curve(df, ["model_version"]).collect()}
+    assert got.keys() == {0, 5, 9}
+    assert got[0][:3] == (2, pytest.approx(0.06), 0.5)
+    assert got[5][:3] == (1, pytest.approx(0.55), 1.0)
+    assert got[9] == (2, pytest.approx(0.975), 0.5, 0.9, 1.0)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_calibration_curve_matches_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    fit = {r["model_version"]: (r["a"], r["b"]) for r in SC.platt_calibration(spark, folder).collect()}
+    rows = spark.read.parquet(f"{folder}/model_scores.parquet").select("model_version", "p", "label").collect()
+    want = {}
+    for r in rows:
+        if r["p"] is None or r["label"] is None:
+            continue
+        a, b = fit[r["model_version"]]
+        q = 1 / (1 + math.exp(-(a * r["p"] + b)))
+        cell = want.setdefault((r["model_version"], min(int(q * 10), 9)), [0, 0.0, 0])
+        cell[0] += 1
+        cell[1] += q
+        cell[2] += r["label"] == 1
+    got = {(r["model_version"], r["bin"]): r for r in SC.calibration_curve(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, (n, total, pos) in want.items():
+        r = got[key]
+        assert r["n"] == n
+        assert r["mean_p_cal"] == pytest.approx(total / n, abs=1e-9)
+        assert r["churn_share"] == pytest.approx(pos / n, abs=1e-12)
+        assert r["gap"] == pytest.approx(pos / n - total / n, abs=1e-9)
