@@ -215,6 +215,39 @@ FROM p QUALIFY rank <= 8
 """
 
 
+def top_products_by_filter(spark: SparkSession, folder: str, top_n: int = 8) -> DataFrame:
+    """Top products by revenue for every region choice and segment choice pair, 'ALL' included.
+
+    Each line is repeated under at most four choice pairs, so one grouped pass
+    answers every combination the dashboard's two drop-downs offer.
+    """
+    lines = current_sales(_feed(spark, folder), ["product_id", "product_name", "quantity", "region", "segment"])
+    choices = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
+    return S.top_products(choices, top_n, ["region_choice", "segment_choice"])
+
+
+TOP_PRODUCTS_BY_FILTER_SQL = "WITH " + CURRENT_SALES_SQL + f""",
+by_region AS (
+    SELECT 'ALL' AS region_choice, * FROM sales
+    UNION ALL SELECT region AS region_choice, * FROM sales WHERE region IS NOT NULL AND region <> 'ALL'
+),
+choices AS (
+    SELECT 'ALL' AS segment_choice, * FROM by_region
+    UNION ALL SELECT segment AS segment_choice, * FROM by_region WHERE segment IS NOT NULL AND segment <> 'ALL'
+),
+p AS (
+    SELECT region_choice, segment_choice, product_id, product_name, {MONEY_SQL} AS revenue,
+           coalesce(sum(quantity), 0) AS quantity
+    FROM choices WHERE product_id IS NOT NULL AND product_name IS NOT NULL GROUP BY 1, 2, 3, 4
+)
+SELECT region_choice, segment_choice,
+       CAST(row_number() OVER (PARTITION BY region_choice, segment_choice
+                               ORDER BY revenue DESC, product_id, product_name) AS INTEGER) AS rank,
+       product_id, product_name, revenue, quantity
+FROM p QUALIFY rank <= 8
+"""
+
+
 # ---------------------------------------------------------------- customers
 
 def customer_segmentation_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,6 +317,34 @@ base AS (
 )
 
 
+def rfm_by_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer RFM and modal segment for every region choice and segment choice pair, 'ALL' included.
+
+    The anchor date is taken within each pair, as the dashboard computes RFM
+    over the lines its filters leave.
+    """
+    lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment", "region"])
+    choices = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
+    return S.rfm(choices, ["region_choice", "segment_choice"]).drop("last_order")
+
+
+RFM_BY_FILTER_SQL = "WITH " + CURRENT_SALES_SQL + """,
+by_region AS (
+    SELECT 'ALL' AS region_choice, * FROM sales
+    UNION ALL SELECT region AS region_choice, * FROM sales WHERE region IS NOT NULL AND region <> 'ALL'
+),
+base AS (
+    SELECT 'ALL' AS segment_choice, * FROM by_region
+    UNION ALL SELECT segment AS segment_choice, * FROM by_region WHERE segment IS NOT NULL AND segment <> 'ALL'
+),
+""" + RFM_SQL_BODY.format(
+    group="region_choice, segment_choice,", group_by="GROUP BY region_choice, segment_choice",
+    agg_group="agg.region_choice, agg.segment_choice,",
+    anchor_on="anchor.region_choice = agg.region_choice AND anchor.segment_choice = agg.segment_choice",
+    seg_on="AND seg.region_choice = agg.region_choice AND seg.segment_choice = agg.segment_choice",
+)
+
+
 def customer_sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per customer name, ranked; the static dashboard's top five are ranks 1-5."""
     return S.customer_revenue_ranking(current_sales(_feed(spark, folder), ["customer_name"]))

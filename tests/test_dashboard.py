@@ -16,9 +16,11 @@ CASES = [
     (D.category_monthly_sales, D.CATEGORY_MONTHLY_SALES_SQL),
     (D.top_products_view, D.TOP_PRODUCTS_VIEW_SQL),
     (D.top_products_by_region, D.TOP_PRODUCTS_BY_REGION_SQL),
+    (D.top_products_by_filter, D.TOP_PRODUCTS_BY_FILTER_SQL),
     (D.customer_segmentation_view, D.CUSTOMER_SEGMENTATION_VIEW_SQL),
     (D.rfm_view, D.RFM_VIEW_SQL),
     (D.rfm_by_region, D.RFM_BY_REGION_SQL),
+    (D.rfm_by_filter, D.RFM_BY_FILTER_SQL),
     (D.customer_sales_dashboard, D.CUSTOMER_SALES_DASHBOARD_SQL),
     (D.sales_scatter_points, D.SALES_SCATTER_POINTS_SQL),
     (D.date_bounds, D.DATE_BOUNDS_SQL),

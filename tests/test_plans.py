@@ -49,7 +49,8 @@ def test_window_check_catches_a_global_window(spark, sf_small):
 
 
 QUERIES = [
-    D.sales_kpis, D.top_products_view, D.top_products_by_region, D.customer_segmentation_view, D.rfm_view,
+    D.sales_kpis, D.top_products_view, D.top_products_by_region, D.top_products_by_filter,
+    D.customer_segmentation_view, D.rfm_view, D.rfm_by_filter,
     D.rfm_by_region, D.category_monthly_sales, D.product_sales, D.monthly_sales, D.enrich_with_catalog,
     D.filter_sales, SC.score_metrics, SC.classification_report, SC.confusion_matrix,
     PU.upload_file_check, PU.upload_value_errors, PU.csv_sales_report,
