@@ -265,7 +265,7 @@ def rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     anchors = per_customer.groupBy(*group_by).agg(
         (F.max("last_order") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
     customers = per_customer.where(F.col("customer_id").isNotNull())
-    joined = customers.join(anchors, on=group_by, how="left") if group_by else customers.crossJoin(anchors)
+    joined = customers.join(anchors, on=group_by, how="left") if group_by else customers.crossJoin(F.broadcast(anchors))
     return joined.select(
         *group_by, "customer_id", "last_order",
         days_between("_anchor", "last_order").alias("recency"),
