@@ -243,25 +243,32 @@ def segment_hierarchy(lines: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "region", "segment", "category", "revenue", "customers")
 
 
-def rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """Recency, frequency, monetary value and modal segment per customer (within each group).
-
-    The anchor is the group's latest order date plus one day, so recency is at
-    least 1; it is whole elapsed days, rounded down. Frequency counts distinct
-    orders, monetary sums revenue, and the segment is the most frequent one by
-    line count, ties to the smallest value. All four come from one aggregation,
-    which combines partial results map-side, so a customer holding a large
-    share of the lines does not overload a task.
+def customer_orders(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Latest order date, distinct orders, revenue and modal segment per customer (within each group).
+
+    The segment is the most frequent one by line count, ties to the smallest
+    value. All four come from one aggregation, which combines partial results
+    map-side, so a customer holding a large share of the lines does not
+    overload a task. Lines without a customer stay as one null-customer row per
+    group, so the group's latest order date can be read from this table alone.
     """
-    group_by = list(group_by)
-    per_customer = lines.groupBy(*group_by, "customer_id").agg(
+    return lines.groupBy(*group_by, "customer_id").agg(
         F.max("order_date").alias("last_order"),
         F.count_distinct("order_id").alias("frequency"),
         money_sum("revenue").alias("monetary"),
         F.mode("segment", True).alias("segment"),
     )
-    # The anchor comes from the same aggregate (lines without a customer are kept in it
-    # until here), so the lines are scanned and shuffled once.
+
+
+def rfm_from_customer_orders(per_customer: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Recency from a :func:`customer_orders` table; its null-customer rows are dropped.
+
+    The anchor is the group's latest order date plus one day, so recency is at
+    least 1; it is whole elapsed days, rounded down. The anchor is a second,
+    narrow aggregation over the per-customer table: written once (see the
+    dashboard jobs), that table is read twice instead of the lines.
+    """
+    group_by = list(group_by)
     anchors = per_customer.groupBy(*group_by).agg(
         (F.max("last_order") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
     customers = per_customer.where(F.col("customer_id").isNotNull())
@@ -273,6 +280,15 @@ def rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """Recency, frequency, monetary value and modal segment per customer (within each group).
+
+    Frequency counts distinct orders and monetary sums revenue; see
+    :func:`customer_orders` and :func:`rfm_from_customer_orders`.
+    """
+    return rfm_from_customer_orders(customer_orders(lines, group_by), group_by)
+
+
 # ---------------------------------------------------------------- choice lists and previews
 
 def date_bounds(lines: DataFrame) -> DataFrame:

@@ -7,12 +7,15 @@ in DuckDB SQL over views named like the tables; tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_key
 from ledgerlens.operators import sales as S
 from ledgerlens.operators.lines import LINE_COLUMNS, current_lines, current_sales
+from ledgerlens.operators.ordered import materialize
 from ledgerlens.sources.tables import read_table
 
 
@@ -268,10 +271,16 @@ FROM c GROUP BY ROLLUP (region, segment, category)
 """
 
 
+def _rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """RFM with the per-customer table written once, so the feed is scanned and deduplicated once."""
+    per_customer = materialize(S.customer_orders(lines, group_by), "rfm-customer-orders")
+    return S.rfm_from_customer_orders(per_customer, group_by).drop("last_order")
+
+
 def rfm_view(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency, monetary value and modal segment per customer over all current lines."""
     lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment"])
-    return S.rfm(lines).drop("last_order")
+    return _rfm(lines)
 
 
 RFM_SQL_BODY = f"""
@@ -303,7 +312,7 @@ RFM_VIEW_SQL = "WITH " + CURRENT_SALES_SQL + ",\nbase AS (SELECT * FROM sales),\
 def rfm_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Customer RFM and modal segment for every region choice, 'ALL' included."""
     lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment", "region"])
-    return S.rfm(S.with_choices(lines, "region", "region_choice"), ["region_choice"]).drop("last_order")
+    return _rfm(S.with_choices(lines, "region", "region_choice"), ["region_choice"])
 
 
 RFM_BY_REGION_SQL = "WITH " + CURRENT_SALES_SQL + """,
@@ -325,7 +334,7 @@ def rfm_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment", "region"])
     choices = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
-    return S.rfm(choices, ["region_choice", "segment_choice"]).drop("last_order")
+    return _rfm(choices, ["region_choice", "segment_choice"])
 
 
 RFM_BY_FILTER_SQL = "WITH " + CURRENT_SALES_SQL + """,

@@ -6,6 +6,8 @@ import io
 
 import pytest
 
+from ledgerlens.operators import sales as S
+from ledgerlens.operators.lines import current_sales
 from ledgerlens.plans import dashboard as D
 from ledgerlens.plans import scoring as SC
 from ledgerlens.plans import uploads as PU
@@ -59,13 +61,22 @@ QUERIES = [
 
 def test_hot_customer_is_combined_before_the_shuffle(spark, sf_small):
     """RFM aggregates partially per task, so a customer with a large share of lines is never moved whole."""
-    text = plan_text(D.rfm_view(spark, sf_small))
+    feed = spark.read.parquet(f"{sf_small}/order_lines.parquet")
+    lines = current_sales(feed, ["order_id", "order_date", "customer_id", "segment"])
+    text = plan_text(S.customer_orders(lines))
     first_exchange = text.index("Exchange", text.index("WindowGroupLimit"))
     partial = text.index("partial_max(order_date")
     assert "partial_count(distinct order_id" in text and "partial_mode(segment" in text
     assert partial > 0 and first_exchange > 0
 
 
+def test_rfm_reads_the_feed_once(spark, sf_small):
+    """The anchor and the customers both come from the written per-customer table, not from the feed."""
+    text = plan_text(D.rfm_by_filter(spark, sf_small))
+    assert "order_lines.parquet" not in text
+    assert "rfm-customer-orders" in text
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_no_python_and_no_single_partition(spark, sf_small, query):
     text = plan_text(query(spark, sf_small))
