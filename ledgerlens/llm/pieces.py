@@ -7,13 +7,17 @@ joined. Repeated words then cost one dictionary lookup instead of a run of the m
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
+# Spark runs a worker per core; threads inside a worker would only compete with them.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 #: Pieces a worker remembers before it starts afresh, and the longest piece worth remembering.
-REMEMBERED = 500_000
+REMEMBERED = 750_000
 LONGEST = 48
 
 _SPLIT = re.compile(r" (?=\S)")
@@ -34,12 +38,13 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.spaces_kept = spaces_kept
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(added) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.known_lengths: dict[str, int] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _pieces(self, text: str) -> list[str]:
@@ -56,7 +61,7 @@ class PieceEncoder:
             self.known_lengths.clear()
         first, second, out = frequent.get, self.known_lengths, []
         for text in texts:
-            if not text or any(s in text for s in self.specials):
+            if not text or self.special.search(text):
                 out.append(len(self._encode([text])[0]) // 4 if text else 0)
                 continue
             parts = self._pieces(text)
@@ -74,7 +79,7 @@ class PieceEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; null reads as empty."""
-        whole = {i for i, t in enumerate(texts) if t and any(s in t for s in self.specials)}
+        whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
         out: list[bytes] = [b""] * len(texts)
         for i in whole:
             out[i] = self._encode([texts[i]])[0]

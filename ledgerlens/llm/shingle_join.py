@@ -21,6 +21,8 @@ from ledgerlens.llm.text import SPACED, column_runs, mix, ngram_hashes, word_has
 
 #: Counters that tell frequent n-grams from rare ones; the table is of this size for any corpus.
 COUNTERS = 1 << 20
+#: Sets sharing an n-gram whose signatures are compared in one task; larger groups go on without that test.
+COMPARED_SETS = 2048
 #: Sets that one prefix tree holds. Larger groups are dealt over several trees with a common first set.
 TREE_SETS = 512
 
@@ -85,6 +87,36 @@ def _needed(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def signature(grams: np.ndarray) -> bytes:
+    """One bit per place that n-grams are hashed to: whether an odd number fell there. Longer for larger sets.
+
+    Every n-gram that only one of two sets holds changes one bit at most, so signatures that differ in
+    many places prove that the sets do.
+    """
+    bits = max(64, 1 << (len(grams) - 1).bit_length())
+    odd = np.bincount((mix(grams * np.uint64(7)) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(a: tuple[int, int, int], b: tuple[int, int, int], percent: int) -> bool:
+    """Whether sets given as (size, signature, its bits) can reach the similarity."""
+    (size_a, sign_a, bits_a), (size_b, sign_b, bits_b) = a, b
+    if 100 * min(size_a, size_b) < percent * max(size_a, size_b):
+        return False
+    while bits_a != bits_b:  # halve the longer one: places that fall together cancel out
+        if bits_a > bits_b:
+            bits_a >>= 1
+            sign_a = (sign_a & ((1 << bits_a) - 1)) ^ (sign_a >> bits_a)
+        else:
+            bits_b >>= 1
+            sign_b = (sign_b & ((1 << bits_b) - 1)) ^ (sign_b >> bits_b)
+    return (sign_a ^ sign_b).bit_count() <= size_a + size_b - 2 * _needed(size_a, size_b, percent)
+
+
+def _signed(sizes: pa.Array, signatures: pa.Array) -> list[tuple[int, int, int]]:
+    return [(size, int.from_bytes(sign, "little"), 8 * len(sign)) for size, sign in zip(sizes.to_pylist(), signatures.to_pylist())]
+
+
 class _Node:
     __slots__ = ("grams", "depth", "children", "ends", "shortest", "longest", "members")
 
@@ -174,26 +206,50 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
 
     def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, firsts = [], [], []
+            sizes, prints, firsts, signs = [], [], [], []
             for grams in _sets(batch.column(1), n):
                 ordered = _in_order(grams, table.value)
                 sizes.append(len(ordered))
                 low, high = mix(ordered).sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(ordered * np.uint64(5)), initial=0)
                 prints.append(np.array([low, high], np.uint64).tobytes())
+                signs.append(signature(ordered))
                 # Similar sets have one of these first n-grams in common.
                 firsts.append(ordered[:len(ordered) - _needed(len(ordered), -(-percent * len(ordered) // 100), percent) + 1].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
-                ["id", "size", "print", "firsts"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()),
+                 pa.array(signs, pa.binary()), pa.array(firsts, pa.list_(pa.int64()))],
+                ["id", "size", "print", "sign", "firsts"])
 
-    sets = written(texts.mapInArrow(begin, "id long, size long, print binary, firsts array<long>"), "shingle-sets")
+    sets = written(texts.mapInArrow(begin, "id long, size long, print binary, sign binary, firsts array<long>"), "shingle-sets")
     # Equal sets are one class from here on, represented by its smallest id.
     classes = written(sets.where("size > 0 and id is not null").groupBy("size", "print").agg(F.min("id").alias("head")), "shingle-classes")
-    firsts = (sets.join(classes.select(F.col("head").alias("id"), "print"), ["id", "print"], "left_semi")
-              .select("id", "size", F.posexplode("firsts").alias("place", "gram")))
+    heads = classes.select(F.col("head").alias("id"), "print")
+    firsts = sets.join(heads, ["id", "print"], "left_semi").select("id", "size", F.posexplode("firsts").alias("place", "gram"))
     alike = Window.partitionBy("gram")
-    firsts = written(firsts.withColumn("sets", F.count("*").over(alike)).withColumn("first", F.min("id").over(alike))
-                     .where("sets > 1"), "shared-shingles")
+    shared = (firsts.withColumn("sets", F.count("*").over(alike)).withColumn("who", F.expr("bit_xor(xxhash64(id))").over(alike))
+              .where("sets > 1"))
+    # N-grams that the same sets share say the same; the first of them in the global order is enough.
+    shared = written(shared.withColumn("one", F.min("gram").over(Window.partitionBy("sets", "who"))).where("gram = one")
+                     .select("gram", "id", "size", "place", "sets"), "shared-shingles")
+
+    def test(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in column_runs(batches, ["gram"]):
+            group, passed = _signed(run.column("size"), run.column("sign")), set()
+            for i, one in enumerate(group):  # by size, so that no later set is near enough once one is too large
+                for j in range(i + 1, len(group)):
+                    if 100 * one[0] < percent * group[j][0]:
+                        break
+                    if (i not in passed or j not in passed) and may_be_similar(one, group[j], percent):
+                        passed |= {i, j}
+            if passed:
+                yield pa.RecordBatch.from_arrays([run.column("id").combine_chunks().take(pa.array(sorted(passed)))], ["id"])
+
+    signs = sets.join(heads, ["id", "print"], "left_semi").select("id", "size", "sign")
+    tested = (shared.where(F.col("sets") <= COMPARED_SETS).join(signs.drop("size"), "id").select("gram", "id", "size", "sign")
+              .repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(test, "id long"))
+    candidates = written(tested.unionByName(shared.where(F.col("sets") > COMPARED_SETS).select("id")).distinct(), "shingle-candidates")
+    firsts = written(shared.drop("sets").join(candidates, "id").withColumn("sets", F.count("*").over(alike))
+                     .withColumn("first", F.min("id").over(alike)).where("sets > 1"), "candidate-shingles")
 
     # Every set joins the tree of its rarest shared n-gram; a large group fills several trees, all with its first set.
     own = firsts.groupBy("id").agg(F.min(F.struct("gram", "sets", "first")).alias("t")).select("id", "t.*")
@@ -219,7 +275,7 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
 
     links = written(placed.join(whole, "id").repartition("gram", "tree").sortWithinPartitions("gram", "tree", "id")
                     .mapInArrow(walk, "a long, b long"), "shingle-links")
-    links = _join_remaining(links, firsts, whole, percent)
+    links = _join_remaining(links, firsts, signs.join(candidates, "id"), whole, percent)
     groups = connected_components(links)
     found = classes.join(groups, F.col("head") == F.col("node"), "left").select(
         F.col("size").alias("s"), F.col("print").alias("p"), F.coalesce("component_id", "head").alias("component"))
@@ -227,13 +283,21 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")))
 
 
-def _join_remaining(links: DataFrame, firsts: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+def _join_remaining(links: DataFrame, firsts: DataFrame, signs: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
     """Add the links between sets that no tree held together.
 
     Candidates share one of their first n-grams, have sizes that allow the similarity, and are not yet
     connected. First one set of each connected group stands for it wherever the group's n-gram occurs,
-    which joins the parts of large groups; then all pairs still apart are compared.
+    which joins the parts of large groups; then all pairs still apart are compared, by signature before
+    their whole sets are fetched.
     """
+    signs = written(signs, "signatures")
+
+    def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (_signed(batch.column(f"size_{k}"), batch.column(f"sign_{k}")) for k in "ab")
+            yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(x, y, percent) for x, y in zip(one, other)], pa.bool_()))
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -243,10 +307,14 @@ def _join_remaining(links: DataFrame, firsts: DataFrame, whole: DataFrame, perce
                 similar.append(common >= _needed(len(a), len(b), percent))
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
 
+    def with_sides(pairs: DataFrame, side: DataFrame) -> DataFrame:
+        for k in "ab":
+            pairs = pairs.join(side.select(*[F.col(c).alias(k if c == "id" else f"{c}_{k}") for c in side.columns]), k)
+        return pairs
+
     def verified(pairs: DataFrame) -> DataFrame:
-        one, other = (whole.select(F.col("id").alias(k), F.col("grams").alias(f"grams_{k}")) for k in "ab")
-        return (pairs.distinct().join(one, "a").join(other, "b").select("a", "b", "grams_a", "grams_b")
-                .mapInArrow(compare, "a long, b long"))
+        likely = written(with_sides(pairs.distinct(), signs).mapInArrow(screen, "a long, b long"), "similar-signatures")
+        return with_sides(likely, whole).select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
 
     def apart(links: DataFrame) -> DataFrame:
         """Places of the n-grams that still occur in more than one connected group."""
