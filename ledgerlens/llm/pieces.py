@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable, Iterator
 
 from tokenizers import Tokenizer
 
@@ -43,10 +44,6 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
         self.known_lengths: dict[str, int] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _pieces(self, text: str) -> list[str]:
         if not self.spaces_kept:
             return text.replace("\n", " ").split(" ")
@@ -55,53 +52,38 @@ class PieceEncoder:
             return [" " + p for p in parts[1:]]
         return [parts[0], *[" " + p for p in parts[1:]]]
 
-    def lengths(self, texts: list[str | None], frequent: dict[str, int]) -> list[int]:
-        """Number of ids of every text: pieces are looked up in ``frequent``, then in the worker's memory."""
-        if len(self.known_lengths) > 2 * REMEMBERED:
-            self.known_lengths.clear()
-        first, second, out = frequent.get, self.known_lengths, []
-        for text in texts:
-            if not text or self.special.search(text):
-                out.append(len(self._encode([text])[0]) // 4 if text else 0)
-                continue
-            parts = self._pieces(text)
-            found = list(map(first, parts))
-            if None in found:
-                rare = [p for p, n in zip(parts, found) if n is None]
-                new = list({p for p in rare if p not in second})
-                sizes = dict(zip(new, (len(e) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-                second.update((p, n) for p, n in sizes.items() if len(p) <= LONGEST)
-                total = sum(n for n in found if n is not None)
-                out.append(total + sum([sizes[p] if p in sizes else second[p] for p in rare]))
-            else:
-                out.append(sum(found))
-        return out
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers; null reads as empty."""
-        whole = {i for i, t in enumerate(texts) if t and self.special.search(t)}
-        out: list[bytes] = [b""] * len(texts)
-        for i in whole:
-            out[i] = self._encode([texts[i]])[0]
+    def _values(self, texts: list[str | None], known: dict, convert: Callable, start: dict) -> Iterator[list]:
+        """Per text, ``convert`` of the ids of its pieces. Pieces not in ``known`` are encoded together and kept there."""
         for first in range(0, len(texts), 256):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            get, new, short = self.known.get, {}, []
-            for i in range(first, min(first + 256, len(texts))):
-                if not texts[i] or i in whole:
+            if len(known) > REMEMBERED:
+                known.clear()
+                known.update(start)
+            rows, new = [], {}
+            for text in texts[first:first + 256]:
+                if not text:
+                    rows.append(([], []))
                     continue
-                parts = self._pieces(texts[i])
-                found = list(map(get, parts))
+                parts = [text] if self.special.search(text) else self._pieces(text)
+                found = list(map(known.get, parts))
                 if None in found:
-                    new.update((p, b"") for p, v in zip(parts, found) if v is None)
-                    short.append((i, parts, found))
+                    new.update((p, None) for p, v in zip(parts, found) if v is None)
+                    rows.append((parts, found))
                 else:
-                    out[i] = b"".join(found)
-            new = dict(zip(new, self._encode(list(new))))
-            self.known.update((p, v) for p, v in new.items() if len(p) <= LONGEST)
-            for i, parts, found in short:
-                out[i] = b"".join([new[p] if v is None else v for p, v in zip(parts, found)])
-        return out
+                    rows.append(([], found))
+            new = dict(zip(new, map(convert, self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False))))
+            known.update((p, v) for p, v in new.items() if len(p) <= LONGEST)
+            for parts, found in rows:
+                yield [new[p] if v is None else v for p, v in zip(parts, found)] if parts else found
+
+    def lengths(self, texts: list[str | None], frequent: dict[str, int]) -> list[int]:
+        """Number of ids of every text. ``frequent`` holds pieces whose numbers are known from the start."""
+        if not self.known_lengths:
+            self.known_lengths.update(frequent)
+        return [sum(v) for v in self._values(texts, self.known_lengths, len, frequent)]
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers; null reads as empty."""
+        return [b"".join(v) for v in self._values(texts, self.known, lambda e: array("I", e.ids).tobytes(), {})]
 
 
 def piece_encoder(spec: str, spaces_kept: bool) -> PieceEncoder:

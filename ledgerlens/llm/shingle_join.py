@@ -226,8 +226,11 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
     heads = classes.select(F.col("head").alias("id"), "print")
     firsts = sets.join(heads, ["id", "print"], "left_semi").select("id", "size", F.posexplode("firsts").alias("place", "gram"))
     alike = Window.partitionBy("gram")
+    by_size = alike.orderBy("size")
+    near = F.coalesce(F.lead("size").over(by_size) * percent <= F.col("size") * 100, F.lit(False)) | F.coalesce(
+        F.lag("size").over(by_size) * 100 >= F.col("size") * percent, F.lit(False))
     shared = (firsts.withColumn("sets", F.count("*").over(alike)).withColumn("who", F.expr("bit_xor(xxhash64(id))").over(alike))
-              .where("sets > 1"))
+              .withColumn("near", near).where("near").drop("near"))
     # N-grams that the same sets share say the same; the first of them in the global order is enough.
     shared = written(shared.withColumn("one", F.min("gram").over(Window.partitionBy("sets", "who"))).where("gram = one")
                      .select("gram", "id", "size", "place", "sets"), "shared-shingles")
