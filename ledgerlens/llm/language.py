@@ -17,7 +17,7 @@ from ledgerlens.llm.text import text_buffer
 DIMENSIONS = 4096
 LENGTHS = (1, 2, 3)
 #: Labelled documents that a model is fitted on, about, over all languages together.
-TRAINING_DOCUMENTS = 6000
+TRAINING_DOCUMENTS = 2000
 CENTROIDS = 4
 UNDETERMINED = "und"
 
