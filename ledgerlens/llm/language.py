@@ -112,11 +112,16 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     sample = (usable.where(drawn).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
               .mapInArrow(vectors, "lang string, counts binary").orderBy("lang", "counts").collect())
-    counts = np.array([np.frombuffer(r["counts"], np.uint32) for r in sample], np.float32)
+    rows = np.empty((len(sample), DIMENSIONS), np.float32)
+    for row, r in zip(rows, sample):
+        row[:] = np.frombuffer(r["counts"], np.uint32)
     langs = np.array([r["lang"] for r in sample])
-    idf = np.log((1 + len(sample)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+    idf = np.log((1 + len(sample)) / (1 + np.count_nonzero(rows, axis=0))) + 0.1
+    del sample
     model = LanguageModel([], idf.astype(np.float32), np.zeros((0, DIMENSIONS)), np.zeros(0))
-    rows, centres, accepts = model.vectors(counts), [], []
+    for at in range(0, len(rows), 256):  # in place, as the driver has little memory to spare
+        rows[at:at + 256] = model.vectors(rows[at:at + 256])
+    centres, accepts = [], []
     for lang in sorted(set(langs.tolist())):
         own = rows[langs == lang]
         found = _clusters(own, CENTROIDS)
