@@ -40,11 +40,6 @@ def money_sum(c: ColumnOrName) -> Column:
     return F.coalesce(F.sum(col(c).cast(MONEY_SUM_TYPE)), F.lit(0).cast(MONEY_SUM_TYPE)).cast("double")
 
 
-def money_sum_or_null(c: ColumnOrName) -> Column:
-    """Exact sum of a money column; NULL when there is no non-null value."""
-    return F.sum(col(c).cast(MONEY_SUM_TYPE)).cast("double")
-
-
 def month_key(c: ColumnOrName) -> Column:
     """Timestamp or date → ``yyyy-MM`` text."""
     return F.date_format(col(c), "yyyy-MM")
@@ -63,8 +58,10 @@ def clip(c: ColumnOrName, lo: float, hi: float) -> Column:
 
 def days_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
     """Whole elapsed days from ``earlier`` to ``later``, rounded down (a 26-hour gap is 1 day)."""
-    seconds = F.unix_micros(col(later).cast("timestamp")) - F.unix_micros(col(earlier).cast("timestamp"))
-    return F.floor(seconds / F.lit(86_400_000_000)).cast("bigint")
+    # Wall-clock times without a zone, so a clock change in the session's zone has no effect.
+    a, b = (col(c).cast("timestamp_ntz") for c in (later, earlier))
+    of_day = lambda t: t - t.cast("date").cast("timestamp_ntz")
+    return (F.date_diff(a.cast("date"), b.cast("date")) - (of_day(a) < of_day(b)).cast("int")).cast("bigint")
 
 
 def sigmoid(z: Column) -> Column:
@@ -79,14 +76,9 @@ def rule_score(terms: list[tuple[Column, float]], bias: float = 0.0, link: str |
     return sigmoid(z) if link == "sigmoid" else z
 
 
-def round_half_even_2(c: ColumnOrName) -> Column:
-    """Round a double to two decimals, half to even on the exact double value."""
-    return F.bround(col(c).cast("decimal(38,20)"), 2)
-
-
 def rupees(c: ColumnOrName) -> Column:
     """Money as text with thousands separators and two decimals, prefixed with the rupee sign."""
-    return F.concat(F.lit("₹"), F.format_number(round_half_even_2(c), 2))
+    return F.concat(F.lit("₹"), F.format_number(col(c).cast("double"), 2))
 
 
 @lru_cache(maxsize=1)
@@ -120,7 +112,8 @@ def round_money(c: ColumnOrName) -> Column:
 
 def zero_padded_id(prefix: str, number: ColumnOrName, width: int) -> Column:
     """Identifier such as ``CUST_0007``: a prefix and a zero-padded number."""
-    return F.concat(F.lit(prefix), F.lpad(col(number).cast("string"), width, "0"))
+    text = col(number).cast("string")
+    return F.concat(F.lit(prefix), F.lpad(text, F.greatest(F.lit(width), F.length(text)), F.lit("0")))
 
 
 def to_order_date(c: ColumnOrName) -> Column:

@@ -191,7 +191,7 @@ def roc_curve(df: DataFrame, group_by: Sequence[str], score: str = "p", label: s
     )
     origin = totals.select(
         *group_by, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
-        F.when(F.col("_N") > 0, F.lit(0.0)).alias("fpr"), F.when(F.col("_P") > 0, F.lit(0.0)).alias("tpr"),
+        F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
     )
     return origin.unionByName(points)
 
@@ -215,8 +215,20 @@ def contact_flags(df: DataFrame, threshold: float, score: str = "p") -> DataFram
     return df.withColumn("contact", F.col(score) >= F.lit(float(threshold)))
 
 
+def _newton_step(r: dict) -> dict[str, float]:
+    """Newton's step in both parameters, or in ``b`` alone where all scores are equal.
+
+    The small ridge keeps the step defined where the curve is flat; too long a step is halved later.
+    """
+    if r["least"] == r["most"]:
+        return {"da": 0.0, "db": r["gb"] / r["hbb"] if r["hbb"] > 0 else 0.0}
+    haa, hbb = r["haa"] + 1e-12, r["hbb"] + 1e-12
+    det = haa * hbb - r["hab"] ** 2
+    return {"da": (hbb * r["ga"] - r["hab"] * r["gb"]) / det, "db": (haa * r["gb"] - r["hab"] * r["ga"]) / det}
+
+
 def platt_fit(df: DataFrame, group_by: Sequence[str], score: str = "p", label: str = "label",
-              max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
+              max_iter: int = 200, tol: float = 1e-10) -> DataFrame:
     """Sigmoid calibration per group: a, b minimising the cross-entropy of σ(a·p + b).
 
     Targets are smoothed as in Platt (1999): (N₁ + 1)/(N₁ + 2) for positives and
@@ -243,30 +255,35 @@ def platt_fit(df: DataFrame, group_by: Sequence[str], score: str = "p", label: s
         *group_by, F.lit(0.0).alias("a"), F.log((F.col("n1") + 1) / (F.col("n0") + 1)).alias("b"),
         (F.col("n1") + F.col("n0")).cast("bigint").alias("n"),
     )
-    rows_p = params.collect()
-    schema = params.schema
+    best: dict[tuple, dict] = {}
+    trial = [r.asDict() for r in params.collect()]
     for _ in range(max_iter):
-        current = spark.createDataFrame(rows_p, schema)
+        if not trial:
+            break
+        current = spark.createDataFrame([tuple(r[c] for c in params.columns) for r in trial], params.schema)
         z = F.col("a") * F.col("x") + F.col("b")
-        q = sigmoid(z)
-        step = data.join(F.broadcast(current), list(group_by)).groupBy(*group_by).agg(
+        q, w = sigmoid(z), F.col("w")
+        measured = data.join(current, list(group_by)).groupBy(*group_by).agg(
             F.first("a").alias("a"), F.first("b").alias("b"), F.first("n").alias("n"),
-            F.sum(F.col("w") * (q - F.col("t")) * F.col("x")).alias("ga"),
-            F.sum(F.col("w") * (q - F.col("t"))).alias("gb"),
-            F.sum(F.col("w") * q * (1 - q) * F.col("x") * F.col("x")).alias("haa"),
-            F.sum(F.col("w") * q * (1 - q) * F.col("x")).alias("hab"),
-            F.sum(F.col("w") * q * (1 - q)).alias("hbb"),
-        )
-        det = F.col("haa") * F.col("hbb") - F.col("hab") * F.col("hab")
-        da = F.when(det > 0, (F.col("hbb") * F.col("ga") - F.col("hab") * F.col("gb")) / det).otherwise(0.0)
-        db = F.when(det > 0, (F.col("haa") * F.col("gb") - F.col("hab") * F.col("ga")) / det).otherwise(
-            F.when(F.col("hbb") > 0, F.col("gb") / F.col("hbb")).otherwise(0.0))
-        updated = step.select(*group_by, (F.col("a") - da).alias("a"), (F.col("b") - db).alias("b"), "n",
-                              F.greatest(F.abs(da), F.abs(db)).alias("_step"))
-        collected = updated.collect()
-        rows_p = [tuple(r[c] for c in schema.names) for r in collected]
-        if not collected or max(r["_step"] for r in collected) < tol:
-            break
+            F.min("x").alias("least"), F.max("x").alias("most"),
+            F.sum(w * (F.log1p(F.exp(-F.abs(z))) + F.greatest(z, F.lit(0.0)) - F.col("t") * z)).alias("loss"),
+            F.sum(w * (q - F.col("t")) * F.col("x")).alias("ga"), F.sum(w * (q - F.col("t"))).alias("gb"),
+            F.sum(w * q * (1 - q) * F.col("x") * F.col("x")).alias("haa"),
+            F.sum(w * q * (1 - q) * F.col("x")).alias("hab"), F.sum(w * q * (1 - q)).alias("hbb"),
+        ).collect()
+        trial = []
+        for row in measured:
+            key, r = tuple(row[g] for g in group_by), row.asDict()
+            kept = best.get(key)
+            if kept and r["loss"] > kept["loss"] + 1e-12 * abs(kept["loss"]):
+                kept["da"], kept["db"] = kept["da"] / 2, kept["db"] / 2  # the step went too far: halve it
+            else:
+                kept = best[key] = {**r, **_newton_step(r)}
+            if max(abs(kept["da"]), abs(kept["db"])) >= tol * max(1.0, abs(kept["a"]), abs(kept["b"])):
+                trial.append({**kept, "a": kept["a"] - kept["da"], "b": kept["b"] - kept["db"]})
+    if trial:
+        raise ArithmeticError(f"the calibration of {len(trial)} groups did not converge in {max_iter} steps")
+    rows_p, schema = [tuple(r[c] for c in params.columns) for r in best.values()], params.schema
     data.unpersist()
     return spark.createDataFrame(rows_p, schema).select(*group_by, "a", "b", "n")
 

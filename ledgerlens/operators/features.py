@@ -252,12 +252,12 @@ def stratified_folds(df: DataFrame, label: str = "label", key: str = "customerID
 
 
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """Balanced weights n ÷ (classes × class count), one row per label present."""
+    """Balanced weights n ÷ (2 × class count) of a two-class label, one row per label present."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    totals = counts.agg(F.sum("count").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    totals = counts.agg(F.sum("count").alias("_n"))
     return counts.crossJoin(F.broadcast(totals)).select(
         F.col(label).cast("int").alias(label), "count",
-        (F.col("_n") / (F.col("_k") * F.col("count"))).alias("weight"),
+        (F.col("_n") / (2 * F.col("count"))).alias("weight"),
     )
 
 

@@ -24,16 +24,16 @@ LOWEST_GRADE = "F"
 
 # The message shown with each grade, and with each kind of invalid mark.
 GRADE_MESSAGES = {
-    "A+": "🌟 Outstanding performance! Keep shining!",
-    "A": "💪 Great job! You’re doing amazing.",
-    "B": "👍 Good effort! Keep working hard.",
-    "C": "🙂 Not bad! You can do even better next time.",
-    "D": "💡 You passed! Try to push yourself a little more.",
-    "F": "💔 Don’t give up! Every failure is a step to success.",
+    "A+": "Excellent: among the best marks.",
+    "A": "Very good: the subject is well understood.",
+    "B": "Good: a solid result with a few gaps.",
+    "C": "Fair: some topics need another look.",
+    "D": "Passed: more practice will help.",
+    "F": "Not passed: plan a repeat with your teacher.",
 }
 STATUS_MESSAGES = {
-    "out_of_range": "❌ Please enter a valid mark between 0 and 100.",
-    "not_a_number": "⚠️ Invalid input! Please enter a number.",
+    "out_of_range": "A mark lies between 0 and 100.",
+    "not_a_number": "A mark is a number, such as 72.5.",
 }
 
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"

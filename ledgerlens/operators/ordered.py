@@ -1,30 +1,22 @@
 """Distributed running sums, global row numbers and row-based moving averages.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one task.
-These operators compute the same results without that bottleneck:
-
-1. range-partition the rows on the sort key and sort each partition;
-2. one Arrow batch pass per partition (``mapInPandas``) computes running sums
-   local to the partition;
-3. the partition totals — one row per partition and group, a table bounded by
-   the number of partitions times the groups that span them — are turned into
-   offsets with a small window and joined back.
-
-The input is first written once as a table in the session's checkpoint
-folder, which cuts the lineage (range sampling, the Arrow pass and the offsets
-all read that table instead of recomputing the input) and gives an exact row
-count from the file footers. Inputs of at most ``SINGLE_TASK_ROWS`` rows — a
-checked bound — use an ordinary window instead, which needs no Python pass.
-The locally summed rows of the distributed path are also written before the
-offsets are derived, so the partition numbers used by steps 2 and 3 are the
-same physical partitions even if an executor is lost and work is recomputed.
+These operators compute the same results without that bottleneck, at any size:
+
+1. range-partition the rows on the sort key and store them with the number of
+   their partition;
+2. sum within each partition with an ordinary window;
+3. turn the partition totals (one row per partition and group) into offsets and
+   join them back.
+
+The rows are written to the session's checkpoint folder, so all steps read the
+same partitions even if an executor is lost and work is repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +24,8 @@ from pyspark.sql import types as T
 from ledgerlens.session import work_dir
 
 _PID = "_part_id"
-# Largest input ranked with a plain window (one task per group); larger inputs are range-partitioned.
-SINGLE_TASK_ROWS = 2_000_000
+# Rows whose moving averages one task computes.
+_BLOCK_ROWS = 100_000
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -62,98 +54,31 @@ def running_sums(
     """Add inclusive running sums of ``values`` in ``order_by`` order, restarting per ``group_by``.
 
     ``order_by`` must be a total order within each group (add a unique key as the last
-    tie-break) for the result to be deterministic. The summed values are cast to
-    ``bigint`` when integral, otherwise to ``double``.
+    tie-break) for the result to be deterministic. Missing values count as 0. The sums are
+    ``bigint`` for integral values, otherwise ``double``.
     """
-    group_by = list(group_by)
-    value_cols = {}
     base = df
     for name, expr in values.items():
-        tmp = f"_v_{name}"
-        value_cols[name] = tmp
-        base = base.withColumn(tmp, F.col(expr) if isinstance(expr, str) else expr)
+        base = base.withColumn(f"_v_{name}", F.col(expr) if isinstance(expr, str) else expr)
+        kind = "bigint" if isinstance(base.schema[f"_v_{name}"].dataType, (T.IntegralType, T.BooleanType)) else "double"
+        base = base.withColumn(f"_v_{name}", F.coalesce(F.col(f"_v_{name}").cast(kind), F.lit(0).cast(kind)))
     base = materialize(base, "ranked-input")
-    sort_cols = [F.col(g).asc_nulls_last() for g in group_by] + _sort_columns(order_by)
-    if num_partitions is None and base.count() <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*group_by).orderBy(*_sort_columns(order_by)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        out = base
-        for name, tmp in value_cols.items():
-            dtype = base.schema[tmp].dataType
-            integral = isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType))
-            total = F.coalesce(F.sum(F.col(tmp).cast("bigint" if integral else "double")).over(w), F.lit(0))
-            out = out.withColumn(name, total.cast("bigint" if integral else "double"))
-        return out.drop(*value_cols.values())
-    n = num_partitions or _default_partitions(df)
-    ranged = base.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-    ranged = ranged.withColumn(_PID, F.spark_partition_id())
-
-    out_fields = list(ranged.schema.fields)
-    local_names = {}
-    for name, tmp in value_cols.items():
-        dtype = ranged.schema[tmp].dataType
-        integral = isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.BooleanType))
-        local = f"_local_{name}"
-        local_names[name] = (tmp, local, integral)
-        out_fields.append(T.StructField(local, T.LongType() if integral else T.DoubleType(), True))
-    out_schema = T.StructType(out_fields)
-    specs = list(local_names.values())
-
-    def local_sums(batches):
-        carry_key = None
-        carry = None
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(**{local: pd.Series(dtype="int64" if integral else "float64")
-                                    for _, local, integral in specs})
-                continue
-            vals = pd.DataFrame({
-                tmp: (pdf[tmp].fillna(0).astype("int64") if integral else pdf[tmp].astype("float64").fillna(0.0))
-                for tmp, _, integral in specs
-            })
-            if group_by:
-                keys = pdf[group_by].astype(object).where(pdf[group_by].notna(), None)
-                key_tuples = list(keys.itertuples(index=False, name=None))
-                codes = pd.factorize(pd.Series(key_tuples, dtype=object))[0]
-                sums = vals.groupby(codes, sort=False).cumsum()
-                first_key, last_key = key_tuples[0], key_tuples[-1]
-                first_mask = codes == codes[0]
-            else:
-                sums = vals.cumsum()
-                first_key = last_key = ()
-                first_mask = slice(None)
-            if carry is not None and carry_key == first_key:
-                for tmp, _, _ in specs:
-                    sums.loc[first_mask, tmp] = sums.loc[first_mask, tmp] + carry[tmp]
-            last_row = sums.iloc[-1]
-            carry = {tmp: last_row[tmp] for tmp, _, _ in specs}
-            carry_key = last_key
-            result = pdf.copy()
-            for tmp, local, integral in specs:
-                result[local] = sums[tmp].astype("int64" if integral else "float64").values
-            yield result
-
-    local = materialize(ranged.mapInPandas(local_sums, out_schema), "ranked-local")
-
-    totals = local.groupBy(_PID, *group_by).agg(
-        *[F.max(F.col(loc)).alias(f"_tot_{name}") for name, (_, loc, _) in local_names.items()]
-    )
-    w = Window.partitionBy(*group_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    order = _sort_columns(order_by)
+    ranged = base.repartitionByRange(num_partitions or _default_partitions(df), *[F.col(g).asc_nulls_last() for g in group_by], *order)
+    placed = materialize(ranged.withColumn(_PID, F.spark_partition_id()), "ranked-rows")
+
+    before = Window.partitionBy(*group_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy(_PID, *group_by).agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
     offsets = totals.select(
-        F.col(_PID).alias("_o_pid"),
-        *[F.col(g).alias(f"_o_{g}") for g in group_by],
-        *[F.coalesce(F.sum(f"_tot_{name}").over(w), F.lit(0)).alias(f"_off_{name}") for name in local_names],
-    )
-    cond = local[_PID] == offsets["_o_pid"]
+        F.col(_PID).alias("_o_pid"), *[F.col(g).alias(f"_o_{g}") for g in group_by],
+        *[F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)).alias(f"_off_{name}") for name in values])
+    upto = Window.partitionBy(_PID, *group_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = placed.select("*", *[F.sum(f"_v_{name}").over(upto).alias(f"_l_{name}") for name in values])
+    same = F.col(_PID) == F.col("_o_pid")
     for g in group_by:
-        cond = cond & local[g].eqNullSafe(offsets[f"_o_{g}"])
-    result = local.join(offsets, cond, "inner")
-    for name, (tmp, loc, integral) in local_names.items():
-        total = F.col(loc) + F.col(f"_off_{name}")
-        result = result.withColumn(name, total.cast("bigint") if integral else total.cast("double"))
-    drop = [_PID, "_o_pid", *[f"_o_{g}" for g in group_by], *[t for t, _, _ in specs],
-            *[loc for _, loc, _ in specs], *[f"_off_{n}" for n in local_names]]
-    return result.drop(*drop)
+        same = same & local[g].eqNullSafe(offsets[f"_o_{g}"])
+    sums = [(F.col(f"_l_{name}") + F.col(f"_off_{name}")).alias(name) for name in values]
+    return local.join(offsets, same).select(*[c for c in df.columns if c not in values], *sums)
 
 
 def row_numbers(
@@ -177,28 +102,16 @@ def moving_average_rows(
 ) -> DataFrame:
     """Mean of ``value_col`` over each row and up to ``rows - 1`` preceding rows.
 
-    Rows are numbered with :func:`row_numbers`; each row then contributes its value
-    to itself and the next ``rows - 1`` row numbers, and a grouped sum gives the
-    window means. The value is summed as an exact decimal, so the mean does not
-    depend on the order of the additions.
+    Rows are numbered with :func:`row_numbers` and averaged in blocks of consecutive
+    numbers; each block also gets the last ``rows - 1`` rows of the one before it. The
+    value is summed as an exact decimal, so the mean does not depend on the order of
+    the additions.
     """
-    group_by = list(group_by)
-    base = materialize(df, "moving-average-input")
+    numbered = row_numbers(df, [order_col], "_rn", group_by)
+    block = F.floor(F.col("_rn") / _BLOCK_ROWS)
+    reach = F.floor((F.col("_rn") + (rows - 1)) / _BLOCK_ROWS)
+    spread = numbered.withColumn("_own", block).withColumn("_block", F.explode(F.sequence(block, reach)))
+    w = Window.partitionBy(*group_by, "_block").orderBy("_rn").rowsBetween(-(rows - 1), 0)
     value = F.col(value_col).cast("decimal(38,6)")
-    if base.count() <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*group_by).orderBy(F.col(order_col).asc_nulls_last()).rowsBetween(-(rows - 1), 0)
-        return base.withColumn(name, F.sum(value).over(w).cast("double") / F.count(value).over(w))
-    numbered = row_numbers(base, [order_col], "_rn", group_by, num_partitions=_default_partitions(base))
-    contributions = numbered.select(
-        *group_by,
-        F.explode(F.sequence(F.col("_rn"), F.col("_rn") + F.lit(rows - 1))).alias("_target"),
-        value.alias("_v"),
-    )
-    means = contributions.groupBy(*group_by, "_target").agg(
-        (F.sum("_v").cast("double") / F.count("_v")).alias(name)
-    ).select(*[F.col(g).alias(f"_m_{g}") for g in group_by], "_target", name)
-    cond = numbered["_rn"] == means["_target"]
-    for g in group_by:
-        cond = cond & numbered[g].eqNullSafe(means[f"_m_{g}"])
-    out = numbered.join(means, cond, "left")
-    return out.drop("_rn", "_target", *[f"_m_{g}" for g in group_by])
+    mean = F.sum(value).over(w).cast("double") / F.count(value).over(w)
+    return spread.withColumn(name, mean).where("_own = _block").drop("_rn", "_own", "_block")

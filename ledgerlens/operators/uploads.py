@@ -28,10 +28,10 @@ TYPED_COLUMNS = ["order_date", "quantity", "unit_price"]
 
 # One field and its terminating comma (a comma is appended to every line):
 # a quoted field, an unquoted field that does not start with a quote, or an empty field.
-_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|),'
-_DATE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-_INTEGER = r"^[+-]?\d+$"
-_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|),'
+_DATE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+_INTEGER = r"^[+-]?\d+\z"
+_DECIMAL = r"^[+-]?\d+(\.\d+)?\z"
 _BLANK = r"(?U)^\s*$"
 
 
@@ -52,10 +52,7 @@ def unquote(field: Column) -> Column:
 
 def parse_order_date(text: Column) -> Column:
     """A real calendar date ``yyyy-MM-dd``, optionally with a valid ``HH:mm:ss``; else NULL."""
-    with_time = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    date_only = F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))
-    parsed = F.when(F.length(text) > 10, with_time).otherwise(date_only)
-    return F.when(text.rlike(_DATE), parsed).cast("timestamp_ntz")
+    return F.when(text.rlike(_DATE), text.try_cast("timestamp_ntz"))
 
 
 def parse_quantity(text: Column) -> Column:

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ledgerlens.operators import sales as S
 from ledgerlens.operators import uploads as U
@@ -38,11 +39,12 @@ def ingest_uploads(uploads: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     heads = U.headers(uploads)
     classified = U.data_lines(uploads, heads)
     paths = {"lines": log.version_path(version, "lines"), "quarantine": log.version_path(version, "quarantine")}
-    U.typed_lines(classified).write.partitionBy("upload_id").parquet(paths["lines"])
-    U.quarantined_lines(classified).write.partitionBy("upload_id").parquet(paths["quarantine"])
+    typed, held_back = U.typed_lines(classified), U.quarantined_lines(classified)
+    typed.write.parquet(paths["lines"])
+    held_back.write.parquet(paths["quarantine"])
     log.commit(version, version, None, paths)
-    lines = spark.read.parquet(paths["lines"]).select(*TYPED_COLUMNS)
-    quarantine = spark.read.parquet(paths["quarantine"]).select("upload_id", "line_no", "reason")
+    lines = spark.read.schema(typed.schema).parquet(paths["lines"]).select(*TYPED_COLUMNS)
+    quarantine = spark.read.schema(held_back.schema).parquet(paths["quarantine"]).select("upload_id", "line_no", "reason")
     return lines, quarantine
 
 
@@ -86,7 +88,9 @@ def csv_sales_report(spark: SparkSession, folder: str) -> DataFrame:
 def _latest_pointer(spark: SparkSession, store: str) -> DataFrame | None:
     try:
         pointers = spark.read.json(f"{store}/_pointers")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return pointers.orderBy(F.col("version").desc()).limit(1)
 

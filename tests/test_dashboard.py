@@ -39,7 +39,7 @@ def test_view_matches_sql(spark, request, which, query, sql):
     assert_same(query(spark, folder), folder, sql)
 
 
-def test_distributed_ranking_matches_window(spark):
+def test_distributed_ranking_matches_window(spark, monkeypatch):
     """The range-partitioned path gives the same running sums and moving means as a plain window."""
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -55,15 +55,21 @@ def test_distributed_ranking_matches_window(spark):
     got = {(r["g"], r["k"]): (r["s"], round(r["t"], 9)) for r in forced.collect()}
     want = {(r["g"], r["k"]): (r["s"], round(r["t"], 9)) for r in exp.collect()}
     assert got == want
-    old = O.SINGLE_TASK_ROWS
-    O.SINGLE_TASK_ROWS = 10
-    try:
-        dist = O.moving_average_rows(df, "k", "x", 7, "ma", ["g"])
-        got = {(r["g"], r["k"]): round(r["ma"], 9) for r in dist.collect()}
-    finally:
-        O.SINGLE_TASK_ROWS = old
-    small = O.moving_average_rows(df, "k", "x", 7, "ma", ["g"])
-    assert got == {(r["g"], r["k"]): round(r["ma"], 9) for r in small.collect()}
+    w = Window.partitionBy("g").orderBy("k").rowsBetween(-6, 0)
+    want = {(r["g"], r["k"]): round(r["ma"], 9) for r in df.withColumn("ma", F.avg("x").over(w)).collect()}
+    for block in (O._BLOCK_ROWS, 100):
+        monkeypatch.setattr(O, "_BLOCK_ROWS", block)
+        assert {(r["g"], r["k"]): round(r["ma"], 9) for r in O.moving_average_rows(df, "k", "x", 7, "ma", ["g"]).collect()} == want
+
+
+def test_running_sums_of_negative_and_missing_values(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import ordered as O
+
+    df = spark.range(100).select("id", F.when(F.col("id") != 50, -1).alias("v"))
+    got = {r["id"]: r["s"] for r in O.running_sums(df, ["id"], {"s": "v"}, num_partitions=4).collect()}
+    assert got == {i: -(i + 1) if i < 50 else -i for i in range(100)}
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
