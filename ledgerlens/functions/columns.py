@@ -82,7 +82,7 @@ def rupees(c: ColumnOrName) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _unicode_digit_table() -> tuple[str, str]:
+def unicode_digit_table() -> tuple[str, str]:
     """Every Unicode decimal digit other than 0-9, and its ASCII digit, built from the Unicode tables."""
     src, dst = [], []
     for code in range(0x80, 0x110000):
@@ -96,7 +96,7 @@ def _unicode_digit_table() -> tuple[str, str]:
 
 def ascii_digits(c: ColumnOrName) -> Column:
     """Replace Unicode decimal digits (fullwidth and other scripts) by their ASCII digits."""
-    src, dst = _unicode_digit_table()
+    src, dst = unicode_digit_table()
     return F.translate(col(c), src, dst)
 
 

@@ -317,3 +317,30 @@ def calibration_curve(df: DataFrame, group_by: Sequence[str], score: str = "p",
         ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"), "n", "mean_score", "churn_share",
         (F.col("churn_share") - F.col("mean_score")).alias("gap"),
     )
+
+
+def contact_profit_curve(df: DataFrame, group_by: Sequence[str], cost: float, gain: float, score: str = "p",
+                         label: str = "label") -> DataFrame:
+    """Net gain of contacting everyone at or above each score; ``best`` marks the most profitable one per group.
+
+    Scores are counted per distinct value first, so ties and large groups cost one row each.
+    """
+    rows = scored_rows(df, score, label).where(~F.isnan(score))
+    counts = rows.groupBy(*group_by, F.col(score).alias("threshold")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_churners"))
+    curve = running_sums(counts, [F.col("threshold").desc()], {"contacted": "_n", "churners": "_churners"}, group_by)
+    net = (F.col("churners") * F.lit(gain) - F.col("contacted") * F.lit(cost)).cast("bigint")
+    curve = curve.select(*group_by, "threshold", "contacted", "churners", net.alias("net_gain"))
+    top = curve.groupBy(*[F.col(g).alias(f"_{g}") for g in group_by]).agg(F.max(F.struct("net_gain", "threshold")).alias("_top"))
+    same = F.lit(True)
+    for g in group_by:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    best = F.struct("net_gain", "threshold") == F.col("_top")
+    return curve.join(top, same).select(*group_by, "threshold", "contacted", "churners", "net_gain", best.alias("best"))
+
+
+def newest_scores(df: DataFrame, key: str, score: str = "p") -> DataFrame:
+    """The latest usable score of every ``key``, ties going to the greatest ``score_id``."""
+    latest = F.max(F.struct("scored_at", "score_id", "model_version", score)).alias("_s")
+    usable = df.where(F.col(score).isNotNull() & ~F.isnan(score))
+    return usable.groupBy(key).agg(latest).select(key, "_s.model_version", f"_s.{score}")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import ascii_digits, col, strip_whitespace
+from ledgerlens.operators.ordered import running_sums
 
 OK = "ok"
 OUT_OF_RANGE = "out_of_range"
@@ -81,3 +82,26 @@ def grade_distribution(graded: DataFrame, by: str = "subject") -> DataFrame:
     """Count per group and outcome, the outcome being the grade for valid marks, else the status."""
     outcome = F.coalesce(F.col("grade"), F.col("status"))
     return graded.groupBy(by, outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("count"))
+
+
+def final_marks(marks: DataFrame) -> DataFrame:
+    """Per student and subject: the valid mark entered last, and how many entries there were and were invalid."""
+    status, value = parse_mark("raw")
+    entries = marks.select("student_id", "subject", "entered_at", "entry_id", status.alias("status"), value.alias("mark"))
+    valid = F.col("status") == OK
+    return entries.groupBy("student_id", "subject").agg(
+        F.max(F.when(valid, F.struct("entered_at", "entry_id", "mark")))["mark"].alias("mark"),
+        F.count(F.lit(1)).alias("entries"), F.count_if(~valid).alias("invalid_entries"))
+
+
+def with_position(final: DataFrame) -> DataFrame:
+    """Add the grade and the place within the subject: 1 + the number of students with a higher mark.
+
+    Students are counted per mark before marks are ordered, so a subject that everyone takes is
+    no larger than its different marks.
+    """
+    counts = final.where("mark IS NOT NULL").groupBy("subject", "mark").agg(F.count(F.lit(1)).alias("_n"))
+    upto = running_sums(counts, [F.col("mark").desc()], {"_upto": "_n"}, ["subject"])
+    places = upto.select("subject", "mark", (F.col("_upto") - F.col("_n") + 1).alias("position"))
+    return final.join(places, ["subject", "mark"], "left").select(
+        "student_id", "subject", "mark", grade(F.col("mark")).alias("grade"), "position", "entries", "invalid_entries")

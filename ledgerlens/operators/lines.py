@@ -8,7 +8,7 @@ corrected quantity under the same ``line_id``. The current state holds, per
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,3 +49,15 @@ def current_sales(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Current lines with ``columns`` (revenue excluded) plus their ``revenue``."""
     cols = list(dict.fromkeys([*columns, "quantity", "unit_price"]))
     return with_revenue(current_lines(feed, cols)).select(*columns, "revenue")
+
+
+def matching_sales(feed: DataFrame, columns: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """:func:`current_sales` reduced by the filter ``keep``, whose columns must be among ``columns``.
+
+    A correction can change whether a line matches, so the filter holds for the latest version.
+    Only lines with some matching version can qualify, though: those are found first, with the
+    filter in the Parquet scan, and only their versions are shuffled and compared.
+    """
+    some = keep(feed)
+    versions = feed if some is feed else feed.join(some.select("line_id"), "line_id", "left_semi")
+    return keep(current_sales(versions, columns))

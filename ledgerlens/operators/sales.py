@@ -217,12 +217,17 @@ def modal_value(lines: DataFrame, key: str, column: str, name: str | None = None
 
 def segment_breakdown(lines: DataFrame) -> DataFrame:
     """Revenue and distinct customers per (region, segment, category) leaf."""
-    return segment_hierarchy(lines).where(F.col("level") == 3).drop("level")
+    keys = ["region", "segment", "category"]
+    return lines.withColumn("category", first_token("product_name")).dropna(subset=keys).groupBy(*keys).agg(
+        money_sum("revenue").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
 
 
 def top_customers(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` customer names with the most revenue (ties by name)."""
-    return customer_revenue_ranking(lines).where(F.col("rank") <= n)
+    totals = lines.where(F.col("customer_name").isNotNull()).groupBy("customer_name").agg(
+        money_sum("revenue").alias("revenue"))
+    order = [F.col("revenue").desc(), F.col("customer_name").asc()]
+    return totals.orderBy(*order).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def segment_hierarchy(lines: DataFrame) -> DataFrame:
@@ -260,19 +265,23 @@ def customer_orders(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame
     )
 
 
-def rfm_from_customer_orders(per_customer: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+def rfm_from_customer_orders(per_customer: DataFrame, group_by: Sequence[str] = (), reference_date=None) -> DataFrame:
     """Recency from a :func:`customer_orders` table; its null-customer rows are dropped.
 
     The anchor is the group's latest order date plus one day, so recency is at
     least 1; it is whole elapsed days, rounded down. The anchor is a second,
     narrow aggregation over the per-customer table: written once (see the
-    dashboard jobs), that table is read twice instead of the lines.
+    dashboard jobs), that table is read twice instead of the lines. A ``reference_date``
+    takes the anchor's place; recency is then negative for customers who ordered after it.
     """
     group_by = list(group_by)
-    anchors = per_customer.groupBy(*group_by).agg(
-        (F.max("last_order") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
     customers = per_customer.where(F.col("customer_id").isNotNull())
-    joined = customers.join(anchors, on=group_by, how="left") if group_by else customers.crossJoin(F.broadcast(anchors))
+    if reference_date is not None:
+        joined = customers.withColumn("_anchor", _as_midnight(reference_date))
+    else:
+        anchors = per_customer.groupBy(*group_by).agg(
+            (F.max("last_order") + F.expr("INTERVAL 1 DAY")).alias("_anchor"))
+        joined = customers.join(anchors, on=group_by, how="left") if group_by else customers.crossJoin(F.broadcast(anchors))
     return joined.select(
         *group_by, "customer_id", "last_order",
         days_between("_anchor", "last_order").alias("recency"),
@@ -352,7 +361,7 @@ def lines_by_date(lines: DataFrame) -> DataFrame:
 
 
 def scatter_points(lines: DataFrame, *columns: str) -> DataFrame:
-    """Point table for a scatter plot: rows where every plotted axis is present."""
+    """Point table for a scatter plot: the plotted columns of every row."""
     return lines.select(*columns)
 
 
@@ -377,3 +386,71 @@ def enrich_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     joined = lines.join(cat, lines["product_id"].eqNullSafe(cat["_cat_id"]), "left")
     return joined.select("line_id", "product_id", "product_name", "catalog_name", "list_price")
+
+
+# ---------------------------------------------------------------- customers and baskets over time
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: customers active again, their share and revenue.
+
+    Lines are first reduced to one row per customer and month, so a customer with very many
+    lines costs no more than one with a few.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).groupBy(
+        "customer_id", month.alias("month")).agg(money_sum("revenue").alias("revenue"))
+    started = monthly.withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+    offset = (F.year("month") - F.year("first")) * 12 + F.month("month") - F.month("first")
+    cells = started.groupBy(month_key("first").alias("cohort"), offset.cast("int").alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("active"), money_sum("revenue").alias("revenue"))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort", "month_offset", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
+def baskets(lines: DataFrame) -> DataFrame:
+    """The different products of every order that has any."""
+    return lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products")).where(F.size("products") > 0)
+
+
+def bought_together(orders: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products most often in the same basket as each product, with confidence and lift.
+
+    ``orders`` is a :func:`baskets` table. An order has few lines, so the pairs of a basket are
+    few; they are counted before they meet the others of their product.
+    """
+    pairs = orders.select(F.explode("products").alias("product_id"), "products").select(
+        "product_id", F.explode("products").alias("companion_id"))
+    counted = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("together"))
+    holding = orders.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("held"))
+    best = Window.partitionBy("product_id").orderBy(F.col("together").desc(), "companion_id")
+    top = counted.where("product_id <> companion_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    other = holding.select(F.col("product_id").alias("companion_id"), F.col("held").alias("companion_held"))
+    confidence = F.col("together") / F.col("held")
+    return (top.join(holding, "product_id").join(other, "companion_id")
+            .crossJoin(F.broadcast(orders.agg(F.count(F.lit(1)).alias("orders"))))
+            .select("product_id", "rank", "companion_id", "together", confidence.alias("confidence"),
+                    (confidence / (F.col("companion_held") / F.col("orders"))).alias("lift")))
+
+
+def revenue_restatement(feed: DataFrame) -> DataFrame:
+    """Each month's revenue as known when the month ended and as known now, with what arrived late.
+
+    ``feed`` holds all versions of the lines with their ``revenue``. A version counted at the
+    end of its month if it had arrived by then and its successor had not. One pass over the
+    versions of each line answers that, whatever the number of months.
+    """
+    versions = Window.partitionBy("line_id").orderBy("ingested_at")
+    known = feed.select(
+        "revenue", "ingested_at", F.trunc("order_date", "month").alias("first_day"),
+        F.lead("ingested_at").over(versions).alias("replaced_at"), F.first("ingested_at").over(versions).alias("arrived_at"),
+    ).where("first_day IS NOT NULL AND (replaced_at IS NULL OR replaced_at > ingested_at)")
+    close = F.add_months("first_day", 1).cast("timestamp_ntz")
+    now = F.col("replaced_at").isNull()
+    at_close = (F.col("ingested_at") < close) & (now | (F.col("replaced_at") >= close))
+    late = now & (F.col("arrived_at") >= close)
+    return known.where(now | at_close).groupBy(month_key("first_day").alias("month")).agg(
+        money_sum(F.when(at_close, F.col("revenue"))).alias("revenue_at_close"),
+        money_sum(F.when(now, F.col("revenue"))).alias("revenue_now"),
+        F.count_if(late).alias("late_lines"),
+        money_sum(F.when(late, F.col("revenue"))).alias("late_revenue"))

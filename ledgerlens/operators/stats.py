@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import missing_to_null
-from ledgerlens.operators.ordered import row_numbers
+from ledgerlens.operators.ordered import running_sums
 
 
 def long_format(df: DataFrame, columns: Sequence[str], name: str = "column_name",
@@ -31,11 +31,14 @@ def exact_quantiles(long_df: DataFrame, qs: Sequence[float], group: str = "colum
                     value: str = "value", prefix: str = "q") -> DataFrame:
     """Linearly interpolated quantiles per group: quantile q sits at position q × (n − 1).
 
-    The values are ranked with a distributed sort (no task holds a whole group),
-    then only the two order statistics around each position are picked out.
+    Equal values are counted first and only the running counts of the distinct values are
+    formed, so a value that most rows share weighs no more than any other. ``group`` has few
+    values (column names): the wanted positions, a few per group, are broadcast.
     """
     values = long_df.select(group, value).where(F.col(value).isNotNull())
-    counts = values.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    upto = running_sums(distinct, [F.col(value).asc()], {"_upto": "_c"}, [group])
+    counts = upto.groupBy(group).agg(F.max("_upto").alias("_n"))
     wanted = counts.select(
         group, "_n",
         F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("_q"),
@@ -44,9 +47,9 @@ def exact_quantiles(long_df: DataFrame, qs: Sequence[float], group: str = "colum
         (F.floor("_h") + 1).cast("bigint").alias("_lo"),
         (F.ceil("_h") + 1).cast("bigint").alias("_hi"),
     )
-    positions = wanted.select(group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    ranked = row_numbers(values, [F.col(value).asc()], "_pos", [group])
-    picked = ranked.join(positions, [group, "_pos"], "left_semi").select(group, "_pos", F.col(value).alias("_v"))
+    positions = wanted.select(F.col(group).alias("_g"), F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
+    holds = (F.col(group) == F.col("_g")) & (F.col("_pos") <= F.col("_upto")) & (F.col("_pos") > F.col("_upto") - F.col("_c"))
+    picked = upto.join(F.broadcast(positions), holds).select(group, "_pos", F.col(value).alias("_v"))
     lo = picked.select(group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = picked.select(group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
     interp = (

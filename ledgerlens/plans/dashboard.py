@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_key
 from ledgerlens.operators import sales as S
-from ledgerlens.operators.lines import LINE_COLUMNS, current_lines, current_sales
+from ledgerlens.operators.lines import LINE_COLUMNS, current_lines, current_sales, matching_sales
 from ledgerlens.operators.ordered import materialize
-from ledgerlens.sources.tables import read_table
+from ledgerlens.session import work_dir
+from ledgerlens.sources.tables import read_table, write_tables
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,16 +41,15 @@ MONEY_SQL = "CAST(coalesce(sum(CAST(revenue AS DECIMAL(38, 6))), 0) AS DOUBLE)"
 
 # ---------------------------------------------------------------- sales trend
 
-def sales_trend_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily revenue, distinct orders and 7-row moving average over all current lines."""
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date"])
-    return S.sales_trend(lines)
-
+def sales_trend_view(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Daily revenue, distinct orders and 7-row moving average over all current lines.
 
-def sales_trend_report(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The trend view together with its KPI row (null-date lines included in the KPIs)."""
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date"])
-    return S.sales_trend(lines), S.sales_kpis(lines)
+    The KPI row above the chart, which also counts lines without a date, is written as table
+    ``kpis`` to the folder ``report`` (a new one under the checkpoint folder by default).
+    """
+    lines = materialize(current_sales(_feed(spark, folder), ["order_id", "order_date"]), "sales")
+    write_tables({"kpis": S.sales_kpis(lines)}, report or work_dir(spark, "sales-trend"))
+    return S.sales_trend(lines)
 
 
 SALES_TREND_VIEW_SQL = "WITH " + CURRENT_SALES_SQL + f""",
@@ -124,8 +124,8 @@ def filter_sales(spark: SparkSession, folder: str, start="2024-03-01", end="2024
                  region="North", segment="ALL") -> DataFrame:
     """Current lines matching the dashboard filters, with revenue."""
     cols = [c for c in LINE_COLUMNS if c not in ("customer_name", "ingested_at")]
-    lines = current_sales(_feed(spark, folder), cols)
-    return S.filter_sales(lines, start, end, list(products) if products else None, region, segment)
+    return matching_sales(_feed(spark, folder), cols,
+                          lambda lines: S.filter_sales(lines, start, end, products, region, segment))
 
 
 FILTER_SALES_SQL = "WITH " + CURRENT_SALES_SQL + """
@@ -354,20 +354,18 @@ base AS (
 )
 
 
-def customer_sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue per customer name, ranked; the static dashboard's top five are ranks 1-5."""
-    return S.customer_revenue_ranking(current_sales(_feed(spark, folder), ["customer_name"]))
-
+def customer_sales_dashboard(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Revenue per customer name, ranked; the static dashboard's top five are ranks 1-5.
 
-def customer_sales_dashboard_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """All tables behind the static dashboard: ranking, monthly, product shares, purchase points."""
-    lines = current_sales(_feed(spark, folder), ["line_id", "order_date", "customer_name", "product_name"])
-    return {
-        "customers": S.customer_revenue_ranking(lines),
-        "monthly": S.monthly_sales(lines),
-        "products": S.product_sales(lines),
-        "points": S.sales_scatter_points(lines),
-    }
+    Its other charts are written as tables ``monthly``, ``products`` (with their shares) and
+    ``points`` (single purchases) to the folder ``report``, by default a new one under the
+    checkpoint folder.
+    """
+    lines = materialize(
+        current_sales(_feed(spark, folder), ["line_id", "order_date", "customer_name", "product_name"]), "sales")
+    write_tables({"monthly": S.monthly_sales(lines), "products": S.product_sales(lines), "points": S.sales_scatter_points(lines)},
+                 report or work_dir(spark, "customer-sales"))
+    return S.customer_revenue_ranking(lines)
 
 
 CUSTOMER_SALES_DASHBOARD_SQL = "WITH " + CURRENT_SALES_SQL + f""",
@@ -400,15 +398,15 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 DATE_BOUNDS_SQL = "SELECT min(order_date) AS min_date, max(order_date) AS max_date FROM order_lines"
 
 
-def filter_options(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's product, region and segment choice lists."""
-    lines = current_lines(_feed(spark, folder), ["product_id", "product_name", "region", "segment"])
-    return S.filter_options(lines)
-
+def filter_options(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The dashboard's product, region and segment choice lists.
 
-def filter_choices(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Choice lists plus the date range the date picker offers."""
-    return filter_options(spark, folder), date_bounds(spark, folder)
+    The range of the date picker is written as table ``date_bounds`` to the folder ``report``,
+    by default a new one under the checkpoint folder.
+    """
+    lines = current_lines(_feed(spark, folder), ["product_id", "product_name", "region", "segment"])
+    write_tables({"date_bounds": date_bounds(spark, folder)}, report or work_dir(spark, "filter-options"))
+    return S.filter_options(materialize(lines.distinct(), "choices"))
 
 
 FILTER_OPTIONS_SQL = "WITH " + CURRENT_SALES_SQL + """
@@ -497,7 +495,6 @@ def order_lines_upsert(spark: SparkSession, folder: str, state_root: str | None
     The table holds the latest version of each line_id; merging the same feed again leaves it
     unchanged, because a version only replaces an older one.
     """
-    from ledgerlens.session import work_dir
     from ledgerlens.streaming.state import LineUpsert
 
     state = LineUpsert(spark, state_root or work_dir(spark, "line-upsert"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.functions.columns import unicode_digit_table
 from ledgerlens.operators import grading as G
+from ledgerlens.operators.ordered import materialize
 from ledgerlens.sources.tables import read_table
 
 
@@ -28,17 +28,13 @@ def grade_messages(spark: SparkSession, folder: str) -> DataFrame:
                          G.grade_message(graded["grade"], graded["status"]).alias("message"))
 
 
-def _digit_translation() -> tuple[str, str]:
-    src, dst = [], []
-    for code in range(0x80, 0x110000):
-        value = unicodedata.decimal(chr(code), None)
-        if value is not None:
-            src.append(chr(code))
-            dst.append(str(value))
-    return "".join(src), "".join(dst)
+def final_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every student's latest valid mark per subject, its grade and the student's place in the class."""
+    marks = read_table(spark, folder, "marks")
+    return G.with_position(materialize(G.final_marks(marks), "final-marks"))
 
 
-_SRC, _DST = _digit_translation()
+_SRC, _DST = unicode_digit_table()
 
 GRADED_MARKS_SQL_BODY = f"""
 t AS (
@@ -91,3 +87,18 @@ r AS (
 )
 SELECT entry_id, status, grade, CASE {_MESSAGES_CASE} END AS message FROM r
 """
+
+FINAL_GRADES_SQL = "WITH " + GRADED_MARKS_SQL_BODY + """,
+e AS (SELECT g.*, m.entered_at FROM g JOIN marks m USING (entry_id)),
+f AS (
+    SELECT student_id, subject, arg_max(v, (entered_at, entry_id)) FILTER (WHERE status = 'ok') AS mark,
+           count(*) AS entries, count(*) FILTER (WHERE status <> 'ok') AS invalid_entries
+    FROM e GROUP BY 1, 2
+)
+SELECT student_id, subject, mark,
+       CASE WHEN mark IS NULL THEN NULL WHEN mark >= 90 THEN 'A+' WHEN mark >= 80 THEN 'A' WHEN mark >= 70 THEN 'B'
+            WHEN mark >= 60 THEN 'C' WHEN mark >= 50 THEN 'D' ELSE 'F' END AS grade,
+       CASE WHEN mark IS NOT NULL THEN rank() OVER (PARTITION BY subject ORDER BY mark DESC NULLS LAST) END AS position,
+       entries, invalid_entries
+FROM f
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import stats as ST
-from ledgerlens.sources.tables import read_table
+from ledgerlens.session import work_dir
+from ledgerlens.sources.tables import read_table, write_tables
 
 STUDENT_COLUMNS = ["Student_ID", "Math_Score", "Science_Score", "Study_Hours"]
 SUBJECT_COLUMNS = ["Math_Score", "Science_Score"]
@@ -24,20 +25,20 @@ def _markets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "marketing_spend").dropDuplicates(["market", "Month"])
 
 
-def student_score_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """count, mean, std, min, quartiles and max of every numeric column of the score sheet."""
-    return ST.describe(_students(spark, folder), STUDENT_COLUMNS)
+def student_score_summary(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """count, mean, std, min, quartiles and max of every numeric column of the score sheet.
 
-
-def student_score_report(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The summary, the subject means, and the study-hours against maths point table."""
+    The averages and the points of study hours against maths are written as tables
+    ``subject_means`` and ``study_vs_math`` to the folder ``report``, by default a new one
+    under the checkpoint folder.
+    """
     students = _students(spark, folder)
-    return {
-        "summary": ST.describe(students, STUDENT_COLUMNS),
+    write_tables({
         "subject_means": ST.column_means(students, SUBJECT_COLUMNS),
         "study_vs_math": students.select("Student_ID", "Study_Hours", "Math_Score")
         .where(F.col("Study_Hours").isNotNull() & F.col("Math_Score").isNotNull()),
-    }
+    }, report or work_dir(spark, "student-scores"))
+    return ST.describe(students, STUDENT_COLUMNS)
 
 
 STUDENT_SCORE_SUMMARY_SQL = """
@@ -66,9 +67,18 @@ UNION ALL SELECT 'Science_Score', avg(Science_Score), count(Science_Score) FROM
 """
 
 
-def marketing_stats_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Means, deviations, correlation, one-sample t-test against 60,000, OLS line and a prediction."""
+def marketing_stats_report(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Means, deviations, correlation, one-sample t-test against 60,000, OLS line and a prediction.
+
+    The tables behind the report's charts are written as ``summary``, ``histogram`` and
+    ``trendline`` to the folder ``report``, by default a new one under the checkpoint folder.
+    """
     m = _markets(spark, folder)
+    write_tables({
+        "summary": ST.describe(m, ["Sales", "Marketing_Spend"]),
+        "histogram": ST.equal_width_histogram(m, "Sales", 6),
+        "trendline": sales_trendline(spark, folder),
+    }, report or work_dir(spark, "marketing"))
     sales = F.col("Sales").cast("double")
     spend = F.col("Marketing_Spend").cast("double")
     slope, intercept = ST.ols(sales, spend)
@@ -93,17 +103,6 @@ def marketing_stats_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def marketing_report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The one-row report with its summary table, six-bin histogram and trend line."""
-    m = _markets(spark, folder)
-    return {
-        "report": marketing_stats_report(spark, folder),
-        "summary": ST.describe(m, ["Sales", "Marketing_Spend"]),
-        "histogram": ST.equal_width_histogram(m, "Sales", 6),
-        "trendline": sales_trendline(spark, folder),
-    }
-
-
 def sales_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Six equal-width bins of monthly market sales with counts."""
     return ST.equal_width_histogram(_markets(spark, folder), "Sales", 6)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as E
+from ledgerlens.operators.ordered import row_numbers
 from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table
 
@@ -211,3 +212,43 @@ def calibration_curve(spark: SparkSession, folder: str) -> DataFrame:
     fit = E.platt_fit(scores, VERSION)
     cal = E.apply_calibration(E.scored_rows(scores), fit, VERSION)
     return E.calibration_curve(cal, VERSION, score="p_cal").withColumnRenamed("mean_score", "mean_p_cal")
+
+
+def contact_profit_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Net gain of a retention campaign at every possible threshold, the best one of each version marked."""
+    return E.contact_profit_curve(_scores(spark, folder), VERSION, CONTACT_COST, RETENTION_GAIN)
+
+
+CONTACT_PROFIT_CURVE_SQL = """
+WITH c AS (
+    SELECT model_version, p AS threshold, count(*) AS n, count(*) FILTER (WHERE label = 1) AS pos
+    FROM model_scores WHERE p IS NOT NULL AND NOT isnan(p) AND label IS NOT NULL GROUP BY 1, 2
+),
+r AS (
+    SELECT model_version, threshold, CAST(sum(n) OVER w AS BIGINT) AS contacted, CAST(sum(pos) OVER w AS BIGINT) AS churners
+    FROM c WINDOW w AS (PARTITION BY model_version ORDER BY threshold DESC)
+),
+g AS (SELECT *, 450 * churners - 50 * (contacted - churners) AS net_gain FROM r)
+SELECT *, row_number() OVER (PARTITION BY model_version ORDER BY net_gain DESC, threshold DESC) = 1 AS best FROM g
+"""
+
+
+def retention_contact_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers worth a call by their newest score, the best expected gain first."""
+    worth = F.col("p") >= E.cost_threshold(CONTACT_COST, RETENTION_GAIN)
+    newest = E.newest_scores(_scores(spark, folder), "customerID").where(worth)
+    subscribers = read_table(spark, folder, "subscribers").select("customerID", "Contract", "MonthlyCharges")
+    ranked = row_numbers(subscribers.join(newest, "customerID"), [F.col("p").desc(), F.col("customerID").asc()], "position")
+    gain = F.col("p") * RETENTION_GAIN - CONTACT_COST
+    return ranked.select("position", "customerID", "model_version", "p", gain.alias("expected_gain"), "Contract", "MonthlyCharges")
+
+
+RETENTION_CONTACT_LIST_SQL = """
+WITH s AS (
+    SELECT customerID, model_version, p FROM model_scores WHERE p IS NOT NULL AND NOT isnan(p)
+    QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY scored_at DESC, score_id DESC) = 1
+)
+SELECT row_number() OVER (ORDER BY p DESC, customerID) AS position, customerID, model_version, p,
+       500 * p - 50 AS expected_gain, Contract, MonthlyCharges
+FROM s JOIN subscribers USING (customerID) WHERE p >= 0.1
+"""

@@ -87,12 +87,12 @@ def _rewrite_parts(log: CommitLog, version: int, table: str, old: dict[str, str]
     fresh folder; untouched partitions keep their folders. Returns the new key → folder map.
     ``rows`` should be persisted: its keys are listed before it is written."""
     path = log.version_path(version, table)
-    # One task per partition key writes that partition, so each partition folder gets one file.
-    # A fixed task count keeps adaptive execution from folding the writers into one task.
+    # Ranges of (key, line) rather than a hash of the key: a large partition is written by several
+    # tasks, small neighbouring ones by the same task.
     keyed = rows.withColumn("pkey", key)
     tasks = int(log.spark.conf.get("spark.sql.shuffle.partitions"))
     written = _keys(rows, key)
-    keyed.repartition(tasks, "pkey").write.partitionBy("pkey").parquet(path)
+    keyed.repartitionByRange(tasks, "pkey", "line_id").write.partitionBy("pkey").parquet(path)
     parts = {k: v for k, v in old.items() if k not in touched}
     parts.update({k: f"{path}/pkey={k}" for k in written})
     return parts
