@@ -9,6 +9,7 @@ metric is computed for all groups in the same pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -218,13 +219,18 @@ def contact_flags(df: DataFrame, threshold: float, score: str = "p") -> DataFram
 def _newton_step(r: dict) -> dict[str, float]:
     """Newton's step in both parameters, or in ``b`` alone where all scores are equal.
 
-    The small ridge keeps the step defined where the curve is flat; too long a step is halved later.
+    The small ridge keeps the step defined where the curve is flat. A step that moves the logits by up to
+    ``d`` is shortened to log(1 + d) / d of itself, which always lowers a logistic loss (Bach, 2010).
     """
     if r["least"] == r["most"]:
-        return {"da": 0.0, "db": r["gb"] / r["hbb"] if r["hbb"] > 0 else 0.0}
-    haa, hbb = r["haa"] + 1e-12, r["hbb"] + 1e-12
-    det = haa * hbb - r["hab"] ** 2
-    return {"da": (hbb * r["ga"] - r["hab"] * r["gb"]) / det, "db": (haa * r["gb"] - r["hab"] * r["ga"]) / det}
+        da, db = 0.0, r["gb"] / r["hbb"] if r["hbb"] > 0 else 0.0
+    else:
+        haa, hbb = r["haa"] + 1e-12, r["hbb"] + 1e-12
+        det = haa * hbb - r["hab"] ** 2
+        da, db = (hbb * r["ga"] - r["hab"] * r["gb"]) / det, (haa * r["gb"] - r["hab"] * r["ga"]) / det
+    moved = max(abs(da * r["least"] + db), abs(da * r["most"] + db))
+    part = math.log1p(moved) / moved if moved else 1.0
+    return {"da": da * part, "db": db * part}
 
 
 def platt_fit(df: DataFrame, group_by: Sequence[str], score: str = "p", label: str = "label",
@@ -290,8 +296,8 @@ def platt_fit(df: DataFrame, group_by: Sequence[str], score: str = "p", label: s
 
 def apply_calibration(df: DataFrame, fit: DataFrame, group_by: Sequence[str], score: str = "p",
                       name: str = "p_cal") -> DataFrame:
-    """σ(a·p + b) with each row's group parameters (a broadcast of one row per group)."""
-    joined = df.join(F.broadcast(fit.select(*group_by, "a", "b")), list(group_by), "left")
+    """σ(a·p + b) with each row's group parameters."""
+    joined = df.join(fit.select(*group_by, "a", "b"), list(group_by), "left")
     return joined.withColumn(name, sigmoid(F.col("a") * F.col(score) + F.col("b"))).drop("a", "b")
 
 
