@@ -147,10 +147,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments of a written folder with ``start``: how many ids all earlier segments hold."""
     segments = spark.read.schema(SEGMENT_SCHEMA).parquet(path)
-    # One row for each written part, so this window stays as small as the list of files.
+    # One row for each written part, so the window and the broadcast stay as small as the list of files.
     parts = (segments.groupBy("part").agg(F.sum("n_tokens").alias("n"))
              .withColumn("before", F.sum("n").over(Window.orderBy("part")) - F.col("n")))
-    return segments.join(parts.select("part", "before"), "part").withColumn("start", F.col("before") + F.col("first"))
+    return segments.join(F.broadcast(parts.select("part", "before")), "part").withColumn("start", F.col("before") + F.col("first"))
 
 
 def document_digests(spark: SparkSession, path: str) -> DataFrame:
