@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import language, queries, token_files
 from ledgerlens.llm.backoff import score_texts
 from ledgerlens.llm.components import connected_components
@@ -99,6 +100,14 @@ def test_similar_texts(docs, texts, empty):
     assert similar_texts(empty).count() == 0
 
 
+def test_pipeline_drops_copies_with_two_changed_words(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [*words[:30], "new", *words[31:70], "new", *words[71:]]
+    rows = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_similar_vectors(spark):
     draw = np.random.RandomState(3)
     rows = []
