@@ -224,13 +224,16 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
     # Equal sets are one class from here on, represented by its smallest id.
     classes = written(sets.where("size > 0 and id is not null").groupBy("size", "print").agg(F.min("id").alias("head")), "shingle-classes")
     heads = classes.select(F.col("head").alias("id"), "print")
-    firsts = sets.join(heads, ["id", "print"], "left_semi").select("id", "size", F.posexplode("firsts").alias("place", "gram"))
+    # A row that is repeated as a whole counts once.
+    single = lambda *columns: sets.join(heads, ["id", "print"], "left_semi").select("id", "print", *columns).dropDuplicates(["id", "print"])
+    firsts = single("size", "firsts").select("id", "size", F.posexplode("firsts").alias("place", "gram"))
     alike = Window.partitionBy("gram")
     by_size = alike.orderBy("size")
     near = F.coalesce(F.lead("size").over(by_size) * percent <= F.col("size") * 100, F.lit(False)) | F.coalesce(
         F.lag("size").over(by_size) * 100 >= F.col("size") * percent, F.lit(False))
-    shared = (firsts.withColumn("sets", F.count("*").over(alike)).withColumn("who", F.expr("bit_xor(xxhash64(id))").over(alike))
-              .withColumn("near", near).where("near").drop("near"))
+    # An id can have several texts, which cancel out in one of the two sums but not in the other.
+    who = F.xxhash64(F.expr("bit_xor(xxhash64(id))").over(alike), F.sum(F.hash("id").cast("long")).over(alike))
+    shared = (firsts.withColumn("sets", F.count("*").over(alike)).withColumn("who", who).withColumn("near", near).where("near").drop("near"))
     # N-grams that the same sets share say the same; the first of them in the global order is enough.
     shared = written(shared.withColumn("one", F.min("gram").over(Window.partitionBy("sets", "who"))).where("gram = one")
                      .select("gram", "id", "size", "place", "sets"), "shared-shingles")
@@ -247,7 +250,7 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
             if passed:
                 yield pa.RecordBatch.from_arrays([run.column("id").combine_chunks().take(pa.array(sorted(passed)))], ["id"])
 
-    signs = sets.join(heads, ["id", "print"], "left_semi").select("id", "size", "sign")
+    signs = single("size", "sign").select("id", "size", "sign")
     tested = (shared.where(F.col("sets") <= COMPARED_SETS).join(signs.drop("size"), "id").select("gram", "id", "size", "sign")
               .repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(test, "id long"))
     candidates = written(tested.unionByName(shared.where(F.col("sets") > COMPARED_SETS).select("id")).distinct(), "shingle-candidates")
@@ -259,7 +262,7 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
     trees = F.ceil(F.col("sets") / TREE_SETS).cast("int")
     placed = own.select("id", "gram", F.explode(F.when(F.col("id") == F.col("first"), F.sequence(F.lit(0), trees - 1))
                                                 .otherwise(F.array(F.pmod(F.xxhash64("id"), trees).cast("int")))).alias("tree"))
-    needed = texts.join(own.select("id"), "id")
+    needed = texts.join(own.select("id"), "id").distinct()
 
     def full(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

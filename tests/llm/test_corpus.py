@@ -108,6 +108,18 @@ def test_pipeline_drops_copies_with_two_changed_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_similar_texts_with_repeated_ids(docs, spark):
+    once = {r.doc_id: r.component_id for r in similar_texts(docs).collect()}
+    twice = [(r.doc_id, r.component_id) for r in similar_texts(docs.union(docs)).collect()]
+    assert sorted(twice) == sorted([*once.items()] * 2)
+    # Ids 1 and 3 have two texts each, and both share one passage with a third document.
+    base = [[f"{k}w{i}" for i in range(100)] for k in "ab"]
+    near = lambda words, at: " ".join([*words[:at], "new", *words[at + 1:]])
+    rows = [(i, near(words, at)) for i, words in zip((1, 3), base) for at in (0, 99)] + [(i + 10, near(words, 50)) for i, words in zip((1, 3), base)]
+    got = {r.doc_id: r.component_id for r in similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: 1, 11: 1, 3: 3, 13: 3}
+
+
 def test_similar_vectors(spark):
     draw = np.random.RandomState(3)
     rows = []
