@@ -238,6 +238,24 @@ def test_repeated_passages(docs, texts, empty):
     assert repeated_passages(empty).count() == 0
 
 
+def test_passages_put_together_from_earlier_ones(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    one, two = words("a", 30), words("b", 30)
+    parts = {1: one, 2: two, 200: one + two, 250: one, 260: two, 300: one + two}
+    rows = [(i, " ".join(words(f"x{i}-", 50) + p + words(f"y{i}-", 50))) for i, p in parts.items()]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(300, 200, 50, 110, 50, 110, 60)]
+
+
+@pytest.mark.parametrize("every", [5, 6])
+def test_passages_with_evenly_changed_words(spark, every):
+    passage = [f"w{i}" for i in range(60)]
+    changed = [f"new{i}" if i % every == every - 1 else w for i, w in enumerate(passage)]
+    rows = [(1, " ".join(passage)), (2, " ".join(changed))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(r.doc_id, r.first_doc_id) for r in found] == [(2, 1)] and found[0].equal_words == 60 - 60 // every
+
+
 def test_mixture(docs, texts, empty):
     rows = mix_sources(docs).collect()
     size = {i: len(_words(t)) for i, t in texts.items()}
