@@ -19,7 +19,7 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.decontamination import find_benchmark_passages
 from ledgerlens.llm.mixture import mix_sources, repeat_documents
 from ledgerlens.llm.near_vectors import similar_vectors
-from ledgerlens.llm.passages import repeated_passages
+from ledgerlens.llm.passages import in_groups, repeated_passages
 from ledgerlens.llm.pieces import PieceEncoder
 from ledgerlens.llm.shingle_join import similar_texts
 from ledgerlens.llm.token_counts import token_counts
@@ -247,6 +247,13 @@ def test_passages_put_together_from_earlier_ones(spark):
     assert [tuple(r) for r in found] == [(300, 200, 50, 110, 50, 110, 60)]
 
 
+def test_regions_of_one_text_are_dealt_into_groups(spark):
+    regions = spark.range(3000).selectExpr("id AS number", "IF(id < 2900, 1, id) AS id", "0 AS side", "id AS begin", "id + 9 AS end")
+    groups = in_groups(regions, 100).collect()
+    assert sorted(r.number for g in groups for r in g.regions) == list(range(3000))
+    assert max(len(g.regions) for g in groups) < 200
+
+
 @pytest.mark.parametrize("every", [5, 6])
 def test_passages_with_evenly_changed_words(spark, every):
     passage = [f"w{i}" for i in range(60)]
