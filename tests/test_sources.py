@@ -40,6 +40,16 @@ def test_load_order_lines_by_name(spark, scratch):
         load_order_lines(spark, _write(scratch, "bad.csv", "order_id,region\nO1,North\n"))
 
 
+def test_files_with_different_headers(spark, scratch):
+    # Made-up files: the same columns in another order, one column more.
+    _write(scratch, "a.csv", "name,price\nA,1\nB,2\n")
+    _write(scratch, "b.csv", "price,note,name\n3,\"x, y\",C\n")
+    rows = csv_scan(spark, scratch).select("name", "price", "note").orderBy("name").collect()
+    assert [tuple(r) for r in rows] == [("A", 1, None), ("B", 2, None), ("C", 3, "x, y")]
+    with pytest.raises(MissingColumnsError):
+        load_order_lines(spark, scratch, ["name", "note"])
+
+
 def test_small_column_functions(spark):
     from pyspark.sql import functions as F
 
