@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from ledgerlens.llm import language, token_files
 from ledgerlens.llm.backoff import score_texts
 from ledgerlens.llm.decontamination import find_benchmark_passages
+from ledgerlens.llm.license_templates import LICENSE_NAMES, LICENSE_TEXTS
+from ledgerlens.llm.licenses import find_licenses
 from ledgerlens.llm.mixture import mix_sources
 from ledgerlens.llm.near_vectors import similar_vectors
 from ledgerlens.llm.passages import repeated_passages
+from ledgerlens.llm.phrases import collocations
 from ledgerlens.llm.shingle_join import similar_texts
 from ledgerlens.llm.token_counts import token_counts
 from ledgerlens.llm.url_reputation import judge_pages
@@ -93,3 +96,22 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How expected the wording of every document is, given all others."""
     return score_texts(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of each language whose words stand together far more often than by chance."""
+    return collocations(read_table(spark, folder, "documents"), longest=5, least=100, top=2000)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every document names or whose wording it holds; the score nears 1 as more words match in a row."""
+    names = {label for label, _ in LICENSE_NAMES}
+    found = find_licenses(read_table(spark, folder, "documents"), LICENSE_NAMES + LICENSE_TEXTS)
+    named = F.filter("found", lambda m: m["label"].isin(names))
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    longest = F.coalesce(F.array_max(F.transform("found", lambda m: m["end"] - m["begin"])), F.lit(0))
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda m: m["begin"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda m: m["begin"])).alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("found")).alias("labels"), (longest / (longest + 1)).alias("score"), "found")
