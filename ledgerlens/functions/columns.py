@@ -117,20 +117,39 @@ def zero_padded_id(prefix: str, number: ColumnOrName, width: int) -> Column:
 
 
 def to_order_date(c: ColumnOrName) -> Column:
-    """ISO date or timestamp text, or epoch seconds, to a calendar date (UTC); anything else NULL."""
-    x = col(c)
-    as_text = x.cast("string")
-    from_seconds = F.to_date(F.timestamp_seconds(as_text.try_cast("bigint")))
-    iso = F.trim(as_text).rlike(ISO_DATETIME)
-    from_text = F.when(iso, F.to_date(F.try_to_timestamp(F.trim(as_text))))
-    return F.when(F.trim(as_text).rlike(r"^-?\d+$"), from_seconds).otherwise(from_text)
+    """ISO date or timestamp text, or epoch seconds, to a calendar date (UTC in every session zone); anything else NULL."""
+    text = F.trim(col(c).cast("string"))
+    return F.coalesce(parse_iso_timestamp(text).cast("date"), parse_date(text, "epoch"))
 
 
-# ISO date, optionally with a time; Spark's parser alone would also accept words such as "yesterday".
+# ISO date, optionally with a time; Spark's parser alone would also accept shortened ones.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 
 
 def parse_iso_timestamp(c: ColumnOrName) -> Column:
-    """ISO date or date-time text to a timestamp without time zone; anything else NULL."""
+    """ISO date or date-time text to the timestamp it states, whatever the session's time zone; anything else NULL."""
     text = F.trim(col(c))
-    return F.when(text.rlike(ISO_DATETIME), F.try_to_timestamp(text)).cast("timestamp_ntz")
+    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp_ntz"))
+
+
+# English month names as dates write them.
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+# Ways to write a date; of two that fit all values of a file, the first counts.
+DATE_FORMATS = ["yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "d MMM yyyy", "epoch"]
+
+
+def parse_date(c: ColumnOrName, date_format: str) -> Column:
+    """Text in one of :data:`DATE_FORMATS` (``epoch``: seconds since 1970 in UTC) to a date; anything else NULL."""
+    text = col(c)
+    if date_format == "epoch":
+        return F.when(text.rlike(r"^-?\d{1,12}\z"), F.date_add(F.lit("1970-01-01").cast("date"), F.floor(text.try_cast("bigint") / 86400).cast("int")))
+    if date_format == "d MMM yyyy":
+        part = lambda i: F.regexp_extract(text, r"^(\d{1,2}) ([A-Z][a-z]{2}) (\d{4})\z", i)
+        month = F.array_position(F.array(*map(F.lit, MONTHS)), part(2))
+        return F.concat_ws("-", part(3), month.cast("string"), part(1)).try_cast("date")
+    pattern, iso = {
+        "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})\z", "$1-$2-$3"),
+        "MM/dd/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$1-$2"),
+        "dd/MM/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1"),
+    }[date_format]
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso).try_cast("date"))

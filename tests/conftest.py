@@ -22,7 +22,7 @@ def spark():
     session = build_session(
         "local[4]", "ledgerlens-tests",
         {"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8",
-         "spark.driver.memory": "4g", "spark.python.worker.reuse": "true"},
+         "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false", "spark.python.worker.reuse": "true"},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -1,16 +1,24 @@
 """CSV readers: round trips of made-up files, missing-value tokens, inferred types, column checks."""
 
+import csv
+import datetime as dt
+import io
 import os
+import random
 
+import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from ledgerlens.functions import columns as C
-from ledgerlens.sources.csv import MissingColumnsError, csv_scan, load_order_lines
+from ledgerlens.sources.csv import DateFormatError, MissingColumnsError, csv_scan, load_dated_files, load_order_lines
+from ledgerlens.sources.records import csv_records, open_after
 
 
 def _write(folder, name, text):
     path = os.path.join(folder, name)
-    with open(path, "w", encoding="utf-8") as fh:
+    with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write(text)
     return path
 
@@ -51,8 +59,6 @@ def test_files_with_different_headers(spark, scratch):
 
 
 def test_small_column_functions(spark):
-    from pyspark.sql import functions as F
-
     row = spark.range(1).select(
         C.round_money(F.lit(1.015)).alias("a"), C.round_money(F.lit(0.125)).alias("b"),
         C.zero_padded_id("CUST_", F.lit(7), 4).alias("c"),
@@ -65,3 +71,93 @@ def test_small_column_functions(spark):
     assert (row["a"], row["b"], row["c"]) == (1.01, 0.12, "CUST_0007")
     assert str(row["d"]) == "2025-01-05" and str(row["e"]) == "1971-01-01" and row["f"] is None
     assert row["g"] == "Kettle" and row["h"] is None and row["i"] is None and row["j"] == 1
+
+
+@pytest.fixture()
+def settings(spark):
+    """Session settings for one test."""
+    before = {}
+
+    def change(**values):
+        for name, value in values.items():
+            name = name.replace("_", ".")
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_records_cross_the_blocks_of_a_file(spark, scratch, settings):
+    # Made-up files of random characters, some well-formed and some not, each read by dozens of tasks.
+    draw, want = random.Random(2), []
+    for number in range(4):
+        if number < 2:
+            text, rows = io.StringIO(newline=""), [[("".join(draw.choice('ab ,"\n\ré') for _ in range(draw.randint(0, 30)))) for _ in range(3)] for _ in range(40)]
+            csv.writer(text, lineterminator=["\n", "\r\n"][number]).writerows([["a", "b c", "d"], *rows])
+            text = text.getvalue()
+        else:
+            text = 'a"b,"c"d,\n' + "".join(draw.choice('ab,,""\n') for _ in range(1500))
+        _write(scratch, f"{number}.csv", text)
+        read = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        want += [(f"{number}.csv", i == 0, [f or None for f in r]) for i, r in enumerate(read)]
+    settings(spark_sql_files_maxPartitionBytes="97", spark_sql_files_openCostInBytes="1")
+    records = csv_records(spark, scratch)
+    settings(spark_sql_files_maxPartitionBytes="128m", spark_sql_files_openCostInBytes="4m")
+    got = [(os.path.basename(r["file"]), r["header"], r["fields"]) for r in records.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_open_fields_follow_from_line_to_line():
+    draw = np.random.default_rng(1)
+    for before in (False, True):
+        closed, inside = draw.random(500) < 0.5, draw.random(500) < 0.5
+        state, want = before, []
+        for c, i in zip(closed, inside):
+            state = bool(i if state else c)
+            want.append(state)
+        assert open_after(closed, inside, before).tolist() == want
+
+
+def test_loading_keeps_texts_and_times(spark, scratch, settings):
+    # A made-up order at an hour that New York's clocks skip.
+    header = "order_id,order_date,customer_id,product_id,product_name,quantity,unit_price,region,segment\n"
+    _write(scratch, "a.csv", header + 'O1,2024-03-10 02:30:00,C1,P1," first line\n""second"", ",2,1.5, NA,\n')
+    settings(spark_sql_session_timeZone="America/New_York")
+    row = load_order_lines(spark, scratch, missing=()).first()
+    assert row["order_date"] == dt.datetime(2024, 3, 10, 2, 30) and row["revenue"] == 3.0
+    assert row["product_name"] == ' first line\n"second", ' and row["region"] == " NA" and row["segment"] is None
+    assert spark.range(1).select(C.to_order_date(F.lit(0))).first()[0] == dt.date(1970, 1, 1)
+
+
+def test_each_file_states_dates_in_its_own_way(spark, scratch):
+    # Made-up files; both slash formats fit the one called either.
+    days = {"iso": ["2024-02-29", ""], "either": ["01/02/2024", "03/03/2024"], "day_first": ["01/02/2024", "13/02/2024"],
+            "named": ["5 Jan 2025"], "seconds": ["1735689600", "-86400"], "mixed": ["2024-02-01", "13/02/2024"],
+            "unreal": ["2023-02-29"], "empty": ["", ""]}
+    for name, texts in days.items():
+        _write(scratch, f"{name}.csv", "n,order_date\n" + "".join(f"{i},{t}\n" for i, t in enumerate(texts)))
+    report = os.path.join(scratch, "report")
+    rows = load_dated_files(spark, f"{scratch}/*.csv", F.regexp_extract("file", r"(\w+)\.csv$", 1), report=report).collect()
+    got = {}
+    for r in sorted(rows, key=lambda r: r["n"]):
+        got.setdefault((r["file"], r["format"]), []).append(str(r["order_date"] or ""))
+    assert got == {("iso", "yyyy-MM-dd"): ["2024-02-29", ""], ("either", "MM/dd/yyyy"): ["2024-01-02", "2024-03-03"],
+                   ("day_first", "dd/MM/yyyy"): ["2024-02-01", "2024-02-13"], ("named", "d MMM yyyy"): ["2025-01-05"],
+                   ("seconds", "epoch"): ["2025-01-01", "1969-12-31"], ("empty", None): ["", ""]}
+    assert {r["file"] for r in spark.read.parquet(f"{report}/rejected_files").collect()} == {"mixed", "unreal"}
+
+
+def test_no_file_loses_all_its_dates(spark, scratch):
+    # Made-up orders with dates in words, then with both orders of day and month.
+    need = ["order_date", "quantity", "unit_price"]
+    path = _write(scratch, "a.csv", "order_date,quantity,unit_price\n5 Jan 2025,1,2\n17 Feb 2025,1,2\n")
+    assert {str(r["order_date"].date()) for r in load_order_lines(spark, path, need).collect()} == {"2025-01-05", "2025-02-17"}
+    path = _write(scratch, "b.csv", "order_date,quantity,unit_price\n13/01/2025,1,2\n01/13/2025,1,2\n")
+    with pytest.raises(DateFormatError):
+        load_order_lines(spark, path, need)
+
+
+def test_a_folder_without_files(spark, scratch):
+    assert load_order_lines(spark, scratch).count() == 0
+    assert csv_scan(spark, scratch).count() == 0
