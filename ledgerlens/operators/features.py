@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,11 +54,6 @@ def column_roles(df: DataFrame, target: str) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column_name string, position int, role string")
 
 
-def drop_id_columns(df: DataFrame, target: str) -> DataFrame:
-    """Drop the target and every identifier column (see :func:`is_identifier`)."""
-    return df.drop(*[c for c in df.columns if c == target or is_identifier(c)])
-
-
 def columns_by_role(df: DataFrame, target: str, role: str) -> list[str]:
     return [f.name for f in df.schema.fields if column_role(f.name, f.dataType, target) == role]
 
@@ -189,21 +185,18 @@ def assemble(df: DataFrame, target: str = "Churn", key: str = "customerID") -> t
 
 
 def standardise(df: DataFrame, vec: str = "features", name: str = "scaled", keep: Sequence[str] = ()) -> DataFrame:
-    """Centre every position and divide by its population deviation (0 where it is constant).
+    """Centre every position of an array and divide by its population deviation (0 where it is constant).
 
-    Moments per position come from one aggregation over the exploded arrays
-    (combined map-side); the result is one row of two arrays, broadcast back.
+    One pass over whole vectors finds the moments of all positions; they are one row, broadcast back.
     """
-    exploded = df.select(F.posexplode(vec).alias("_pos", "_x"))
-    moments = exploded.groupBy("_pos").agg(F.avg("_x").alias("_mu"), F.stddev_pop("_x").alias("_sd"))
-    packed = moments.agg(F.sort_array(F.collect_list(F.struct("_pos", "_mu", "_sd"))).alias("_m"))
-    joined = df.crossJoin(F.broadcast(packed))
+    moments = df.select(Summarizer.metrics("count", "mean", "std").summary(array_to_vector(vec)).alias("_m")).select(
+        vector_to_array("_m.mean").alias("_mean"), vector_to_array("_m.std").alias("_std"),
+        F.sqrt((F.col("_m.count") - 1) / F.col("_m.count")).alias("_whole"))  # from the sample to the population
     scaled = F.transform(
         F.col(vec),
-        lambda x, i: F.when(F.col("_m")[i]["_sd"] == 0, F.lit(0.0)).otherwise(
-            (x - F.col("_m")[i]["_mu"]) / F.col("_m")[i]["_sd"]),
+        lambda x, i: F.when(F.get("_std", i) == 0, F.lit(0.0)).otherwise((x - F.get("_mean", i)) / (F.get("_std", i) * F.col("_whole"))),
     )
-    return joined.select(*keep, scaled.alias(name))
+    return df.crossJoin(F.broadcast(moments)).select(*keep, scaled.alias(name))
 
 
 # ---------------------------------------------------------------- split and weights

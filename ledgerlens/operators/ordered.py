@@ -62,7 +62,6 @@ def running_sums(
         base = base.withColumn(f"_v_{name}", F.col(expr) if isinstance(expr, str) else expr)
         kind = "bigint" if isinstance(base.schema[f"_v_{name}"].dataType, (T.IntegralType, T.BooleanType)) else "double"
         base = base.withColumn(f"_v_{name}", F.coalesce(F.col(f"_v_{name}").cast(kind), F.lit(0).cast(kind)))
-    base = materialize(base, "ranked-input")
     order = _sort_columns(order_by)
     ranged = base.repartitionByRange(num_partitions or _default_partitions(df), *[F.col(g).asc_nulls_last() for g in group_by], *order)
     placed = materialize(ranged.withColumn(_PID, F.spark_partition_id()), "ranked-rows")

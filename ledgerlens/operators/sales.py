@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import (
+    MONEY_SUM_TYPE,
     days_between,
     first_token,
     money_sum,
@@ -97,12 +99,51 @@ def sales_trend(lines: DataFrame, group_by: Sequence[str] = (), window_rows: int
 
     The window counts rows (dates with sales), not calendar days; gaps are not filled.
     """
-    daily = daily_sales(lines, group_by)
+    return trend_of_days(daily_sales(lines, group_by), group_by, window_rows)
+
+
+def trend_of_days(daily: DataFrame, group_by: Sequence[str] = (), window_rows: int = 7) -> DataFrame:
+    """Add ``ma7`` to revenue and orders that are already summed per date."""
     return moving_average_rows(daily, "order_date", "revenue", window_rows, "ma7", group_by).select(
         *group_by, "order_date", "revenue", "orders", "ma7"
     )
 
 
+def counted_once(rows: DataFrame, owner: Sequence[str], levels: dict[str, Sequence[str]]) -> DataFrame:
+    """Mark where an owner counts at each level, so that sums of the marks are distinct counts.
+
+    ``rows`` holds one row per owner (the last column of ``owner`` is its id, the others what it is counted within)
+    and combination of the level's columns. For every entry of ``levels`` a column of that name is 1 on one row per
+    owner and value of the entry's columns, else 0; owners without an id count nowhere. All marks need the rows of
+    an owner together, which is one shuffle however many levels there are.
+    """
+    def mark(columns: Sequence[str]) -> Column:
+        first = F.row_number().over(Window.partitionBy(*owner, *columns).orderBy(F.lit(1))) == 1
+        return (first & F.col(owner[-1]).isNotNull()).cast("bigint")
+    return rows.repartition(*owner).select("*", *[mark(columns).alias(name) for name, columns in levels.items()])
+
+
+def daily_sales_by_choice(lines: DataFrame, choices: dict[str, str]) -> DataFrame:
+    """:func:`daily_sales` for every combination of choices, ``'ALL'`` included.
+
+    ``choices`` maps filtered columns to the names of their choice columns. Lines are summed per date and value
+    combination first; only that small table is repeated per choice. An order can span several combinations, so it
+    is marked once for each way to leave columns open.
+    """
+    columns = list(choices)
+    subsets = [[c for i, c in enumerate(columns) if bits >> i & 1] for bits in range(1 << len(columns))]
+    levels = {"_once_" + "_".join(s): s for s in subsets}
+    revenue = F.sum(F.col("revenue").cast(MONEY_SUM_TYPE))
+    orders = lines.where("order_date IS NOT NULL").groupBy("order_date", "order_id", *columns).agg(revenue.alias("revenue"))
+    leaves = counted_once(orders, ["order_date", "order_id"], levels).groupBy("order_date", *columns).agg(
+        F.sum("revenue").alias("revenue"), *[F.sum(name).alias(name) for name in levels])
+    for column, choice in choices.items():
+        leaves = with_choices(leaves, column, choice)
+    fixed = lambda subset: [F.col(choices[c]) != ALL if c in subset else F.col(choices[c]) == ALL for c in columns]
+    count = F.coalesce(*[F.when(reduce(Column.__and__, fixed(s)), F.col(name)) for name, s in levels.items()])
+    return leaves.groupBy(*choices.values(), "order_date").agg(money_sum("revenue").alias("revenue"), F.sum(count).alias("orders"))
+
+
 def total_sales(lines: DataFrame) -> DataFrame:
     """Grand total of revenue; 0 over no rows."""
     return lines.agg(money_sum("revenue").alias("total_sales"))
@@ -215,13 +256,6 @@ def modal_value(lines: DataFrame, key: str, column: str, name: str | None = None
     return lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.mode(column, True).alias(name or column))
 
 
-def segment_breakdown(lines: DataFrame) -> DataFrame:
-    """Revenue and distinct customers per (region, segment, category) leaf."""
-    keys = ["region", "segment", "category"]
-    return lines.withColumn("category", first_token("product_name")).dropna(subset=keys).groupBy(*keys).agg(
-        money_sum("revenue").alias("revenue"), F.count_distinct("customer_id").alias("customers"))
-
-
 def top_customers(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` customer names with the most revenue (ties by name)."""
     totals = lines.where(F.col("customer_name").isNotNull()).groupBy("customer_name").agg(
@@ -233,19 +267,18 @@ def top_customers(lines: DataFrame, n: int = 5) -> DataFrame:
 def segment_hierarchy(lines: DataFrame) -> DataFrame:
     """Revenue and distinct customers for region → segment → category, every level and the total.
 
-    ``level`` is 3 for leaves down to 0 for the grand total. Each level's distinct
-    customers are counted from its own lines, never added up from children.
+    ``level`` is 3 for leaves down to 0 for the grand total. A customer counts once at every
+    level, however many leaves they buy in.
     """
-    leaves = lines.withColumn("category", first_token("product_name")).where(
-        F.col("region").isNotNull() & F.col("segment").isNotNull() & F.col("category").isNotNull()
-    )
-    rolled = leaves.rollup("region", "segment", "category").agg(
-        F.grouping_id().alias("_gid"),
-        money_sum("revenue").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
-    level = (F.lit(3) - F.bit_count(F.col("_gid"))).cast("int")
-    return rolled.select(level.alias("level"), "region", "segment", "category", "revenue", "customers")
+    keys = ["region", "segment", "category"]
+    leaves = lines.withColumn("category", first_token("product_name")).dropna(subset=keys).groupBy("customer_id", *keys).agg(
+        F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"))
+    levels = {f"_level_{depth}": keys[:depth] for depth in range(len(keys) + 1)}
+    rolled = counted_once(leaves, ["customer_id"], levels).rollup(*keys).agg(
+        (F.lit(3) - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        money_sum("revenue").alias("revenue"), *[F.sum(name).alias(name) for name in levels])
+    customers = F.coalesce(F.get(F.array(*levels), F.col("level")), F.lit(0))
+    return rolled.select("level", *keys, "revenue", customers.alias("customers"))
 
 
 def customer_orders(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
@@ -330,17 +363,6 @@ def filter_options(lines: DataFrame) -> DataFrame:
     return out
 
 
-def distinct_values(lines: DataFrame, column: str) -> DataFrame:
-    """Sorted distinct non-null values of ``column`` with their 1-based position."""
-    values = lines.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
-    return row_numbers(values, ["value"], "position")
-
-
-def product_options(lines: DataFrame) -> DataFrame:
-    """Distinct (product_id, product_name) pairs labelled ``name (id)``."""
-    return filter_options(lines).where(F.col("kind") == "product").select("value", "label")
-
-
 def best_line(lines: DataFrame, value: str, label: str, order_col: str) -> DataFrame:
     """``label`` of the single row with the highest ``value`` (NULL values ignored), ties to the smallest
     ``order_col`` — the best line, not the label with the largest total."""

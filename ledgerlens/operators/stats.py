@@ -7,13 +7,14 @@ error, so the operators also run with ANSI mode on.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import missing_to_null
-from ledgerlens.operators.ordered import running_sums
 
 
 def long_format(df: DataFrame, columns: Sequence[str], name: str = "column_name",
@@ -27,39 +28,52 @@ def long_format(df: DataFrame, columns: Sequence[str], name: str = "column_name"
     ).select(*keep, f"_kv.{name}", f"_kv.{value}")
 
 
+#: Bins into which a range of values is cut to find a position in it.
+_BINS = 1024
+
+
 def exact_quantiles(long_df: DataFrame, qs: Sequence[float], group: str = "column_name",
                     value: str = "value", prefix: str = "q") -> DataFrame:
     """Linearly interpolated quantiles per group: quantile q sits at position q × (n − 1).
 
-    Equal values are counted first and only the running counts of the distinct values are
-    formed, so a value that most rows share weighs no more than any other. ``group`` has few
-    values (column names): the wanted positions, a few per group, are broadcast.
+    Values are counted in equal-width bins, then only those of the bins that hold a wanted position, until such
+    a bin holds a single value. Nothing is sorted and only counts are shuffled. ``group`` has few values (column
+    names): a few ranges per group, with their bins, are all that reaches the driver.
     """
-    values = long_df.select(group, value).where(F.col(value).isNotNull())
-    distinct = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    upto = running_sums(distinct, [F.col(value).asc()], {"_upto": "_c"}, [group])
-    counts = upto.groupBy(group).agg(F.max("_upto").alias("_n"))
-    wanted = counts.select(
-        group, "_n",
-        F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("_q"),
-    ).withColumn("_h", F.col("_q") * (F.col("_n") - 1)).select(
-        group, "_q", "_h",
-        (F.floor("_h") + 1).cast("bigint").alias("_lo"),
-        (F.ceil("_h") + 1).cast("bigint").alias("_hi"),
-    )
-    positions = wanted.select(F.col(group).alias("_g"), F.explode(F.array("_lo", "_hi")).alias("_pos")).distinct()
-    holds = (F.col(group) == F.col("_g")) & (F.col("_pos") <= F.col("_upto")) & (F.col("_pos") > F.col("_upto") - F.col("_c"))
-    picked = upto.join(F.broadcast(positions), holds).select(group, "_pos", F.col(value).alias("_v"))
-    lo = picked.select(group, F.col("_pos").alias("_lo"), F.col("_v").alias("_vlo"))
-    hi = picked.select(group, F.col("_pos").alias("_hi"), F.col("_v").alias("_vhi"))
-    interp = (
-        wanted.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
-        .withColumn("_qv", F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo")))
-    )
-    pivot = interp.groupBy(group).agg(*[
-        F.max(F.when(F.col("_q") == F.lit(float(q)), F.col("_qv"))).alias(f"{prefix}{_label(q)}") for q in qs
-    ])
-    return pivot
+    spark, kind = long_df.sparkSession, long_df.schema[group].dataType.simpleString()
+    values = long_df.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where("v IS NOT NULL")
+    whole = values.groupBy("g").agg(F.count("v"), F.min("v"), F.max("v")).collect()
+    sizes = {g: n for g, n, _, _ in whole}
+    wanted = {g: {at for q in qs for at in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))} for g, n in sizes.items()}
+    ranges, found = [(g, lo, hi, 0, wanted[g]) for g, _, lo, hi in whole], {}
+    while ranges:
+        found |= {(g, at): lo for g, lo, hi, _, places in ranges if lo == hi for at in places}
+        ranges = [r for r in ranges if r[1] < r[2]]
+        if not ranges:
+            break
+        cut = spark.createDataFrame([(i, *r[:3]) for i, r in enumerate(ranges)], f"i int, _g {kind}, lo double, hi double")
+        # Halves can't overflow. The ends have bins of their own, so every round narrows a range, whatever its values.
+        part = (F.col("v") / 2 - F.col("lo") / 2) / (F.col("hi") / 2 - F.col("lo") / 2)
+        place = F.when(F.col("v") == F.col("lo"), -1).when(F.col("v") == F.col("hi"), _BINS + 1).otherwise(
+            F.floor(F.nanvl(part, F.lit(0.0)) * _BINS).cast("int"))
+        inside = values.join(F.broadcast(cut), F.col("g").eqNullSafe(F.col("_g")) & F.col("v").between(F.col("lo"), F.col("hi")))
+        bins = inside.groupBy("i", place.alias("bin")).agg(F.count("v"), F.min("v"), F.max("v")).collect()
+        narrower = []
+        for i, rows in groupby(sorted(bins), key=lambda r: r[0]):
+            g, _, _, before, places = ranges[i]
+            for _, _, n, lo, hi in rows:
+                held = {at for at in places if before <= at < before + n}
+                if held:
+                    narrower.append((g, lo, hi, before, held))
+                before += n
+        ranges = narrower
+
+    def quantile(g, q: float) -> float:
+        at = q * (sizes[g] - 1)
+        low, high = found[g, math.floor(at)], found[g, math.ceil(at)]
+        return low + (at - math.floor(at)) * (high - low) if high != low else low
+    columns = ", ".join(f"{prefix}{_label(q)} double" for q in qs)
+    return spark.createDataFrame([(g, *[quantile(g, q) for q in qs]) for g in sizes], f"{group} {kind}, {columns}")
 
 
 def _label(q: float) -> str:

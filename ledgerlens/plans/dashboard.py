@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import month_key
 from ledgerlens.operators import sales as S
-from ledgerlens.operators.lines import LINE_COLUMNS, current_lines, current_sales, matching_sales
+from ledgerlens.operators.lines import LINE_COLUMNS
 from ledgerlens.operators.ordered import materialize
 from ledgerlens.session import work_dir
+from ledgerlens.sources.current import current_table
 from ledgerlens.sources.tables import read_table, write_tables
 
 
@@ -47,7 +48,7 @@ def sales_trend_view(spark: SparkSession, folder: str, report: str | None = None
     The KPI row above the chart, which also counts lines without a date, is written as table
     ``kpis`` to the folder ``report`` (a new one under the checkpoint folder by default).
     """
-    lines = materialize(current_sales(_feed(spark, folder), ["order_id", "order_date"]), "sales")
+    lines = current_table(spark, folder).select("order_id", "order_date", "revenue")
     write_tables({"kpis": S.sales_kpis(lines)}, report or work_dir(spark, "sales-trend"))
     return S.sales_trend(lines)
 
@@ -65,9 +66,9 @@ FROM daily
 
 def dashboard_trend_cube(spark: SparkSession, folder: str) -> DataFrame:
     """The trend view for every (region, segment) choice pair, 'ALL' included."""
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "region", "segment"])
-    expanded = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
-    return S.sales_trend(expanded, ["region_choice", "segment_choice"])
+    lines = current_table(spark, folder).select("order_id", "order_date", "region", "segment", "revenue")
+    choices = ["region_choice", "segment_choice"]
+    return S.trend_of_days(S.daily_sales_by_choice(lines, dict(zip(["region", "segment"], choices))), choices)
 
 
 DASHBOARD_TREND_CUBE_SQL = "WITH " + CURRENT_SALES_SQL + f""",
@@ -92,7 +93,7 @@ FROM daily
 
 def sales_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue, distinct orders and average order value over all current lines."""
-    return S.sales_kpis(current_sales(_feed(spark, folder), ["order_id"]))
+    return S.sales_kpis(current_table(spark, folder).select("order_id", "revenue"))
 
 
 SALES_KPIS_SQL = "WITH " + CURRENT_SALES_SQL + f"""
@@ -124,8 +125,7 @@ def filter_sales(spark: SparkSession, folder: str, start="2024-03-01", end="2024
                  region="North", segment="ALL") -> DataFrame:
     """Current lines matching the dashboard filters, with revenue."""
     cols = [c for c in LINE_COLUMNS if c not in ("customer_name", "ingested_at")]
-    return matching_sales(_feed(spark, folder), cols,
-                          lambda lines: S.filter_sales(lines, start, end, products, region, segment))
+    return S.filter_sales(current_table(spark, folder), start, end, products, region, segment).select(*cols, "revenue")
 
 
 FILTER_SALES_SQL = "WITH " + CURRENT_SALES_SQL + """
@@ -139,7 +139,7 @@ WHERE order_date >= TIMESTAMP '2024-03-01 00:00:00' AND order_date <= TIMESTAMP
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per calendar month, over all current lines."""
-    return S.monthly_sales(current_sales(_feed(spark, folder), ["order_date"]))
+    return S.monthly_sales(current_table(spark, folder).select("order_date", "revenue"))
 
 
 MONTHLY_SALES_SQL = "WITH " + CURRENT_SALES_SQL + f"""
@@ -150,7 +150,7 @@ FROM sales WHERE order_date IS NOT NULL GROUP BY 1
 
 def product_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per product name and its share of the total."""
-    return S.product_sales(current_sales(_feed(spark, folder), ["product_name"]))
+    return S.product_sales(current_table(spark, folder).select("product_name", "revenue"))
 
 
 PRODUCT_SALES_SQL = "WITH " + CURRENT_SALES_SQL + f""",
@@ -163,7 +163,7 @@ FROM p
 
 def category_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, orders and customers per product category (first word of the name)."""
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "product_name"])
+    lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "product_name", "revenue")
     return S.category_monthly_sales(lines)
 
 
@@ -179,7 +179,7 @@ FROM c WHERE order_date IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
 
 def top_products_view(spark: SparkSession, folder: str, top_n: int = 8) -> DataFrame:
     """Top products by revenue over all current lines (the product filter never applies here)."""
-    lines = current_sales(_feed(spark, folder), ["product_id", "product_name", "quantity"])
+    lines = current_table(spark, folder).select("product_id", "product_name", "quantity", "revenue")
     return S.top_products(lines, top_n)
 
 
@@ -196,7 +196,7 @@ FROM p QUALIFY rank <= 8
 
 def top_products_by_region(spark: SparkSession, folder: str, top_n: int = 8) -> DataFrame:
     """Top products by revenue for every region choice, 'ALL' included."""
-    lines = current_sales(_feed(spark, folder), ["product_id", "product_name", "quantity", "region"])
+    lines = current_table(spark, folder).select("product_id", "product_name", "quantity", "region", "revenue")
     return S.top_products(S.with_choices(lines, "region", "region_choice"), top_n, ["region_choice"])
 
 
@@ -224,7 +224,7 @@ def top_products_by_filter(spark: SparkSession, folder: str, top_n: int = 8) ->
     Each line is repeated under at most four choice pairs, so one grouped pass
     answers every combination the dashboard's two drop-downs offer.
     """
-    lines = current_sales(_feed(spark, folder), ["product_id", "product_name", "quantity", "region", "segment"])
+    lines = current_table(spark, folder).select("product_id", "product_name", "quantity", "region", "segment", "revenue")
     choices = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
     return S.top_products(choices, top_n, ["region_choice", "segment_choice"])
 
@@ -255,7 +255,7 @@ FROM p QUALIFY rank <= 8
 
 def customer_segmentation_view(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and distinct customers for the region → segment → category hierarchy."""
-    lines = current_sales(_feed(spark, folder), ["customer_id", "product_name", "region", "segment"])
+    lines = current_table(spark, folder).select("customer_id", "product_name", "region", "segment", "revenue")
     return S.segment_hierarchy(lines)
 
 
@@ -279,7 +279,7 @@ def _rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
 
 def rfm_view(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency, monetary value and modal segment per customer over all current lines."""
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment"])
+    lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "revenue")
     return _rfm(lines)
 
 
@@ -311,7 +311,7 @@ RFM_VIEW_SQL = "WITH " + CURRENT_SALES_SQL + ",\nbase AS (SELECT * FROM sales),\
 
 def rfm_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Customer RFM and modal segment for every region choice, 'ALL' included."""
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment", "region"])
+    lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "region", "revenue")
     return _rfm(S.with_choices(lines, "region", "region_choice"), ["region_choice"])
 
 
@@ -332,7 +332,7 @@ def rfm_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     The anchor date is taken within each pair, as the dashboard computes RFM
     over the lines its filters leave.
     """
-    lines = current_sales(_feed(spark, folder), ["order_id", "order_date", "customer_id", "segment", "region"])
+    lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "region", "revenue")
     choices = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
     return _rfm(choices, ["region_choice", "segment_choice"])
 
@@ -361,8 +361,7 @@ def customer_sales_dashboard(spark: SparkSession, folder: str, report: str | Non
     ``points`` (single purchases) to the folder ``report``, by default a new one under the
     checkpoint folder.
     """
-    lines = materialize(
-        current_sales(_feed(spark, folder), ["line_id", "order_date", "customer_name", "product_name"]), "sales")
+    lines = current_table(spark, folder).select("line_id", "order_date", "customer_name", "product_name", "revenue")
     write_tables({"monthly": S.monthly_sales(lines), "products": S.product_sales(lines), "points": S.sales_scatter_points(lines)},
                  report or work_dir(spark, "customer-sales"))
     return S.customer_revenue_ranking(lines)
@@ -378,7 +377,7 @@ FROM c
 
 def sales_scatter_points(spark: SparkSession, folder: str) -> DataFrame:
     """Date, revenue, customer and product of every current line with a date and a revenue."""
-    lines = current_sales(_feed(spark, folder), ["line_id", "order_date", "customer_name", "product_name"])
+    lines = current_table(spark, folder).select("line_id", "order_date", "customer_name", "product_name", "revenue")
     return S.sales_scatter_points(lines)
 
 
@@ -404,7 +403,7 @@ def filter_options(spark: SparkSession, folder: str, report: str | None = None)
     The range of the date picker is written as table ``date_bounds`` to the folder ``report``,
     by default a new one under the checkpoint folder.
     """
-    lines = current_lines(_feed(spark, folder), ["product_id", "product_name", "region", "segment"])
+    lines = current_table(spark, folder).select("product_id", "product_name", "region", "segment")
     write_tables({"date_bounds": date_bounds(spark, folder)}, report or work_dir(spark, "filter-options"))
     return S.filter_options(materialize(lines.distinct(), "choices"))
 
@@ -424,7 +423,7 @@ FROM (SELECT DISTINCT segment FROM sales WHERE segment IS NOT NULL)
 
 def first_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first five current lines by line id, all columns."""
-    return S.first_rows(current_lines(_feed(spark, folder)), n)
+    return S.first_rows(current_table(spark, folder).drop("revenue"), n)
 
 
 FIRST_ROWS_SQL = "WITH " + CURRENT_SALES_SQL + """
@@ -436,7 +435,7 @@ FROM current_lines QUALIFY position <= 5
 
 def lines_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Every current line's place in order-date order, missing dates last."""
-    return S.lines_by_date(current_lines(_feed(spark, folder), ["line_id", "order_date"]))
+    return S.lines_by_date(current_table(spark, folder).select("line_id", "order_date"))
 
 
 LINES_BY_DATE_SQL = "WITH " + CURRENT_SALES_SQL + """
@@ -447,7 +446,7 @@ FROM current_lines
 
 def enrich_with_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Current lines with the catalog's name and list price, unmatched lines kept."""
-    lines = current_lines(_feed(spark, folder), ["line_id", "product_id", "product_name"])
+    lines = current_table(spark, folder).select("line_id", "product_id", "product_name")
     return S.enrich_with_catalog(lines, read_table(spark, folder, "products"))
 
 
@@ -471,7 +470,7 @@ def approx_monthly_customers(spark: SparkSession, folder: str, rsd: float = 0.01
 
 def approx_revenue_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate revenue quartiles per region (rank error at most n / accuracy); n is exact."""
-    lines = current_sales(_feed(spark, folder), ["region"]).where(
+    lines = current_table(spark, folder).select("region", "revenue").where(
         F.col("region").isNotNull() & F.col("revenue").isNotNull()
     )
     q = F.percentile_approx("revenue", [0.25, 0.5, 0.75], accuracy)

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import sales as S
-from ledgerlens.operators.lines import current_lines, current_sales, matching_sales, with_revenue
+from ledgerlens.operators.lines import with_revenue
 from ledgerlens.operators.ordered import materialize
 from ledgerlens.plans.dashboard import CURRENT_SALES_SQL, MONEY_SQL, RFM_SQL_BODY
+from ledgerlens.sources.current import current_table
 from ledgerlens.sources.tables import read_table
 
 FIRST_DAY, LAST_DAY = "2024-01-01", "2024-12-31"
@@ -28,14 +29,14 @@ _LISTED = "product_id BETWEEN 'P00001' AND 'P00020' AND length(product_id) = 6"
 def _kept(spark: SparkSession, folder: str, columns: Sequence[str], **choices) -> DataFrame:
     """Current lines that the filters leave, with ``columns``, the filtered columns and revenue."""
     columns = list(dict.fromkeys([*columns, "order_date", "product_id", "region", "segment"]))
-    return matching_sales(read_table(spark, folder, "order_lines"), columns, lambda lines: S.filter_sales(lines, **choices))
+    return S.filter_sales(current_table(spark, folder), **choices).select(*columns, "revenue")
 
 
 def sales_trend_filtered(spark: SparkSession, folder: str, start=FIRST_DAY, end=LAST_DAY, products=PRODUCTS,
                          region="North", segment="Consumer") -> DataFrame:
     """Daily revenue, orders and moving average (kind ``day``), and their totals (kind ``kpi``)."""
     lines = _kept(spark, folder, ["order_id"], start=start, end=end, products=products, region=region, segment=segment)
-    lines = materialize(lines.select("order_date", "order_id", "revenue"), "filtered-lines")
+    lines = lines.select("order_date", "order_id", "revenue")
     days = S.sales_trend(lines).select(
         F.lit("day").alias("kind"), "order_date", "revenue", "orders", "ma7", F.lit(None).cast("double").alias("avg_order_value"))
     totals = S.sales_kpis(lines).where("orders > 0").select(
@@ -111,7 +112,7 @@ base AS (SELECT * FROM sales WHERE {_IN_2024} AND region = 'North' AND segment =
 
 def rfm_at_reference_date(spark: SparkSession, folder: str, reference_date="2025-07-01") -> DataFrame:
     """Every customer's recency on a chosen day; frequency and monetary value cover all their lines."""
-    lines = current_sales(read_table(spark, folder, "order_lines"), ["order_id", "order_date", "customer_id", "segment"])
+    lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "revenue")
     return S.rfm_from_customer_orders(S.customer_orders(lines), reference_date=reference_date).drop("last_order", "segment")
 
 
@@ -125,7 +126,7 @@ FROM sales WHERE customer_id IS NOT NULL GROUP BY 1
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers buy again in every later month, and for how much."""
-    return S.cohort_retention(current_sales(read_table(spark, folder, "order_lines"), ["customer_id", "order_date"]))
+    return S.cohort_retention(current_table(spark, folder).select("customer_id", "order_date", "revenue"))
 
 
 CUSTOMER_COHORT_RETENTION_SQL = "WITH " + CURRENT_SALES_SQL + f""",
@@ -147,7 +148,7 @@ FROM c JOIN s USING (first)
 
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, the five most often bought in the same order."""
-    lines = current_lines(read_table(spark, folder, "order_lines"), ["order_id", "product_id"])
+    lines = current_table(spark, folder).select("order_id", "product_id")
     return S.bought_together(materialize(S.baskets(lines), "baskets"))
 
 
