@@ -123,19 +123,19 @@ def field_of(name: str) -> Column:
 
 def typed_lines(classified: DataFrame) -> DataFrame:
     """Kept lines as typed order lines with revenue = quantity × unit_price."""
-    kept = classified.where(F.col("kind") == "kept")
+    return with_types(classified.where(F.col("kind") == "kept"))
+
+
+def with_types(lines: DataFrame, *also: str) -> DataFrame:
+    """Typed order-line columns and revenue of parsed lines, with the columns ``also``."""
     cols = {c: field_of(c) for c in REQUIRED_COLUMNS}
-    typed = kept.select(
-        "upload_id", "line_no",
+    typed = lines.select(
+        "upload_id", "line_no", *also,
         *[(PARSERS[c](cols[c]) if c in PARSERS else cols[c]).alias(c) for c in REQUIRED_COLUMNS],
     )
     return typed.withColumn("revenue", F.col("quantity").cast("double") * F.col("unit_price"))
 
 
-def quarantined_lines(classified: DataFrame) -> DataFrame:
-    return classified.where(F.col("kind") == "quarantined").select("upload_id", "line_no", "reason")
-
-
 def file_check(heads: DataFrame, classified: DataFrame) -> DataFrame:
     """Per upload: status, missing required columns, data lines, kept and quarantined lines."""
     counts = classified.groupBy("upload_id").agg(

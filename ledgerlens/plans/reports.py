@@ -82,20 +82,10 @@ def marketing_stats_report(spark: SparkSession, folder: str, report: str | None
     sales = F.col("Sales").cast("double")
     spend = F.col("Marketing_Spend").cast("double")
     slope, intercept = ST.ols(sales, spend)
-    agg = m.agg(
-        F.count("Sales").alias("n_rows"),
-        F.avg(sales).alias("sales_mean"),
-        F.stddev_samp(sales).alias("sales_std"),
-        F.avg(spend).alias("spend_mean"),
-        F.stddev_samp(spend).alias("spend_std"),
-        ST.pearson(spend, sales).alias("pearson_r"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-    )
-    t = F.try_divide(F.col("sales_mean") - F.lit(SALES_BENCHMARK), F.col("sales_std") / F.sqrt(F.col("n_rows")))
-    out = agg.withColumn("t_stat", t)
-    out = out.withColumn("p_value", ST.student_t_two_sided_p(F.col("t_stat"), (F.col("n_rows") - 1).cast("double")))
-    out = out.withColumn("reject_h0", F.col("p_value") < F.lit(0.05))
+    pairs = m.agg(F.avg(spend).alias("spend_mean"), F.stddev_samp(spend).alias("spend_std"),
+                  ST.pearson(spend, sales).alias("pearson_r"), slope.alias("slope"), intercept.alias("intercept"))
+    test = ST.one_sample_ttest(m.select(sales.alias("Sales")), "Sales", SALES_BENCHMARK)
+    out = test.withColumnsRenamed({"n": "n_rows", "mean": "sales_mean", "std": "sales_std"}).crossJoin(F.broadcast(pairs))
     out = out.withColumn("predicted_sales", F.col("intercept") + F.col("slope") * F.lit(SPEND_TO_PREDICT))
     return out.select(
         "n_rows", "sales_mean", "sales_std", "spend_mean", "spend_std", "pearson_r", "t_stat", "p_value",

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from ledgerlens.operators import sales as S
 from ledgerlens.operators import uploads as U
+from ledgerlens.operators.ordered import materialize
 from ledgerlens.session import work_dir
 from ledgerlens.streaming.commits import CommitLog
 from ledgerlens.sources.tables import read_table
@@ -19,8 +20,9 @@ TYPED_COLUMNS = ["upload_id", "line_no", *U.REQUIRED_COLUMNS, "revenue"]
 
 
 def _parsed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Headers, written once as every report needs them twice, and the data lines classified by them."""
     uploads = read_table(spark, folder, "upload_lines")
-    heads = U.headers(uploads)
+    heads = materialize(U.headers(uploads), "upload-headers")
     return heads, U.data_lines(uploads, heads)
 
 
@@ -36,16 +38,14 @@ def ingest_uploads(uploads: DataFrame, out_dir: str) -> tuple[DataFrame, DataFra
     log = CommitLog(spark, out_dir)
     last = log.latest()
     version = 1 if last is None else last.version + 1
-    heads = U.headers(uploads)
-    classified = U.data_lines(uploads, heads)
-    paths = {"lines": log.version_path(version, "lines"), "quarantine": log.version_path(version, "quarantine")}
-    typed, held_back = U.typed_lines(classified), U.quarantined_lines(classified)
-    typed.write.parquet(paths["lines"])
-    held_back.write.parquet(paths["quarantine"])
-    log.commit(version, version, None, paths)
-    lines = spark.read.schema(typed.schema).parquet(paths["lines"]).select(*TYPED_COLUMNS)
-    quarantine = spark.read.schema(held_back.schema).parquet(paths["quarantine"]).select("upload_id", "line_no", "reason")
-    return lines, quarantine
+    path = log.version_path(version, "lines")
+    # One pass parses every line and writes both tables, each to its own folder by kind.
+    parsed = U.with_types(U.data_lines(uploads, U.headers(uploads)).where("kind <> 'rejected'"), "kind", "reason")
+    parsed.write.partitionBy("kind").parquet(path)
+    log.commit(version, version, None, {"lines": path})
+    stored = spark.read.schema(parsed.schema).parquet(path)
+    return (stored.where("kind = 'kept'").select(*TYPED_COLUMNS),
+            stored.where("kind = 'quarantined'").select("upload_id", "line_no", "reason"))
 
 
 def order_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,12 +108,9 @@ def apply_uploads(uploads: DataFrame, store: str) -> DataFrame:
     Returns the pointer row of the active data set (no row if none).
     """
     spark = uploads.sparkSession
-    heads = U.headers(uploads)
-    classified = U.data_lines(uploads, heads)
-    check = U.file_check(heads, classified)
-    order = Window.orderBy(F.col("uploaded_at").desc(), F.col("upload_id").desc())
-    winner = check.where(F.col("status") == "accepted").withColumn("_r", F.row_number().over(order)).where("_r = 1")
-    chosen = winner.select("upload_id", "file_name", "uploaded_at", F.col("kept_lines").alias("row_count")).collect()
+    heads = materialize(U.headers(uploads), "upload-headers")
+    accepted = heads.where("status = 'accepted'")
+    chosen = accepted.orderBy(F.col("uploaded_at").desc(), F.col("upload_id").desc()).limit(1).collect()
     current = _latest_pointer(spark, store)
     if not chosen:
         return current if current is not None else spark.createDataFrame(
@@ -122,12 +119,12 @@ def apply_uploads(uploads: DataFrame, store: str) -> DataFrame:
     previous_version = current.first()["version"] if current is not None and current.first() is not None else 0
     version = int(previous_version) + 1
     data_path = f"{store}/versions/v{version:08d}-{uuid.uuid4().hex[:12]}"
-    typed = U.typed_lines(classified.where(F.col("upload_id") == row["upload_id"]))
-    typed.write.parquet(f"{data_path}/lines")
+    # Only the lines of the new data set are parsed.
+    U.typed_lines(U.data_lines(uploads.where(F.col("upload_id") == row["upload_id"]), heads)).write.parquet(f"{data_path}/lines")
     active = spark.read.parquet(f"{data_path}/lines")
     S.filter_options(active).write.parquet(f"{data_path}/choices")
     pointer = spark.createDataFrame(
-        [(version, row["upload_id"], row["file_name"], row["uploaded_at"], int(row["row_count"]), data_path)],
+        [(version, row["upload_id"], row["file_name"], row["uploaded_at"], active.count(), data_path)],
         "version bigint, upload_id bigint, file_name string, uploaded_at timestamp_ntz, row_count bigint, path string",
     )
     pointer.coalesce(1).write.mode("append").json(f"{store}/_pointers")

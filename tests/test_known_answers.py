@@ -8,35 +8,24 @@ from ledgerlens.operators import sales as S
 from ledgerlens.operators import stats as ST
 from ledgerlens.operators.lines import with_revenue
 
-# Made-up customer purchases in January 2025.
-CUSTOMER_SALES = [
-    (101, "Aarav", "Laptop", 1, 60000, "2025-01-05"), (102, "Diya", "Headphones", 2, 2000, "2025-01-06"),
-    (103, "Karan", "Keyboard", 1, 1500, "2025-01-07"), (101, "Aarav", "Mouse", 3, 800, "2025-01-10"),
-    (104, "Riya", "Monitor", 1, 12000, "2025-01-12"), (105, "Mohan", "Laptop", 1, 60000, "2025-01-15"),
-    (102, "Diya", "Mouse", 2, 800, "2025-01-18"), (106, "Sneha", "Keyboard", 1, 1500, "2025-01-19"),
-    (107, "Rahul", "Laptop", 1, 60000, "2025-01-21"), (101, "Aarav", "Headphones", 1, 2000, "2025-01-25"),
-    (103, "Karan", "Monitor", 2, 12000, "2025-01-28"), (102, "Diya", "Laptop", 1, 60000, "2025-01-29"),
+# Made-up purchases at a garden shop over two months: customer, product, quantity, price, day.
+PURCHASES = [
+    (7, "Okonkwo", "Spade", 2, 15.0, "2023-03-02"), (8, "Lindqvist", "Seeds", 10, 1.5, "2023-03-09"),
+    (7, "Okonkwo", "Seeds", 4, 1.5, "2023-04-01"), (9, "Moreau", "Bench", 1, 120.0, "2023-04-11"),
+    (8, "Lindqvist", "Spade", 1, 15.0, "2023-04-20"), (10, "Tanaka", "Seeds", 20, 1.5, "2023-04-30"),
 ]
 
 
-def _customer_lines(spark):
-    df = spark.createDataFrame(CUSTOMER_SALES, "customer_id bigint, customer_name string, product_name string, "
-                                               "quantity bigint, unit_price bigint, day string")
-    return with_revenue(df.withColumn("order_date", F.to_timestamp_ntz("day")).withColumn(
-        "line_id", F.monotonically_increasing_id()))
-
-
 def test_customer_sales_answers(spark):
-    lines = _customer_lines(spark)
-    assert S.total_sales(lines).first()["total_sales"] == 289000.0
-    top = [(r["customer_name"], r["revenue"]) for r in S.top_customers(lines, 5).orderBy("rank").collect()]
-    assert top == [("Diya", 65600.0), ("Aarav", 64400.0), ("Mohan", 60000.0), ("Rahul", 60000.0), ("Karan", 25500.0)]
-    months = S.monthly_sales(lines).collect()
-    assert [(r["month"], r["revenue"]) for r in months] == [("2025-01", 289000.0)]
-    products = {r["product_name"]: (r["revenue"], r["share"]) for r in S.product_sales(lines).collect()}
-    assert {k: v[0] for k, v in products.items()} == {
-        "Laptop": 240000.0, "Monitor": 36000.0, "Headphones": 6000.0, "Mouse": 4000.0, "Keyboard": 3000.0}
-    assert abs(sum(v[1] for v in products.values()) - 1.0) < 1e-12
+    df = spark.createDataFrame(PURCHASES, "customer_id bigint, customer_name string, product_name string, "
+                                          "quantity bigint, unit_price double, day string")
+    lines = with_revenue(df.withColumn("order_date", F.to_timestamp_ntz("day")))
+    assert S.total_sales(lines).first()["total_sales"] == 216.0
+    top = [(r["customer_name"], r["revenue"]) for r in S.top_customers(lines, 3).orderBy("rank").collect()]
+    assert top == [("Moreau", 120.0), ("Okonkwo", 36.0), ("Lindqvist", 30.0)]  # Tanaka's 30 comes later by name
+    assert {(r["month"], r["revenue"]) for r in S.monthly_sales(lines).collect()} == {("2023-03", 45.0), ("2023-04", 171.0)}
+    products = {r["product_name"]: (r["revenue"], round(r["share"], 6)) for r in S.product_sales(lines).collect()}
+    assert products == {"Spade": (45.0, 0.208333), "Seeds": (51.0, 0.236111), "Bench": (120.0, 0.555556)}
 
 
 def test_best_line_is_not_best_total(spark):

@@ -5,8 +5,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import sales as S
+from ledgerlens.operators import uploads as U
 from ledgerlens.operators.lines import current_sales
 from ledgerlens.plans import dashboard as D
 from ledgerlens.plans import scoring as SC
@@ -43,7 +45,6 @@ def unpartitioned_windows(text: str) -> list[str]:
 
 def test_window_check_catches_a_global_window(spark, sf_small):
     from pyspark.sql import Window
-    from pyspark.sql import functions as F
 
     lines = spark.read.parquet(f"{sf_small}/order_lines.parquet")
     bad = lines.withColumn("n", F.row_number().over(Window.orderBy("line_id")))
@@ -64,10 +65,9 @@ def test_hot_customer_is_combined_before_the_shuffle(spark, sf_small):
     feed = spark.read.parquet(f"{sf_small}/order_lines.parquet")
     lines = current_sales(feed, ["order_id", "order_date", "customer_id", "segment"])
     text = plan_text(S.customer_orders(lines))
-    first_exchange = text.index("Exchange", text.index("WindowGroupLimit"))
-    partial = text.index("partial_max(order_date")
     assert "partial_count(distinct order_id" in text and "partial_mode(segment" in text
-    assert partial > 0 and first_exchange > 0
+    # Steps are described in the order in which they run.
+    assert text.index("partial_max(order_date") < text.index("hashpartitioning(customer_id")
 
 
 def test_rfm_reads_the_feed_once(spark, sf_small):
@@ -90,11 +90,14 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     scan = text[text.index("Scan parquet"):]
     assert "ReadSchema: struct<line_id:bigint,order_id:string,order_date:timestamp_ntz" in scan
     assert "customer_name" not in scan.split("ReadSchema:")[1].split("\n")[0]
+    pushed = scan.split("PushedFilters:")[1].split("\n")[0]
+    assert "GreaterThanOrEqual(order_date" in pushed and "EqualTo(region,North)" in pushed and "In(product_id" in pushed
     kpis = plan_text(D.sales_kpis(spark, sf_small))
     read = kpis.split("ReadSchema:")[1].split("\n")[0]
     assert "product_name" not in read and "customer_name" not in read
-    marks = plan_text(PU.upload_file_check(spark, sf_small))
-    assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,0)" in marks
+    headers = plan_text(U.headers(spark.read.parquet(f"{sf_small}/upload_lines.parquet")))
+    assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,0)" in headers
+    assert plan_text(PU.upload_file_check(spark, sf_small)).count("upload_lines.parquet") == 1  # lines are parsed once
 
 
 def test_current_lines_drop_repeats_before_the_shuffle(spark, sf_small):
@@ -102,3 +105,21 @@ def test_current_lines_drop_repeats_before_the_shuffle(spark, sf_small):
 
     text = plan_text(current_lines(spark.read.parquet(f"{sf_small}/order_lines.parquet")))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_views_share_the_table_of_current_lines(spark, scratch):
+    """Views read the stored table, which follows the feed's files."""
+    rows = [(1, "O1", 2.0, "2024-01-01"), (1, "O1", 3.0, "2024-01-02"), (2, "O2", 5.0, "2024-01-01")]  # made up; line 1 is corrected
+    columns = ["quantity", "order_date", "customer_id", "customer_name", "product_id", "product_name", "region", "segment"]
+    kinds = dict(zip(columns, ["bigint", "timestamp_ntz", *["string"] * 6]))
+    feed = spark.createDataFrame(rows, "line_id long, order_id string, unit_price double, at string").select(
+        "line_id", "order_id", "unit_price", *[F.lit("1" if c == "quantity" else None).cast(k).alias(c) for c, k in kinds.items()],
+        F.to_timestamp_ntz("at").alias("ingested_at"))
+    path = f"{scratch}/order_lines.parquet"
+    feed.limit(2).write.parquet(path)
+    assert D.sales_kpis(spark, scratch).first()["total_revenue"] == 3.0
+    tables = len(spark.catalog.listTables())
+    text = plan_text(D.monthly_sales(spark, scratch))
+    assert "current-lines" in text and "line_id" not in text.split("ReadSchema")[1] and len(spark.catalog.listTables()) == tables
+    feed.where("line_id = 2").write.mode("append").parquet(path)
+    assert D.sales_kpis(spark, scratch).first()["total_revenue"] == 8.0

@@ -1,6 +1,7 @@
 """Statistics, grading and score-evaluation jobs against DuckDB and known answers."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,30 +38,40 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same(query(spark, folder), folder, sql, rel=1e-7, abs_=1e-7)
 
 
-MARKETING = [
-    ("Jan", 54000, 15000), ("Feb", 58000, 16000), ("Mar", 60000, 17000), ("Apr", 63000, 18000),
-    ("May", 64000, 19000), ("Jun", 68000, 20000), ("Jul", 70000, 21000), ("Aug", 72000, 22000),
-    ("Sep", 75000, 23000), ("Oct", 77000, 24000), ("Nov", 80000, 25000), ("Dec", 82000, 26000),
-]
-
-
-def test_marketing_known_answers(spark):
-    df = spark.createDataFrame(MARKETING, "Month string, Sales bigint, Marketing_Spend bigint")
-    t = ST.one_sample_ttest(df.withColumn("Sales", F.col("Sales").cast("double")), "Sales", 60000).first()
-    assert math.isclose(t["t_stat"], 3.311323, rel_tol=1e-6)
-    assert math.isclose(t["p_value"], 0.00693723, rel_tol=1e-5)
-    assert t["reject_h0"] is True
-    slope, intercept = ST.ols(F.col("Sales").cast("double"), F.col("Marketing_Spend").cast("double"))
-    fit = df.agg(slope.alias("s"), intercept.alias("i"), ST.pearson(F.col("Sales"), F.col("Marketing_Spend")).alias("r")).first()
-    assert math.isclose(fit["s"], 2.486014, rel_tol=1e-6)
-    assert math.isclose(fit["i"], 17620.046620, rel_tol=1e-8)
-    assert math.isclose(fit["i"] + fit["s"] * 30000, 92200.466200, rel_tol=1e-8)
-    assert math.isclose(fit["r"], 0.998229, rel_tol=1e-6)
-    hist = [r["count"] for r in ST.equal_width_histogram(df, "Sales", 6).orderBy("bin").collect()]
-    assert hist == [2, 2, 1, 3, 2, 2]
-    d = {r["column_name"]: r for r in ST.describe(df, ["Sales", "Marketing_Spend"]).collect()}
-    assert (d["Sales"]["q25"], d["Sales"]["q50"], d["Sales"]["q75"]) == (62250.0, 69000.0, 75500.0)
-    assert math.isclose(d["Sales"]["std"], 8979.353422, rel_tol=1e-9)
+def test_marketing_report_of_four_months(spark, scratch):
+    """Made-up months with sums that can be done by hand: spend deviates by 15 and 5, sales by 29 and 11."""
+    rows = [("M", "2023-01", 60_031, 10), ("M", "2023-02", 60_049, 20), ("M", "2023-03", 60_071, 30), ("M", "2023-04", 60_089, 40),
+            ("M", "2023-04", 60_089, 40)]  # the last row is repeated
+    df = spark.createDataFrame(rows, "market string, Month string, Sales bigint, Marketing_Spend bigint")
+    df.write.parquet(f"{scratch}/marketing_spend.parquet")
+    row = R.marketing_stats_report(spark, scratch, f"{scratch}/report").first()
+    t = 60 / math.sqrt(1924 / 3 / 4)
+    angle = math.atan(t / math.sqrt(3))  # Student's t with three degrees of freedom has a closed form
+    want = {"n_rows": 4, "sales_mean": 60_060.0, "sales_std": math.sqrt(1924 / 3), "spend_mean": 25.0, "spend_std": math.sqrt(500 / 3),
+            "pearson_r": 980 / math.sqrt(500 * 1924), "t_stat": t, "p_value": 1 - 2 / math.pi * (angle + math.sin(angle) * math.cos(angle)),
+            "reject_h0": True, "slope": 1.96, "intercept": 60_011.0, "predicted_sales": 60_011 + 1.96 * 30_000}
+    assert row.asDict().keys() == want.keys()
+    assert all(math.isclose(row[k], v, rel_tol=1e-9) for k, v in want.items())
+    assert [r["count"] for r in spark.read.parquet(f"{scratch}/report/histogram").orderBy("bin").collect()] == [1, 1, 0, 0, 1, 1]
+    summary = {r["column_name"]: r for r in spark.read.parquet(f"{scratch}/report/summary").collect()}
+    assert [summary["Sales"][q] for q in ("q25", "q50", "q75")] == [60_044.5, 60_060.0, 60_075.5]
+
+
+def test_quantiles_of_any_values(spark):
+    """Against sorting: repeats, extremes, tiny and huge numbers, and single values."""
+    draw = random.Random(6)
+    groups = {"even": [float(i) for i in range(5000)], "one": [3.5], "same": [2.0] * 70, "two": [1.0, 9.0],
+              "wide": [draw.choice([-1, 1]) * 10.0 ** draw.randint(-300, 300) * draw.random() for _ in range(3000)],
+              "ends": [float("-inf"), -1e308, 0.0, 5e-324, 1e308, float("inf")], "skewed": [0.0] * 900 + [draw.random() for _ in range(99)]}
+    rows = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in [*vs, None]], "column_name string, value double")
+    got = {r["column_name"]: r for r in ST.exact_quantiles(rows, [0.1, 0.5, 0.93]).collect()}
+    for name, values in groups.items():
+        values = sorted(values)
+        for q in (0.1, 0.5, 0.93):
+            at = q * (len(values) - 1)
+            low, high = values[math.floor(at)], values[math.ceil(at)]
+            want = low if low == high else low + (at - math.floor(at)) * (high - low)
+            assert got[name][f"q{round(q * 100)}"] == want or math.isnan(want), name
 
 
 def test_degenerate_statistics_are_null(spark):
@@ -68,7 +79,7 @@ def test_degenerate_statistics_are_null(spark):
     row = df.agg(ST.pearson(F.col("x"), F.col("y")).alias("r"), F.regr_slope("x", "y").alias("s")).first()
     assert row["r"] is None and row["s"] is None
     one = ST.equal_width_histogram(spark.createDataFrame([(4.0,), (4.0,)], "v double"), "v", 6).orderBy("bin").collect()
-    assert [r["count"] for r in one] == [0, 0, 0, 3 - 1, 0, 0] or sum(r["count"] for r in one) == 2
+    assert [r["count"] for r in one] == [0, 0, 0, 2, 0, 0]
     assert one[0]["lower"] == 3.5 and one[-1]["upper"] == 4.5
 
 
