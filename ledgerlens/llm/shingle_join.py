@@ -19,8 +19,11 @@ from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.tables import written
 from ledgerlens.llm.text import SPACED, column_runs, mix, ngram_hashes, word_hashes
 
-#: Counters that tell frequent n-grams from rare ones; the table is of this size for any corpus.
-COUNTERS = 1 << 20
+#: Bytes of text for each counter that tells frequent n-grams from rare ones. With fewer counters, frequent ones
+#: pass for rare and bring unrelated texts together, so their number, a power of two, follows the corpus.
+BYTES_PER_COUNTER = 128
+#: The fewest and the most counters. Each is one byte of a table that every worker holds, 32 MB at most.
+COUNTERS = 1 << 20, 1 << 25
 #: Sets sharing an n-gram whose signatures are compared in one task; larger groups go on without that test.
 COMPARED_SETS = 2048
 #: Sets that one prefix tree holds. Larger groups are dealt over several trees with a common first set.
@@ -38,32 +41,41 @@ def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def _frequency_table(docs: DataFrame, n: int) -> np.ndarray:
-    """Binary magnitude of how many texts hold an n-gram, by counter: one fixed-size table over all texts."""
+    """Binary magnitude of how many texts hold an n-gram, by counter, over all texts."""
+    size = docs.agg(F.sum(F.octet_length(docs.columns[0]))).first()[0] or 0
+    counted = min(max(1 << (size // BYTES_PER_COUNTER).bit_length(), COUNTERS[0]), COUNTERS[1])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(COUNTERS, np.int64)
+        counters = np.zeros(counted, np.uint32)
         for batch in batches:
             for grams in _chunks(_sets(batch.column(0), n)):
-                counters += np.bincount((grams >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_SHARDS), pa.int32()), pa.array(
-            [part.astype("<u4").tobytes() for part in np.split(counters, _SHARDS)], pa.binary())], ["shard", "counters"])
+                np.add.at(counters, _counter(grams, counted), np.uint32(1))
+        # One task's share of a counter needs no more than a byte: what exceeds it is frequent in any case.
+        parts = np.split(np.minimum(counters, 255).astype(np.uint8), _SHARDS)
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SHARDS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())],
+                                         ["shard", "counters"])
 
     def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in column_runs(batches, ["shard"]):
-            total = np.zeros(COUNTERS // _SHARDS, np.int64)
+            total = np.zeros(counted // _SHARDS, np.int64)
             for row in run.column("counters"):
-                total += np.frombuffer(row.as_buffer(), "<u4")
+                total += np.frombuffer(row.as_buffer(), np.uint8)
             yield pa.RecordBatch.from_arrays([run.column("shard").chunk(0)[:1], pa.array(
                 [np.frexp(total)[1].astype(np.uint8).tobytes()], pa.binary())], ["shard", "magnitudes"])
 
     found = (docs.mapInArrow(count, "shard int, counters binary").repartition(_SHARDS, "shard")
              .sortWithinPartitions("shard").mapInArrow(add, "shard int, magnitudes binary").collect())
-    table = np.zeros((_SHARDS, COUNTERS // _SHARDS), np.uint8)
+    table = np.zeros((_SHARDS, counted // _SHARDS), np.uint8)
     for row in found:
         table[row["shard"]] = np.frombuffer(row["magnitudes"], np.uint8)
     return np.minimum(table.reshape(-1), 31)
 
 
+def _counter(grams: np.ndarray, counted: int) -> np.ndarray:
+    """The counter of each n-gram: its highest bits."""
+    return (grams >> np.uint64(65 - counted.bit_length())).astype(np.int64)
+
+
 def _chunks(sets: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.ndarray]:
     held, n = [], 0
     for grams in sets:
@@ -78,7 +90,7 @@ def _chunks(sets: Iterator[np.ndarray], size: int = 1 << 20) -> Iterator[np.ndar
 
 def _in_order(grams: np.ndarray, magnitudes: np.ndarray) -> np.ndarray:
     """The set in global order: as numbers that ascend from rare to frequent, then by hash."""
-    rank = magnitudes[(grams >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << _HASH_BITS
+    rank = magnitudes[_counter(grams, len(magnitudes))].astype(np.uint64) << _HASH_BITS
     return np.sort(rank | (mix(grams) >> (np.uint64(64) - _HASH_BITS)))
 
 
@@ -144,6 +156,11 @@ class PrefixTree:
             i = self.parent[i]
         return i
 
+    def heads(self) -> list[int]:
+        """For every set the first one that links lead to."""
+        first: dict[int, int] = {}
+        return [first.setdefault(self._find(i), i) for i in range(len(self.parent))]
+
     def links(self, grams: np.ndarray) -> list[int]:
         me, size, found = len(self.parent), len(grams), []
         self.parent.append(me)
@@ -274,8 +291,10 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in column_runs(batches, ["gram", "tree"]):
             ids, tree = run.column("id").to_pylist(), PrefixTree(percent)
-            links = [(ids[i], ids[j]) for i, row in enumerate(run.column("grams"))
-                     for j in tree.links(np.frombuffer(row.as_buffer(), np.uint64))]
+            for row in run.column("grams"):
+                tree.links(np.frombuffer(row.as_buffer(), np.uint64))
+            # Each set points to the first of those it is connected with, so few rounds join the trees later.
+            links = [(i, ids[head]) for i, head in zip(ids, tree.heads()) if i != ids[head]]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
@@ -331,10 +350,14 @@ def _join_remaining(links: DataFrame, firsts: DataFrame, signs: DataFrame, whole
         return written(placed.join(mixed.select("gram", "low"), "gram"), "shingles-apart")
 
     left = apart(links)
+    if left.isEmpty():
+        return links
     heads = left.groupBy("gram", "part", "low").agg(F.min("id").alias("a"))
     anchors = heads.where("part = low").select("gram", F.col("a").alias("b"))
     links = written(links.unionByName(verified(heads.where("part > low").join(anchors, "gram").select("a", "b"))), "shingle-links")
     left = apart(links)
+    if left.isEmpty():
+        return links
     one, other = (left.select("gram", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "size", "place", "part")]) for k in "ab")
     rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
     pairs = one.join(other, "gram").where(
