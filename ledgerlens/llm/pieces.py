@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Spark runs a worker per core; threads inside a worker would only compete with them.
@@ -21,6 +23,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 REMEMBERED = 750_000
 LONGEST = 48
 
+#: Letters with ASCII punctuation after them. Splitting rules part the two, except at an apostrophe.
+_TAILED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 _SPLIT = re.compile(r" (?=\S)")
 _UNEVEN = re.compile(r"^ | $| \s")
 _ENCODERS: dict[tuple[int, bool], "PieceEncoder"] = {}
@@ -81,9 +85,43 @@ class PieceEncoder:
             self.known_lengths.update(frequent)
         return [sum(v) for v in self._values(texts, self.known_lengths, len, frequent)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every text as little-endian unsigned 32-bit integers; null reads as empty."""
-        return [b"".join(v) for v in self._values(texts, self.known, lambda e: array("I", e.ids).tobytes(), {})]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end as unsigned 32-bit integers, and the offsets between texts; null reads as empty.
+
+        Only for tokenizers that drop white space. Pieces are numbered per call, so each distinct one is looked up once.
+        """
+        texts = pc.fill_null(texts, "")
+        special = pc.match_substring_regex(texts, self.special.pattern) if self.special.pattern != "(?!)" else pa.array([False] * len(texts))
+        split = pc.split_pattern(pc.replace_substring(pc.if_else(special, "", texts), "\n", " "), " ")
+        pieces = split.flatten().dictionary_encode()
+        known = self._known_ids(pieces.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        ids, starts = np.frombuffer(b"".join(known), np.uint32), np.cumsum(sizes) - sizes
+        number = pieces.indices.to_numpy()
+        counts = sizes[number]
+        ends = np.append(0, np.cumsum(counts))
+        out = ids[np.arange(ends[-1]) + np.repeat(starts[number] - ends[:-1], counts)]
+        offsets = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        if pc.any(special).as_py():  # these are matched before a text is split, so their texts go to the library whole
+            parts = np.split(out, offsets[1:-1])
+            for i in np.flatnonzero(special.to_numpy(zero_copy_only=False)):
+                parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            out, offsets = np.concatenate(parts), np.append(0, np.cumsum(list(map(len, parts))))
+        return out, offsets
+
+    def _known_ids(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as bytes; new pieces are encoded together and remembered."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known, found = self.known, list(map(self.known.get, pieces))
+        cut = {i: _TAILED.fullmatch(pieces[i]) for i, v in enumerate(found) if v is None}
+        parts = {i: m.groups() if m else (pieces[i],) for i, m in cut.items()}
+        new = {p for both in parts.values() for p in both if p not in known}
+        fresh = dict(zip(new, (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(list(new), add_special_tokens=False))))
+        known.update((p, v) for p, v in fresh.items() if len(p) <= LONGEST)
+        for i, both in parts.items():
+            found[i] = b"".join([fresh[p] if p in fresh else known[p] for p in both])
+        return found
 
 
 def piece_encoder(spec: str, spaces_kept: bool) -> PieceEncoder:

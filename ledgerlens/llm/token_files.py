@@ -24,6 +24,7 @@ SEGMENT_TOKENS = 1 << 18
 #: Bits between two entries of a rank directory.
 _BLOCK = 512
 _MAGIC = 0x31434144
+_TEXTS_AT_ONCE = 1024
 
 SEGMENT_SCHEMA = ("part int, segment int, first long, n_tokens long, "
                   "doc_ids array<long>, doc_tokens array<long>, codes binary")
@@ -107,34 +108,36 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     segment makes a segment of its own.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.uint32)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = piece_encoder(spec.value, False), TaskContext.get().partitionId()
         ids: list[int | None] = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
+        counts: list[int] = []
         segment = first = size = 0
 
         def close() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(held), np.uint32)
+            tokens = np.concatenate(held)
             return pa.RecordBatch.from_pydict({
                 "part": pa.array([part], pa.int32()), "segment": pa.array([segment], pa.int32()),
                 "first": pa.array([first], pa.int64()), "n_tokens": pa.array([len(tokens)], pa.int64()),
                 "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                "doc_tokens": pa.array([[len(b) // 4 for b in held]], pa.list_(pa.int64())),
+                "doc_tokens": pa.array([counts], pa.list_(pa.int64())),
                 "codes": pa.array([encode_ids(tokens)], pa.binary())})
 
         for batch in batches:
-            names = batch.column(0).to_pylist()
-            for at in range(0, len(names), 256):
-                for name, code in zip(names[at:at + 256],
-                                      encoder.encode(batch.column(1).slice(at, 256).to_pylist())):
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part_of = batch.slice(at, _TEXTS_AT_ONCE)
+                tokens, offsets = encoder.encode(part_of.column(1))
+                for name, code in zip(part_of.column(0).to_pylist(), np.split(tokens, offsets[1:-1])):
                     ids.append(name)
-                    held.append(code + end)
-                    size += len(code) // 4 + 1
+                    held += [code, end]
+                    counts.append(len(code) + 1)
+                    size += len(code) + 1
                     if size >= SEGMENT_TOKENS:
                         yield close()
-                        segment, first, size, ids, held = segment + 1, first + size, 0, [], []
+                        segment, first, size, ids, held, counts = segment + 1, first + size, 0, [], [], []
         if held:
             yield close()
 
