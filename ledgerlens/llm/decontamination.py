@@ -183,7 +183,7 @@ class Phrases:
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[Phrases]:
     """Benchmark items in blocks of bounded size, so that no more than one block is held at a time."""
     held, size = [], 0
-    for row in benchmark.select(F.col(item_col).cast("string"), text_col).where(f"{text_col} is not null").toLocalIterator():
+    for row in benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")), text_col).where(f"{text_col} is not null").toLocalIterator():
         held.append((row[0], row[1]))
         size += len(row[1]) // 4 + 1
         if size > PHRASE_WORDS:
@@ -198,7 +198,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     Words are runs of ASCII letters, digits and non-ASCII characters, A-Z read as a-z. A passage is any
     ten consecutive words of an item, or the whole item if it is shorter; an item without words matches
-    nothing. Returns per row: the id (with ``whole_rows`` a struct ``row`` of all columns), ``n_words``, ``spans`` (merged half-open ranges of word numbers to
+    nothing, and an item without an id has an empty one. Returns per row: the id (with ``whole_rows`` a struct ``row`` of all columns), ``n_words``, ``spans`` (merged half-open ranges of word numbers to
     remove) and ``items`` (the items met, sorted as text). A null text has no words. Repeated rows are
     each returned.
     """

@@ -23,6 +23,8 @@ from ledgerlens.llm.text import mix, text_buffer, word_hashes
 BLOCK_WORDS = 1 << 20
 #: Occurrences counted by one merging task, about.
 PART_WORDS = 1 << 21
+#: Tasks that look for the first phrases of one language.
+_SHARES = 256
 _U = np.uint64
 
 _BREAKS = np.zeros(256, bool)
@@ -293,8 +295,12 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     # What a longer phrase contains also lies in its beginning or end one word shorter, which occur as often.
     inner = counted.where("size > 2").select("lang", F.col("n").alias("a"), F.explode(F.array(
         F.expr("substring_index(phrase, ' ', size - 1)"), F.expr("substring_index(phrase, ' ', 1 - size)"))).alias("phrase")).distinct()
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (best.join(inner, ["lang", "phrase", "a"], "left_anti")
-            .select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    kept = best.join(inner, ["lang", "phrase", "a"], "left_anti").select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    # A language can hold most phrases, so its first ones are found in shares before they meet in one task.
+    share = Window.partitionBy("lang", F.xxhash64("phrase") % _SHARES).orderBy(*order)
+    leading = kept.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
+    order = Window.partitionBy("lang").orderBy(*order)
+    return (leading
             .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

@@ -117,6 +117,12 @@ def test_pipeline_drops_copies_with_two_changed_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
 
 
+def test_pipeline_keeps_documents_without_an_id(spark):
+    rows = [(1, "some words that are here twice"), (2, "some words that are here twice"), (None, "some words that are here twice"), (3, None)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 3]
+
+
 def test_similar_texts_with_repeated_ids(docs, spark):
     once = {r.doc_id: r.component_id for r in similar_texts(docs).collect()}
     twice = [(r.doc_id, r.component_id) for r in similar_texts(docs.union(docs)).collect()]
@@ -167,6 +173,8 @@ def test_benchmark_passages(spark, docs, texts, empty):
         assert (row.n_words, row["items"]) == (len(words), sorted(names))
         assert {i for s in row.spans for i in range(s.begin, s.end)} == hit
     assert found.where("size(spans) > 0").count() > 3
+    nameless = spark.createDataFrame([(None, "lone words here"), ("b", "lone words here")], "item_id string, text string")
+    assert find_benchmark_passages(spark.createDataFrame([(1, "Lone words here!")], "doc_id long, text string"), nameless).first()["items"] == ["", "b"]
     assert find_benchmark_passages(empty, benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).where("size(spans) > 0").count() == 0
 
