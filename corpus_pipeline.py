@@ -21,9 +21,12 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group whose five-word shingles agree to at least 80%."""
-    kept = similar_texts(docs, percent=80, n=5).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group whose five-word shingles agree to at least 80%.
+
+    Documents without an id are in no group and stay, as do repeated rows of a document that stays.
+    """
+    dropped = similar_texts(docs, percent=80, n=5).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
