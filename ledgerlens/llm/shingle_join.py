@@ -243,7 +243,10 @@ def similar_texts(docs: DataFrame, percent: int = 90, n: int = 3, id_col: str =
     heads = classes.select(F.col("head").alias("id"), "print")
     # A row that is repeated as a whole counts once.
     single = lambda *columns: sets.join(heads, ["id", "print"], "left_semi").select("id", "print", *columns).dropDuplicates(["id", "print"])
-    firsts = single("size", "firsts").select("id", "size", F.posexplode("firsts").alias("place", "gram"))
+    # Most rows of this join go through here, so they travel with size and place in one number.
+    firsts = (single("size", "firsts").select("id", "size", F.posexplode("firsts").alias("place", "gram"))
+              .select("gram", "id", (F.shiftleft("size", 32) + F.col("place")).alias("spot")).repartition("gram")
+              .select("gram", "id", F.shiftright("spot", 32).alias("size"), F.col("spot").bitwiseAND(0xFFFFFFFF).cast("int").alias("place")))
     alike = Window.partitionBy("gram")
     by_size = alike.orderBy("size")
     near = F.coalesce(F.lead("size").over(by_size) * percent <= F.col("size") * 100, F.lit(False)) | F.coalesce(
