@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import missing_to_null, round_money
 from ledgerlens.operators import features as FE
 from ledgerlens.operators import profiling as PR
 from ledgerlens.sources.tables import read_table
@@ -93,6 +94,29 @@ def clip_monthly_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly charge clamped to 18-200, missing kept missing."""
     return FE.clip_monthly_charges(_subscribers(spark, folder))
 
+def billed_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscribers' charges, a missing one worked out from the other and the tenure, to two decimals."""
+    monthly, total = (missing_to_null(c) for c in ("MonthlyCharges", "TotalCharges"))
+    months = F.nullif("tenure_months", F.lit(0))
+    filled = F.when(total.isNull() & monthly.isNotNull(), "TotalCharges").when(monthly.isNull() & (total / months).isNotNull(), "MonthlyCharges")
+    return read_table(spark, folder, "subscribers").select(
+        "customerID", F.coalesce(monthly, round_money(total / months)).alias("MonthlyCharges"),
+        F.coalesce(total, round_money(monthly * F.col("tenure_months"))).alias("TotalCharges"), filled.alias("filled"))
+
+
+BILLED_CHARGES_SQL = """
+WITH s AS (
+    SELECT customerID, tenure_months, CASE WHEN NOT isnan(MonthlyCharges) THEN MonthlyCharges END AS m,
+           CASE WHEN NOT isnan(TotalCharges) THEN TotalCharges END AS t
+    FROM subscribers
+)
+SELECT customerID,
+       coalesce(m, round_even(t / nullif(tenure_months, 0) * 100, 0) / 100) AS MonthlyCharges,
+       coalesce(t, round_even(m * tenure_months * 100, 0) / 100) AS TotalCharges,
+       CASE WHEN t IS NULL AND m IS NOT NULL THEN 'TotalCharges'
+            WHEN m IS NULL AND t IS NOT NULL AND tenure_months <> 0 THEN 'MonthlyCharges' END AS filled
+FROM s
+"""
 
 
 SUBSCRIBER_COLUMNS = [

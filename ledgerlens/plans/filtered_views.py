@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import missing_to_null, money_sum
 from ledgerlens.operators import sales as S
 from ledgerlens.operators.lines import with_revenue
 from ledgerlens.operators.ordered import materialize
@@ -199,3 +200,67 @@ SELECT strftime(month, '%Y-%m') AS month, coalesce(revenue_at_close, 0) AS reven
        coalesce(revenue_now, 0) AS revenue_now, coalesce(late_lines, 0) AS late_lines, coalesce(late_revenue, 0) AS late_revenue
 FROM past FULL JOIN present USING (month)
 """
+
+
+def price_realisation(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of its list price each product earns; a renamed product's lines count at the price under their name."""
+    own_name = F.trim("product_name").alias("name")
+    prices = (read_table(spark, folder, "products").select("product_id", own_name, missing_to_null("list_price").alias("list_price"))
+              .groupBy("product_id", "name").agg(F.max("list_price").alias("list_price")).where("list_price IS NOT NULL"))
+    lines = current_table(spark, folder).where("revenue IS NOT NULL").select("product_id", own_name, "quantity", "revenue")
+    listed = lines.join(prices, ["product_id", "name"]).withColumn("list_value", F.col("quantity") * F.col("list_price"))
+    return listed.groupBy("product_id").agg(
+        F.sum("quantity").alias("units"), money_sum("revenue").alias("revenue"), money_sum("list_value").alias("list_value")
+    ).withColumn("realisation", F.try_divide("revenue", "list_value"))
+
+
+PRICE_REALISATION_SQL = "WITH " + CURRENT_SALES_SQL + f""",
+prices AS (
+    SELECT product_id, trim(product_name, ' ') AS name, max(list_price) AS list_price
+    FROM products WHERE NOT isnan(list_price) GROUP BY 1, 2
+),
+p AS (
+    SELECT s.product_id, CAST(sum(quantity) AS BIGINT) AS units, {MONEY_SQL} AS revenue,
+           CAST(sum(CAST(quantity * list_price AS DECIMAL(38, 6))) AS DOUBLE) AS list_value
+    FROM sales s JOIN prices p ON s.product_id = p.product_id AND trim(s.product_name, ' ') = p.name
+    WHERE revenue IS NOT NULL GROUP BY 1
+)
+SELECT *, revenue / nullif(list_value, 0) AS realisation FROM p
+"""
+
+
+def customer_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's revenue against the year before, by what customers did: new, returned, grown, shrunk, unchanged or lost."""
+    lines = current_table(spark, folder).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    years = lines.groupBy("customer_id", F.year("order_date").alias("year")).agg(F.round(money_sum("revenue"), 2).alias("revenue"))
+    years = years.withColumn("first", F.min("year").over(Window.partitionBy("customer_id")))
+    # A year's revenue is also what the next year is compared with.
+    sides = F.array(F.struct("year", F.col("revenue").alias("now"), F.lit(None).cast("double").alias("before")),
+                    F.struct((F.col("year") + 1).alias("year"), F.lit(None).cast("double").alias("now"), F.col("revenue").alias("before")))
+    compared = years.select("customer_id", "first", F.inline(sides)).groupBy("customer_id", "first", "year").agg(
+        F.max("now").alias("now"), F.max("before").alias("before"))
+    span = lines.agg(F.year(F.min("order_date")).alias("_from"), F.year(F.max("order_date")).alias("_to"))
+    now, before = F.col("now"), F.col("before")
+    movement = (F.when(now.isNull(), "lost").when(before.isNull(), F.when(F.col("first") == F.col("year"), "new").otherwise("returned"))
+                .when(now > before, "grown").when(now < before, "shrunk").otherwise("unchanged"))
+    return (compared.crossJoin(F.broadcast(span)).where("year > _from AND year <= _to").groupBy("year", movement.alias("movement"))
+            .agg(F.count("*").alias("customers"), money_sum("before").alias("revenue_before"), money_sum("now").alias("revenue_now")))
+
+
+CUSTOMER_REVENUE_BRIDGE_SQL = "WITH " + CURRENT_SALES_SQL + f""",
+y AS (
+    SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year, round({MONEY_SQL}, 2) AS revenue
+    FROM sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1, 2
+),
+pairs AS (
+    SELECT coalesce(n.year, b.year + 1) AS year, n.revenue AS now, b.revenue AS before,
+           EXISTS (FROM y e WHERE e.customer_id = n.customer_id AND e.year < n.year) AS known
+    FROM y n FULL JOIN y b ON n.customer_id = b.customer_id AND n.year = b.year + 1
+)
+SELECT CAST(year AS INTEGER) AS year,
+       CASE WHEN now IS NULL THEN 'lost' WHEN before IS NULL AND known THEN 'returned' WHEN before IS NULL THEN 'new'
+            WHEN now > before THEN 'grown' WHEN now < before THEN 'shrunk' ELSE 'unchanged' END AS movement,
+       count(*) AS customers, CAST(coalesce(sum(CAST(before AS DECIMAL(38, 6))), 0) AS DOUBLE) AS revenue_before,
+       CAST(coalesce(sum(CAST(now AS DECIMAL(38, 6))), 0) AS DOUBLE) AS revenue_now
+FROM pairs WHERE year > (SELECT min(year) FROM y) AND year <= (SELECT max(year) FROM y) GROUP BY 1, 2
+"""

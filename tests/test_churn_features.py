@@ -18,6 +18,7 @@ CASES = [
     (CF.churn_rule_risk, CF.CHURN_RULE_RISK_SQL),
     (CF.churn_rate_by_contract, CF.CHURN_RATE_BY_CONTRACT_SQL),
     (CF.clip_monthly_charges, CF.CLIP_MONTHLY_CHARGES_SQL),
+    (CF.billed_charges, CF.BILLED_CHARGES_SQL),
 ]
 
 

@@ -16,6 +16,8 @@ CASES = [
     (V.customer_cohort_retention, V.CUSTOMER_COHORT_RETENTION_SQL),
     (V.bought_together, V.BOUGHT_TOGETHER_SQL),
     (V.revenue_restatement, V.REVENUE_RESTATEMENT_SQL),
+    (V.price_realisation, V.PRICE_REALISATION_SQL),
+    (V.customer_revenue_bridge, V.CUSTOMER_REVENUE_BRIDGE_SQL),
     (scoring.contact_profit_curve, scoring.CONTACT_PROFIT_CURVE_SQL),
     (scoring.retention_contact_list, scoring.RETENTION_CONTACT_LIST_SQL),
     (grading.final_grades, grading.FINAL_GRADES_SQL),
