@@ -326,3 +326,18 @@ def test_page_verdicts(spark):
         ("x.net", "", None, "allow"), ("b.net", "", None, "allow")]
     assert {got[i][3] for i, _, _ in bad_host} == {"block"} and {got[i][3] for i, _, _ in good} == {"allow"}
     assert judge_pages(pages.limit(0), F.col("bad") == 1, {}).count() == 0
+
+
+def test_recall_of_passages_with_changed_words(spark):
+    draw = random.Random(7)
+    vocabulary = [f"w{i}" for i in range(800)]
+    texts = {i: draw.choices(vocabulary, k=200) for i in range(600)}
+    # Texts 0 to 99 and 500 to 599 share a passage of 60 words, 8 of them changed in the later text.
+    for i in range(100):
+        passage = texts[i][50:110]
+        for k in draw.sample(range(60), 8):
+            passage[k] = f"new{k}"
+        texts[500 + i][20:80] = passage
+    rows = [(i, " ".join(t)) for i, t in texts.items()]
+    found = {(r.doc_id, r.first_doc_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found <= {(500 + i, i) for i in range(100)} and len(found) >= 90
