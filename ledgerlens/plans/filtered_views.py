@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import missing_to_null, money_sum
+from ledgerlens.functions.columns import first_token, missing_to_null, money_sum
 from ledgerlens.operators import sales as S
 from ledgerlens.operators.lines import with_revenue
-from ledgerlens.operators.ordered import materialize
-from ledgerlens.plans.dashboard import CURRENT_SALES_SQL, MONEY_SQL, RFM_SQL_BODY
+from ledgerlens.operators.ordered import materialize, running_sums
+from ledgerlens.plans.dashboard import CURRENT_SALES_SQL, MONEY_SQL, RFM_SQL_BODY, RFM_VIEW_SQL, rfm_view
 from ledgerlens.sources.current import current_table
 from ledgerlens.sources.tables import read_table
 
@@ -264,3 +264,81 @@ SELECT CAST(year AS INTEGER) AS year,
        CAST(coalesce(sum(CAST(now AS DECIMAL(38, 6))), 0) AS DOUBLE) AS revenue_now
 FROM pairs WHERE year > (SELECT min(year) FROM y) AND year <= (SELECT max(year) FROM y) GROUP BY 1, 2
 """
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every customer from 1 to 5 on recency, frequency and monetary value, 5 being best.
+
+    A score says in which fifth of all customers someone stands, by how many do worse. Equal values share
+    a score. Customers are counted per value first, so only distinct values are put in order.
+    """
+    measures = ("recency", "frequency", "monetary")
+    # Higher is better in every measure once recency is negative.
+    better = {"recency": -F.col("recency"), "frequency": F.col("frequency"), "monetary": F.round("monetary", 2)}
+    values = materialize(rfm_view(spark, folder).select("customer_id", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), better[m].cast("double").alias("value")) for m in measures]))), "customer-measures")
+    counts = values.where("value IS NOT NULL").groupBy("measure", "value").agg(F.count("*").alias("n"))
+    placed = running_sums(counts, ["value"], {"upto": "n"}, ["measure"])
+    totals = counts.groupBy("measure").agg(F.sum("n").alias("total"))  # three rows
+    scores = placed.join(F.broadcast(totals), "measure").select(
+        "measure", "value", (1 + F.floor(5 * (F.col("upto") - F.col("n")) / F.col("total"))).cast("int").alias("score"))
+    return (values.join(scores, ["measure", "value"], "left").groupBy("customer_id")
+            .agg(*[F.max(F.when(F.col("measure") == m, F.col("score"))).alias(f"{m}_score") for m in measures])
+            .withColumn("code", F.concat(*[F.col(f"{m}_score").cast("string") for m in measures])))
+
+
+RFM_SCORES_SQL = "WITH rfm AS (" + RFM_VIEW_SQL + """),
+v AS (SELECT customer_id, recency, frequency, round(monetary, 2) AS monetary FROM rfm),
+s AS (
+    SELECT customer_id,
+           CASE WHEN recency IS NOT NULL THEN CAST(1 + floor(5 * (rank() OVER (ORDER BY recency DESC NULLS LAST) - 1)
+                / count(recency) OVER ()) AS INTEGER) END AS recency_score,
+           CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / count(*) OVER ()) AS INTEGER) AS frequency_score,
+           CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / count(*) OVER ()) AS INTEGER) AS monetary_score
+    FROM v
+)
+SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) || CAST(monetary_score AS VARCHAR) AS code FROM s
+"""
+
+
+def sales_alerts(spark: SparkSession, folder: str, days: int = 28, deviations: float = 3.0) -> DataFrame:
+    """Days on which a category's revenue left the usual range of the ``days`` days before.
+
+    Days without sales count as 0, so a category that stops selling is reported too. Lines are summed per
+    category and day first; the windows hold one row per day.
+    """
+    lines = (current_table(spark, folder).select(first_token("product_name").alias("category"), F.to_date("order_date").alias("order_day"), "revenue")
+             .where("category IS NOT NULL AND order_day IS NOT NULL"))
+    sold = materialize(lines.groupBy("category", "order_day").agg(money_sum("revenue").alias("revenue")), "category-days")
+    span = sold.agg(F.min("order_day").alias("_from"), F.max("order_day").alias("_to"))
+    calendar = sold.select("category").distinct().crossJoin(F.broadcast(span)).select(
+        "category", F.explode(F.sequence("_from", "_to")).alias("order_day"))
+    before = Window.partitionBy("category").orderBy("order_day").rowsBetween(-days, -1)
+    daily = (calendar.join(sold, ["category", "order_day"], "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+             .withColumn("expected", F.avg("revenue").over(before)).withColumn("_spread", F.stddev_samp("revenue").over(before))
+             .withColumn("_days", F.count("*").over(before)))
+    gap = F.col("revenue") - F.col("expected")
+    return (daily.where((F.col("_days") == days) & (F.col("_spread") > 0) & (F.abs(gap) > deviations * F.col("_spread")))
+            .select("category", "order_day", "revenue", "expected", (gap / F.col("_spread")).alias("deviations")))
+
+
+SALES_ALERTS_SQL = "WITH " + CURRENT_SALES_SQL + f""",
+l AS (
+    SELECT nullif(regexp_extract(product_name, '\\S+', 0), '') AS category, CAST(order_date AS DATE) AS order_day, revenue FROM sales
+    WHERE order_date IS NOT NULL AND nullif(regexp_extract(product_name, '\\S+', 0), '') IS NOT NULL
+),
+sold AS (SELECT category, order_day, {MONEY_SQL} AS revenue FROM l GROUP BY 1, 2),
+calendar AS (
+    SELECT category, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS order_day
+    FROM (SELECT DISTINCT category FROM l), (SELECT min(order_day) AS first_day, max(order_day) AS last_day FROM l)
+),
+d AS (
+    SELECT category, order_day, coalesce(revenue, 0) AS revenue FROM calendar LEFT JOIN sold USING (category, order_day)
+),
+w AS (
+    SELECT *, avg(revenue) OVER b AS expected, stddev_samp(revenue) OVER b AS s, count(*) OVER b AS n
+    FROM d WINDOW b AS (PARTITION BY category ORDER BY order_day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+)
+SELECT category, order_day, revenue, expected, (revenue - expected) / s AS deviations
+FROM w WHERE n = 28 AND s > 0 AND abs(revenue - expected) > 3 * s
+"""

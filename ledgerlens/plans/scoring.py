@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import evaluation as E
-from ledgerlens.operators.ordered import row_numbers
+from ledgerlens.operators.ordered import materialize, row_numbers, running_sums
 from ledgerlens.session import work_dir
 from ledgerlens.sources.tables import read_table
 
@@ -252,3 +252,58 @@ SELECT row_number() OVER (ORDER BY p DESC, customerID) AS position, customerID,
        500 * p - 50 AS expected_gain, Contract, MonthlyCharges
 FROM s JOIN subscribers USING (customerID) WHERE p >= 0.1
 """
+
+
+def model_health_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How each model version's scores, calibration and ranking quality develop by month.
+
+    ``score_shift`` is the largest distance between the month's score distribution and that of the version's
+    first month. Scores are counted per distinct value first. One ordered pass over these counts then gives
+    both the distance and the area under the ROC curve.
+    """
+    month, label = ["model_version", "month"], F.col("label")
+    scores = _scores(spark, folder).where("p IS NOT NULL AND NOT isnan(p)").withColumn("month", F.date_format("scored_at", "yyyy-MM"))
+    counts = materialize(scores.groupBy(*month, "p").agg(
+        F.count("*").alias("n"), F.count_if(label == 1).alias("churned"), F.count_if(label != 1).alias("stayed")), "monthly-scores")
+    months = counts.groupBy(*month).agg(
+        F.sum("n").alias("n"), F.sum("churned").alias("all_churned"), F.sum("stayed").alias("all_stayed"),
+        F.sum(F.col("p") * (F.col("churned") + F.col("stayed"))).alias("sum_p"))
+    first = months.groupBy("model_version").agg(F.min_by(F.struct("month", "n"), "month").alias("first"))
+    months = months.join(first, "model_version").select("*", F.col("first.n").alias("first_n")).drop("first")
+    # Every month is compared at its own values and at those of the first month.
+    base = counts.join(first, "model_version").where("month = first.month").select("model_version", "p", F.col("n").alias("base"))
+    both = (counts.withColumn("base", F.lit(0)).unionByName(months.select(*month).join(base, "model_version"), allowMissingColumns=True)
+            .groupBy(*month, "p").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "base", "churned", "stayed")]))
+    placed = running_sums(both, ["p"], {"n_upto": "n", "base_upto": "base", "stayed_upto": "stayed"}, month)
+    found = placed.drop("n").join(months, month).groupBy(*month).agg(
+        F.max(F.abs(F.col("n_upto") / F.col("n") - F.col("base_upto") / F.col("first_n"))).alias("score_shift"),
+        F.sum(F.col("churned") * (2 * F.col("stayed_upto") - F.col("stayed"))).alias("twice_won"))
+    labelled = F.col("all_churned") + F.col("all_stayed")
+    return months.join(found, month).select(
+        *month, "n", "score_shift", F.try_divide("sum_p", labelled).alias("mean_p"), F.try_divide("all_churned", labelled).alias("churn_share"),
+        F.try_divide(F.col("twice_won") / 2, F.col("all_churned").cast("double") * F.col("all_stayed")).alias("auc"))
+
+
+MODEL_HEALTH_MONTHLY_SQL = """
+WITH s AS (SELECT model_version, strftime(scored_at, '%Y-%m') AS month, p, label FROM model_scores WHERE p IS NOT NULL AND NOT isnan(p)),
+f AS (SELECT model_version, min(month) AS month FROM s GROUP BY 1),
+m AS (
+    SELECT model_version, month, count(*) AS n, avg(p) FILTER (WHERE label IS NOT NULL) AS mean_p,
+           avg(CASE WHEN label = 1 THEN 1 WHEN label IS NOT NULL THEN 0 END) AS churn_share FROM s GROUP BY 1, 2
+),
+x AS (SELECT DISTINCT model_version, p AS x FROM s),
+d AS (
+    SELECT m.model_version, m.month, x.x,
+           (SELECT count(*) FROM s WHERE s.model_version = m.model_version AND s.month = m.month AND s.p <= x.x) / m.n AS own,
+           (SELECT count(*) FROM s JOIN f USING (model_version, month) WHERE s.model_version = m.model_version AND s.p <= x.x)
+           / (SELECT count(*) FROM s JOIN f USING (model_version, month) WHERE s.model_version = m.model_version) AS base
+    FROM m JOIN x USING (model_version)
+),
+k AS (SELECT model_version, month, max(abs(own - base)) AS score_shift FROM d GROUP BY 1, 2),
+a AS (
+    SELECT model_version, month, avg(CASE WHEN c.p > o.p THEN 1.0 WHEN c.p = o.p THEN 0.5 ELSE 0.0 END) AS auc
+    FROM s c JOIN s o USING (model_version, month) WHERE c.label = 1 AND o.label <> 1 GROUP BY 1, 2
+)
+SELECT model_version, month, n, score_shift, mean_p, churn_share, auc
+FROM m JOIN k USING (model_version, month) LEFT JOIN a USING (model_version, month)
+"""

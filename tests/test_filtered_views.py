@@ -18,6 +18,9 @@ CASES = [
     (V.revenue_restatement, V.REVENUE_RESTATEMENT_SQL),
     (V.price_realisation, V.PRICE_REALISATION_SQL),
     (V.customer_revenue_bridge, V.CUSTOMER_REVENUE_BRIDGE_SQL),
+    (V.rfm_scores, V.RFM_SCORES_SQL),
+    (V.sales_alerts, V.SALES_ALERTS_SQL),
+    (scoring.model_health_monthly, scoring.MODEL_HEALTH_MONTHLY_SQL),
     (scoring.contact_profit_curve, scoring.CONTACT_PROFIT_CURVE_SQL),
     (scoring.retention_contact_list, scoring.RETENTION_CONTACT_LIST_SQL),
     (grading.final_grades, grading.FINAL_GRADES_SQL),
