@@ -341,3 +341,15 @@ def test_recall_of_passages_with_changed_words(spark):
     rows = [(i, " ".join(t)) for i, t in texts.items()]
     found = {(r.doc_id, r.first_doc_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found <= {(500 + i, i) for i in range(100)} and len(found) >= 90
+
+
+def test_new_hosts_are_judged_like_their_domain(spark):
+    """Made-up hosts: each of two domains and one suffix has many bad pages, other domains have good ones."""
+    bad = [f"http://h{i % 7}.{name}/{i}" for i in range(210) for name in ("bad.test", "10.1.2.3", "shop.com.mx")]
+    good = [f"http://h{i % 9}.{name}/{i}" for i in range(210) for name in ("good.info", "fine.org", "news.com.au")]
+    new = {"http://new.bad.test/": "block", "http://other.test:80/": "block", "http://new.good.info/": "allow", "http://9.9.2.3/": "allow",
+           "http://a.com.mx/": "block", "http://new.example/": "allow"}
+    rows = [*[(u, 1) for u in bad], *[(u, 0) for u in good], *[(u, None) for u in new]]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id long, url string, bad int")
+    got = judge_pages(pages, F.col("bad") == 1, {}, two_label_suffixes=["com.mx", "com.au"]).where(f"page_id >= {len(rows) - len(new)}")
+    assert {list(new)[r.page_id - len(rows) + len(new)]: r.verdict for r in got.collect()} == new
