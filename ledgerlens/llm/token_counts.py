@@ -17,6 +17,8 @@ from ledgerlens.llm.pieces import LONGEST, piece_encoder
 #: Rows of the broadcast table, and pieces that the sketch behind it follows.
 FREQUENT_PIECES = 20_000
 SKETCH_PIECES = 200_000
+#: Groups of tasks whose sketches are merged side by side, before one task merges a sketch of each group.
+SKETCH_GROUPS = 64
 
 
 def frequent_lengths(docs: DataFrame, tokenizer_json: str, text_col: str = "text",
@@ -26,8 +28,12 @@ def frequent_lengths(docs: DataFrame, tokenizer_json: str, text_col: str = "text
     The sketch affects speed alone: a piece missing from the table is encoded by the worker.
     """
     pieces = docs.select(F.explode(F.split(text_col, " ")).alias("piece")).where(F.length("piece").between(1, LONGEST - 1))
-    found = pieces.agg(F.expr(f"approx_top_k(piece, {int(k)}, {max(SKETCH_PIECES, 2 * int(k))})")).first()[0]
-    spaced = [" " + row[0] for row in found or []]
+    size = max(SKETCH_PIECES, 2 * int(k))
+    groups = pieces.groupBy((F.spark_partition_id() % SKETCH_GROUPS).alias("tasks")).agg(F.expr(f"approx_top_k_accumulate(piece, {size})").alias("sketch"))
+    # Grouped by a constant, so that a table without pieces gives no row instead of merging nothing.
+    merged = groups.groupBy(F.lit("all").alias("tasks")).agg(F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"))
+    found = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("top")).select("top.item").collect()
+    spaced = [" " + row[0] for row in found]
     return dict(zip(spaced, piece_encoder(tokenizer_json, True).lengths(spaced, {})))
 
 
