@@ -7,11 +7,14 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerlens.llm import phrases
 from ledgerlens.llm.conversations import Grammar, repair_conversations
 from ledgerlens.llm.license_templates import LICENSE_NAMES, LICENSE_TEXTS
 from ledgerlens.llm.licenses import TemplateAutomaton, find_licenses
 from ledgerlens.llm.phrases import collocations, pack_filter, unmix, unpack_filter
+from ledgerlens.llm.tables import written
 from ledgerlens.llm.text import mix
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -78,6 +81,16 @@ def test_filters_lose_nothing(size):
             assert (back == mine).all() and (back_counts == counts).all()
 
 
+def test_few_blocks_of_words_share_a_file(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(phrases, "written", lambda *args: tables.append(written(*args)) or tables[-1])
+    docs = spark.range(5, numPartitions=1).selectExpr("'en' AS lang", "repeat('a b ', 1600000) AS text")  # a block each
+    found, _ = phrases.frequent_phrases(docs, longest=2)
+    assert {r["phrase"]: r["n"] for r in found.collect()} == {"a": 8_000_000, "b": 8_000_000, "a b": 8_000_000, "b a": 7_999_995}
+    per_file = [r["count"] for r in tables[0].groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 5 and max(per_file) <= phrases.FILE_BLOCKS
+
+
 # Conversations
 
 def _cheapest(rows):
