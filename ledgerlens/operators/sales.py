@@ -130,18 +130,28 @@ def daily_sales_by_choice(lines: DataFrame, choices: dict[str, str]) -> DataFram
     combination first; only that small table is repeated per choice. An order can span several combinations, so it
     is marked once for each way to leave columns open.
     """
-    columns = list(choices)
-    subsets = [[c for i, c in enumerate(columns) if bits >> i & 1] for bits in range(1 << len(columns))]
-    levels = {"_once_" + "_".join(s): s for s in subsets}
+    levels = _open_choices(choices)
     revenue = F.sum(F.col("revenue").cast(MONEY_SUM_TYPE))
-    orders = lines.where("order_date IS NOT NULL").groupBy("order_date", "order_id", *columns).agg(revenue.alias("revenue"))
-    leaves = counted_once(orders, ["order_date", "order_id"], levels).groupBy("order_date", *columns).agg(
+    orders = lines.where("order_date IS NOT NULL").groupBy("order_date", "order_id", *choices).agg(revenue.alias("revenue"))
+    leaves = counted_once(orders, ["order_date", "order_id"], levels).groupBy("order_date", *choices).agg(
         F.sum("revenue").alias("revenue"), *[F.sum(name).alias(name) for name in levels])
     for column, choice in choices.items():
         leaves = with_choices(leaves, column, choice)
-    fixed = lambda subset: [F.col(choices[c]) != ALL if c in subset else F.col(choices[c]) == ALL for c in columns]
-    count = F.coalesce(*[F.when(reduce(Column.__and__, fixed(s)), F.col(name)) for name, s in levels.items()])
-    return leaves.groupBy(*choices.values(), "order_date").agg(money_sum("revenue").alias("revenue"), F.sum(count).alias("orders"))
+    return leaves.groupBy(*choices.values(), "order_date").agg(
+        money_sum("revenue").alias("revenue"), F.sum(_count_of_choice(choices, levels)).alias("orders"))
+
+
+def _open_choices(choices: dict[str, str]) -> dict[str, list[str]]:
+    """Levels for :func:`counted_once`: the columns that are fixed, for each way to leave the others open."""
+    columns = list(choices)
+    subsets = [[c for i, c in enumerate(columns) if bits >> i & 1] for bits in range(1 << len(columns))]
+    return {"_once_" + "_".join(s): s for s in subsets}
+
+
+def _count_of_choice(choices: dict[str, str], levels: dict[str, list[str]]) -> Column:
+    """The count of the level whose columns a row's choices fix."""
+    fixed = lambda subset: [F.col(choices[c]) != ALL if c in subset else F.col(choices[c]) == ALL for c in choices]
+    return F.coalesce(*[F.when(reduce(Column.__and__, fixed(s)), F.col(name)) for name, s in levels.items()])
 
 
 def total_sales(lines: DataFrame) -> DataFrame:
@@ -298,6 +308,30 @@ def customer_orders(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame
     )
 
 
+def customer_orders_by_choice(lines: DataFrame, choices: dict[str, str]) -> DataFrame:
+    """:func:`customer_orders` for every combination of choices, ``'ALL'`` included.
+
+    ``choices`` maps filtered columns to the names of their choice columns. As in :func:`daily_sales_by_choice`,
+    only sums per customer and value combination are repeated per choice, never the lines.
+    """
+    levels, parts = _open_choices(choices), list(dict.fromkeys([*choices, "segment"]))
+    orders = lines.groupBy("customer_id", "order_id", *parts).agg(
+        F.max("order_date").alias("last_order"), F.sum(F.col("revenue").cast(MONEY_SUM_TYPE)).alias("revenue"), F.count("*").alias("n"))
+    leaves = counted_once(orders, ["customer_id", "order_id"], levels).groupBy("customer_id", *parts).agg(
+        F.max("last_order").alias("last_order"), F.sum("revenue").alias("revenue"), F.sum("n").alias("n"),
+        *[F.sum(name).alias(name) for name in levels])
+    for column, choice in choices.items():
+        leaves = with_choices(leaves, column, choice)
+    keys = [*choices.values(), "customer_id"]
+    by_segment = leaves.groupBy(*keys, "segment").agg(
+        F.max("last_order").alias("last_order"), F.sum("revenue").alias("revenue"), F.sum("n").alias("n"),
+        F.sum(_count_of_choice(choices, levels)).alias("orders"))
+    most = F.min(F.when(F.col("segment").isNotNull(), F.struct((-F.col("n")).alias("n"), "segment")))
+    return by_segment.groupBy(*keys).agg(
+        F.max("last_order").alias("last_order"), F.sum("orders").alias("frequency"),
+        money_sum("revenue").alias("monetary"), most["segment"].alias("segment"))
+
+
 def rfm_from_customer_orders(per_customer: DataFrame, group_by: Sequence[str] = (), reference_date=None) -> DataFrame:
     """Recency from a :func:`customer_orders` table; its null-customer rows are dropped.
 

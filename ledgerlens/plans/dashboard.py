@@ -271,16 +271,16 @@ FROM c GROUP BY ROLLUP (region, segment, category)
 """
 
 
-def _rfm(lines: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
-    """RFM with the per-customer table written once, so the feed is scanned and deduplicated once."""
-    per_customer = materialize(S.customer_orders(lines, group_by), "rfm-customer-orders")
+def _rfm(per_customer: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
+    """RFM with the per-customer table written once, so the lines are scanned once."""
+    per_customer = materialize(per_customer, "rfm-customer-orders")
     return S.rfm_from_customer_orders(per_customer, group_by).drop("last_order")
 
 
 def rfm_view(spark: SparkSession, folder: str) -> DataFrame:
     """Recency, frequency, monetary value and modal segment per customer over all current lines."""
     lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "revenue")
-    return _rfm(lines)
+    return _rfm(S.customer_orders(lines))
 
 
 RFM_SQL_BODY = f"""
@@ -312,7 +312,7 @@ RFM_VIEW_SQL = "WITH " + CURRENT_SALES_SQL + ",\nbase AS (SELECT * FROM sales),\
 def rfm_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Customer RFM and modal segment for every region choice, 'ALL' included."""
     lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "region", "revenue")
-    return _rfm(S.with_choices(lines, "region", "region_choice"), ["region_choice"])
+    return _rfm(S.customer_orders_by_choice(lines, {"region": "region_choice"}), ["region_choice"])
 
 
 RFM_BY_REGION_SQL = "WITH " + CURRENT_SALES_SQL + """,
@@ -333,8 +333,8 @@ def rfm_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     over the lines its filters leave.
     """
     lines = current_table(spark, folder).select("order_id", "order_date", "customer_id", "segment", "region", "revenue")
-    choices = S.with_choices(S.with_choices(lines, "region", "region_choice"), "segment", "segment_choice")
-    return _rfm(choices, ["region_choice", "segment_choice"])
+    choices = {"region": "region_choice", "segment": "segment_choice"}
+    return _rfm(S.customer_orders_by_choice(lines, choices), list(choices.values()))
 
 
 RFM_BY_FILTER_SQL = "WITH " + CURRENT_SALES_SQL + """,

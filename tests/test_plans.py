@@ -123,3 +123,21 @@ def test_views_share_the_table_of_current_lines(spark, scratch):
     assert "current-lines" in text and "line_id" not in text.split("ReadSchema")[1] and len(spark.catalog.listTables()) == tables
     feed.where("line_id = 2").write.mode("append").parquet(path)
     assert D.sales_kpis(spark, scratch).first()["total_revenue"] == 8.0
+
+
+def test_customers_by_choice_are_summed_before_lines_are_repeated(spark):
+    """Same figures as repeating every line per choice, but only sums per customer are repeated."""
+    # Made-up lines: orders over several regions and segments, missing values, and a region that is called ALL.
+    regions, segments = ["North", "South", "ALL", None], ["Consumer", "Corporate", None]
+    rows = [(f"C{i % 3}" if i % 7 else None, f"O{i % 11}" if i % 5 else None, regions[i % 4], segments[i * i % 3], float(i) if i % 6 else None, i)
+            for i in range(80)]
+    lines = spark.createDataFrame(rows, "customer_id string, order_id string, region string, segment string, revenue double, day int")
+    lines = lines.withColumn("order_date", F.expr("date_add(DATE'2024-01-01', nullif(day, 79))")).drop("day")
+    for choices in ({"region": "region_choice"}, {"region": "region_choice", "segment": "segment_choice"}):
+        repeated = lines
+        for column, choice in choices.items():
+            repeated = S.with_choices(repeated, column, choice)
+        found = S.customer_orders_by_choice(lines, choices)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, S.customer_orders(repeated, list(choices.values())).collect()))
+        text = plan_text(found)
+        assert text.index("hashpartitioning(customer_id") < text.index(") Generate")
