@@ -141,3 +141,12 @@ def test_customers_by_choice_are_summed_before_lines_are_repeated(spark):
         assert sorted(map(repr, found.collect())) == sorted(map(repr, S.customer_orders(repeated, list(choices.values())).collect()))
         text = plan_text(found)
         assert text.index("hashpartitioning(customer_id") < text.index(") Generate")
+
+
+def test_buckets_of_current_lines_fit_into_memory(spark, sf_small, monkeypatch):
+    from ledgerlens.sources import current
+
+    monkeypatch.setattr(current, "_state_of", lambda *_: (200 << 20, "of_a_made_up_size"))
+    current.current_table(spark, sf_small)
+    described = spark.sql("DESCRIBE EXTENDED current_order_lines_of_a_made_up_size").where("col_name = 'Num Buckets'")
+    assert int(described.first()["data_type"]) == 25
