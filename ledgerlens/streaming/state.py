@@ -117,6 +117,16 @@ def _day_key(c: str) -> F.Column:
     return F.coalesce(F.date_format(F.col(c), "yyyyMMdd").cast("bigint"), F.lit(-1).cast("bigint"))
 
 
+def latest_in_ranges(lines: DataFrame) -> DataFrame:
+    """Latest version of every line, dealt to tasks by ranges of line ids.
+
+    The ranges bring the versions of a line together and also suit the stored line-id ranges, so whole
+    lines are shuffled once.
+    """
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return current_lines(lines.repartitionByRange(tasks, "line_id"), LINE_COLUMNS)
+
+
 class LineUpsert(_Merged):
     """Current-state order-line table keyed by ``line_id``: the newest version of each line wins.
 
@@ -129,15 +139,16 @@ class LineUpsert(_Merged):
         if begun is None:
             return False
         last, version = begun
-        rows = batch.select(*LINE_COLUMNS).persist()
+        rows = batch.select(*LINE_COLUMNS)
         old = _parts(last, "lines")
         touched = _keys(rows, _line_range())
         current = _read_paths(self.spark, [old[k] for k in touched if k in old], LINE_SCHEMA)
-        merged = current_lines(current.unionByName(rows), LINE_COLUMNS).persist()
-        parts = _rewrite_parts(self.log, version, "lines", old, touched, merged, _line_range())
+        merged = latest_in_ranges(current.unionByName(rows))
+        path = self.log.version_path(version, "lines")
+        merged.withColumn("pkey", _line_range()).write.partitionBy("pkey").parquet(path)
+        # Each touched range holds at least the lines that touched it.
+        parts = {**old, **{k: f"{path}/pkey={k}" for k in touched}}
         self.log.commit(version, batch_id, high_water, {f"lines@{k}": v for k, v in parts.items()})
-        rows.unpersist()
-        merged.unpersist()
         return True
 
     def table(self) -> DataFrame:

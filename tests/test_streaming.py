@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import sales as S
 from ledgerlens.operators.lines import LINE_COLUMNS, current_lines, current_sales
 from ledgerlens.streaming import jobs as J
-from ledgerlens.streaming.state import CustomerRfm, DailySales, LineUpsert
+from ledgerlens.streaming.state import CustomerRfm, DailySales, LineUpsert, latest_in_ranges
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -132,6 +132,14 @@ def test_stream_jobs_on_tables(spark, sf_small):
     assert _rows(ingest) == _rows(PU.order_lines_ingest(spark, sf_small))
 
 
+def test_an_upsert_shuffles_whole_lines_once(spark, scratch):
+    feed = _all(spark, _write_batches(spark, os.path.join(scratch, "feed")))
+    latest = latest_in_ranges(feed)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(line_id" in plan
+    assert _rows(latest) == _rows(current_lines(feed).select(*LINE_COLUMNS))
+
+
 def test_only_touched_days_are_rewritten(spark, scratch):
     schema = _write_batches(spark, os.path.join(scratch, "feed"))
     state = DailySales(spark, f"{scratch}/state")
