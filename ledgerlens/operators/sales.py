@@ -115,11 +115,22 @@ def counted_once(rows: DataFrame, owner: Sequence[str], levels: dict[str, Sequen
     ``rows`` holds one row per owner (the last column of ``owner`` is its id, the others what it is counted within)
     and combination of the level's columns. For every entry of ``levels`` a column of that name is 1 on one row per
     owner and value of the entry's columns, else 0; owners without an id count nowhere. All marks need the rows of
-    an owner together, which is one shuffle however many levels there are.
+    an owner together and in one order, which is one shuffle and one sort however many levels there are. A value of the
+    columns sorted by first is new where it differs from the row before, any other one where no row before has it.
     """
+    order: list[str] = []
+    for columns in sorted(levels.values(), key=len):
+        if set(order) <= set(columns):
+            order += [c for c in columns if c not in order]
+    window = Window.partitionBy(*owner).orderBy(*(order or [F.lit(1)]))
+
     def mark(columns: Sequence[str]) -> Column:
-        first = F.row_number().over(Window.partitionBy(*owner, *columns).orderBy(F.lit(1))) == 1
-        return (first & F.col(owner[-1]).isNotNull()).cast("bigint")
+        value = F.struct(F.lit(1), *columns)
+        if set(columns) == set(order[:len(columns)]):
+            known = value.eqNullSafe(F.lag(value).over(window))
+        else:
+            known = F.array_contains(F.collect_set(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), value)
+        return (~known & F.col(owner[-1]).isNotNull()).cast("bigint")
     return rows.repartition(*owner).select("*", *[mark(columns).alias(name) for name, columns in levels.items()])
 
 

@@ -150,3 +150,16 @@ def test_buckets_of_current_lines_fit_into_memory(spark, sf_small, monkeypatch):
     current.current_table(spark, sf_small)
     described = spark.sql("DESCRIBE EXTENDED current_order_lines_of_a_made_up_size").where("col_name = 'Num Buckets'")
     assert int(described.first()["data_type"]) == 25
+
+
+def test_marks_of_all_levels_need_one_sort(spark):
+    """Every sort of a task holds all its rows in memory, so marks make do with one."""
+    # Made-up rows: customers with several values per column, one without an id, and missing values.
+    rows = [(f"C{i % 4}" if i % 4 else None, "abc"[i % 3] if i % 5 else None, "xyz"[i * i % 3]) for i in range(40)]
+    leaves = spark.createDataFrame(rows, "customer string, a string, b string").distinct()
+    for levels in ({"n": [], "n_a": ["a"], "n_ab": ["a", "b"]}, {"n": [], "n_a": ["a"], "n_b": ["b"], "n_ab": ["a", "b"]}):
+        marked = S.counted_once(leaves, ["customer"], levels)
+        assert plan_text(marked).count(") Sort\n") == 1
+        for name, columns in levels.items():
+            found, counted = marked.groupBy(*columns).agg(F.sum(name)), leaves.groupBy(*columns).agg(F.count_distinct("customer"))
+            assert set(map(tuple, found.collect())) == set(map(tuple, counted.collect()))
