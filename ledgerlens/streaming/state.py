@@ -81,23 +81,6 @@ def _read_paths(spark: SparkSession, paths, schema: str) -> DataFrame:
     return out
 
 
-def _rewrite_parts(log: CommitLog, version: int, table: str, old: dict[str, str], touched: set[str],
-                   rows: DataFrame, key: F.Column) -> dict[str, str]:
-    """Write ``rows`` (the new contents of the ``touched`` partitions) partitioned by ``key`` into a
-    fresh folder; untouched partitions keep their folders. Returns the new key → folder map.
-    ``rows`` should be persisted: its keys are listed before it is written."""
-    path = log.version_path(version, table)
-    # Ranges of (key, line) rather than a hash of the key: a large partition is written by several
-    # tasks, small neighbouring ones by the same task.
-    keyed = rows.withColumn("pkey", key)
-    tasks = int(log.spark.conf.get("spark.sql.shuffle.partitions"))
-    written = _keys(rows, key)
-    keyed.repartitionByRange(tasks, "pkey", "line_id").write.partitionBy("pkey").parquet(path)
-    parts = {k: v for k, v in old.items() if k not in touched}
-    parts.update({k: f"{path}/pkey={k}" for k in written})
-    return parts
-
-
 def _keys(df: DataFrame, key: F.Column) -> set[str]:
     """Distinct partition keys a batch touches (bounded by the number of partitions)."""
     return {str(r["k"]) for r in df.select(key.alias("k")).distinct().collect()}
@@ -175,22 +158,28 @@ def _aggregate_days(lines: DataFrame) -> DataFrame:
 
 
 def _merge_day_partitions(state: _Merged, last: Commit | None, version: int, new: DataFrame,
-                          cols: list[str], schema: str) -> tuple[DataFrame, DataFrame, set[str], dict[str, str]]:
-    """Merge the latest line versions ``new`` into lines stored by order day.
+                          schema: str, seen: list[str]) -> tuple[DataFrame, DataFrame, set[str], dict[str, str]]:
+    """Merge the line versions ``new`` into lines stored by order day.
 
-    The older versions of the batch's lines are found with a narrow scan (line id
-    and day only) of the stored lines; the days of both are the touched
+    The older versions of the batch's lines are found with a narrow scan (line id, day and
+    the columns ``seen``) of the stored lines; the days of both are the touched
     partitions, which are rewritten, while other days keep their folders.
-    Returns (replaced old versions, lines of the touched days, touched keys, new partition map).
+    Returns (distinct days and ``seen`` of the older versions, lines of the touched days, touched keys, new
+    partition map). The lines are read from their new folders, so they are merged and sorted only once.
     """
     old = _parts(last, "lines")
-    stored = _read_paths(state.spark, old.values(), schema)
-    replaced = stored.join(new.select("line_id"), "line_id", "left_semi").persist()
-    touched = _keys(new.select("order_day"), _day_key("order_day")) | _keys(replaced.select("order_day"), _day_key("order_day"))
+    stored = _read_paths(state.spark, old.values(), schema).select("line_id", "order_day", *seen)
+    replaced = stored.join(new.select("line_id"), "line_id", "left_semi").drop("line_id").distinct().persist()
+    touched = _keys(new, _day_key("order_day")) | _keys(replaced, _day_key("order_day"))
     previous = _read_paths(state.spark, [old[k] for k in touched if k in old], schema)
-    merged = current_lines(previous.unionByName(new.select(*cols)), cols).persist()
-    parts = _rewrite_parts(state.log, version, "lines", old, touched, merged, _day_key("order_day"))
-    return replaced, merged, touched, parts
+    merged = current_lines(previous.unionByName(new))
+    path = state.log.version_path(version, "lines")
+    # Small days share a task, and a very large one is written by several.
+    merged.withColumn("pkey", _day_key("order_day")).hint("rebalance", "pkey").write.partitionBy("pkey").parquet(path)
+    written = state.spark.read.schema(f"{schema}, pkey bigint").parquet(path)
+    parts = {k: v for k, v in old.items() if k not in touched}
+    parts.update({k: f"{path}/pkey={k}" for k in _keys(written, F.col("pkey"))})
+    return replaced, written.drop("pkey"), touched, parts
 
 
 class DailySales(_Merged):
@@ -200,23 +189,19 @@ class DailySales(_Merged):
     older versions they replace) belong to, and recomputes only those days.
     """
 
-    _COLS = ["line_id", "ingested_at", "order_id", "order_day", "revenue"]
-
     def apply(self, batch: DataFrame, batch_id: int, high_water: str | None = None) -> bool:
         begun = self._begin(batch_id)
         if begun is None:
             return False
         last, version = begun
-        new = current_lines(_daily_lines(batch), self._COLS).persist()
-        replaced, merged, touched, parts = _merge_day_partitions(self, last, version, new, self._COLS, _DAILY_LINES)
+        replaced, merged, touched, parts = _merge_day_partitions(self, last, version, _daily_lines(batch), _DAILY_LINES, [])
         recomputed = _aggregate_days(merged)
         old_daily = self.log.read(last, "daily", _DAILY)
         keep = old_daily.where(~_day_key("order_day").cast("string").isin(sorted(touched)))
         daily_path = self.log.version_path(version, "daily")
         keep.unionByName(recomputed).write.parquet(daily_path)
         self.log.commit(version, batch_id, high_water, {"daily": daily_path, **{f"lines@{k}": v for k, v in parts.items()}})
-        for df in (new, replaced, merged):
-            df.unpersist()
+        replaced.unpersist()
         return True
 
     def table(self) -> DataFrame:
@@ -246,9 +231,8 @@ class CustomerRfm(_Merged):
             return False
         last, version = begun
         rows = batch.select(*[c for c in _RFM_COLS if c != "revenue"], revenue("quantity", "unit_price").alias("revenue"))
-        new = current_lines(rows, _RFM_COLS).withColumn("order_day", F.to_date("order_date")).persist()
-        cols = [*_RFM_COLS, "order_day"]
-        replaced, merged, touched, parts = _merge_day_partitions(self, last, version, new, cols, _RFM_LINES)
+        new = rows.withColumn("order_day", F.to_date("order_date"))
+        replaced, merged, touched, parts = _merge_day_partitions(self, last, version, new, _RFM_LINES, ["customer_id"])
         old = _parts(last, "lines")
         untouched = _read_paths(self.spark, [v for k, v in old.items() if k not in touched], _RFM_LINES)
         current = untouched.unionByName(merged)
@@ -264,8 +248,7 @@ class CustomerRfm(_Merged):
         kept.unionByName(recomputed).write.parquet(customers_path)
         self.log.commit(version, batch_id, high_water,
                         {"customers": customers_path, **{f"lines@{k}": v for k, v in parts.items()}})
-        for df in (new, replaced, merged):
-            df.unpersist()
+        replaced.unpersist()
         return True
 
     def table(self) -> DataFrame:

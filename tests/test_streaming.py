@@ -187,3 +187,18 @@ def test_stream_results_match_sql(spark, request, which):
     assert_same(J.streaming_daily_sales(spark, folder), folder, J.DAILY_SALES_SQL)
     assert_same(J.streaming_rfm_state(spark, folder), folder, J.RFM_STATE_SQL)
     assert_same(J.daily_sales_incremental(spark, folder), folder, J.DAILY_SALES_SQL)
+
+
+def test_a_merge_finds_the_latest_lines_once(spark, scratch, monkeypatch):
+    """Each merge sorts its lines by version a single time, whether it holds corrections or not."""
+    from ledgerlens.streaming import state as ST
+
+    folder = os.path.join(scratch, "feed")
+    schema = _write_batches(spark, folder)
+    calls = []
+    monkeypatch.setattr(ST, "current_lines", lambda *args: calls.append(1) or current_lines(*args))
+    daily = DailySales(spark, os.path.join(scratch, "state"))
+    for i in range(len(FEED)):
+        daily.apply(spark.read.schema(schema).parquet(os.path.join(folder, f"part-{i}.parquet")), i)
+        assert len(calls) == i + 1
+    assert _rows(daily.table()) == _rows(_expected_daily(_all(spark, schema)))
